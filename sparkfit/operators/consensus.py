@@ -34,6 +34,7 @@ from sparkfit.functions.lines import line_from_pair, predict_line, truncated_res
 from sparkfit.functions.text import is_finite
 from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, join_per_key, salt_count
 from sparkfit.operators.sampling import group_sizes, sample_exact_streams, sample_valid_pairs
+from sparkfit.session import checkpointed
 
 SCORE_SCALE = 1e6
 
@@ -112,7 +113,7 @@ def consensus_candidates(
         rows = rows.withColumn("_all", F.lit(0))
         group_cols = ["_all"]
     payload = [c for c in model.payload if c != id_col]
-    data = rows.select(*group_cols, id_col, *payload).checkpoint()
+    data = checkpointed(rows.select(*group_cols, id_col, *payload))
     sizes = group_sizes(data, group_cols, id_col)
 
     if with_replacement:
@@ -134,13 +135,15 @@ def consensus_candidates(
         pairs = side("left", "left_").join(side("right", "right_"), group_cols + ["model_id"])
 
     fields = model.build(Fields("left_"), Fields("right_"))
-    models = pairs.select(
-        *group_cols,
-        "model_id",
-        F.col("left_" + id_col).alias("left_id"),
-        F.col("right_" + id_col).alias("right_id"),
-        *[expr.alias("model_" + name) for name, expr in fields.items()],
-    ).checkpoint()
+    models = checkpointed(
+        pairs.select(
+            *group_cols,
+            "model_id",
+            F.col("left_" + id_col).alias("left_id"),
+            F.col("right_" + id_col).alias("right_id"),
+            *[expr.alias("model_" + name) for name, expr in fields.items()],
+        )
+    )
 
     scored = data
     if skip_last:

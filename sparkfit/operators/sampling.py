@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sparkfit.functions.draws import uniform
 from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, join_per_key, salt_count
+from sparkfit.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -40,10 +41,8 @@ class GroupSizes:
 
 def group_sizes(rows: DataFrame, group_cols: list[str], id_col: str) -> GroupSizes:
     """Count the rows of every group and checkpoint the (small) result."""
-    table = (
-        rows.groupBy(*group_cols)
-        .agg(F.count(F.lit(1)).alias("_n"), F.max(id_col).alias("_max_id"))
-        .checkpoint()
+    table = checkpointed(
+        rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.max(id_col).alias("_max_id"))
     )
     summary = table.agg(F.count(F.lit(1)).alias("g"), F.max("_n").alias("m")).first()
     return GroupSizes(table, int(summary["g"]), int(summary["m"] or 0))
@@ -89,7 +88,7 @@ def sample_exact_streams(
     for name in keys.values():
         cond = F.col(name) < F.col("_t")
         in_any = cond if in_any is None else (in_any | cond)
-    pool = keyed.where(in_any).checkpoint()
+    pool = checkpointed(keyed.where(in_any))
     wanted = F.least(F.first("_n"), F.lit(k))
     tally = pool.groupBy(*group_cols).agg(
         *[(F.count_if(F.col(n) < F.col("_t")) < wanted).alias(n) for n in keys.values()]
@@ -230,7 +229,8 @@ def sample_valid_pairs(
     group_key = [F.col(c) for c in group_cols]
     draws = (
         sizes.table.select(*group_cols, "_n")
-        .withColumn("model_id", F.explode(F.sequence(F.lit(1), F.lit(k))).cast("long"))
+        .withColumn("model_id", F.explode(F.sequence(F.lit(1), F.lit(k))))
+        .withColumn("model_id", F.col("model_id").cast("long"))
         .withColumn("_try", F.explode(F.sequence(F.lit(1), F.lit(attempts))))
         .withColumn(
             "_lpos",

@@ -27,6 +27,7 @@ from sparkfit.operators.consensus import (
 from sparkfit.operators.joins import join_per_key
 from sparkfit.operators.sampling import sample_exact
 from sparkfit.plans.samples import latest_samples, valid_xy, with_catalogue
+from sparkfit.session import checkpointed
 from sparkfit.sources.tables import read_table
 
 #: The patch that holds about a tenth of all samples; the default for single-patch fits.
@@ -144,8 +145,8 @@ def label_rows(rows: DataFrame, fits: DataFrame, fit_count: int, cutoff: float =
 def patch_inlier_labels(spark: SparkSession, tables_dir: str, cutoff: float = CUTOFF) -> DataFrame:
     """Every valid catalogued sample, labelled inlier or outlier of its patch's line."""
     road_samples, patches = read_table(spark, tables_dir, "road_samples"), read_table(spark, tables_dir, "patches")
-    rows = fit_rows(road_samples, patches).checkpoint()
-    fits = fit_lines_per_patch(rows, cutoff=cutoff).checkpoint()
+    rows = checkpointed(fit_rows(road_samples, patches))
+    fits = checkpointed(fit_lines_per_patch(rows, cutoff=cutoff))
     return label_rows(rows, fits, patches.count(), cutoff).select(
         "sample_id", "patch_id", "a", "b", "residual", "inlier"
     )
@@ -154,8 +155,8 @@ def patch_inlier_labels(spark: SparkSession, tables_dir: str, cutoff: float = CU
 def patch_fit_quality(spark: SparkSession, tables_dir: str, cutoff: float = CUTOFF) -> DataFrame:
     """Per fitted patch: the line, its score, and how many samples it explains."""
     road_samples, patches = read_table(spark, tables_dir, "road_samples"), read_table(spark, tables_dir, "patches")
-    rows = fit_rows(road_samples, patches).checkpoint()
-    fits = fit_lines_per_patch(rows, cutoff=cutoff).checkpoint()
+    rows = checkpointed(fit_rows(road_samples, patches))
+    fits = checkpointed(fit_lines_per_patch(rows, cutoff=cutoff))
     labelled = label_rows(rows, fits, patches.count(), cutoff)
     quality = labelled.groupBy("patch_id").agg(
         F.count_if("inlier").alias("inliers"),
@@ -204,3 +205,158 @@ def ransac_custom_model(
     model = model or robust_centre_model(cutoff)
     candidates = consensus_candidates(rows, model, id_col="sample_id", group_cols=["patch_id"], k=k, seed=seed)
     return best_model(candidates, ["patch_id"]).drop("patch_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the fits above return. The draw of a row for a
+# stream is the MD5 rule of ``sparkfit.functions.draws.uniform``: the first 13
+# hex digits of md5('<seed>:<stream>:<keys>') plus 0.5, over 2^52. Scores are
+# summed in fixed point, round(loss * 1e6), as the fits do.
+
+
+def _u(text: str) -> str:
+    return f"((CAST(CAST(('0x' || substr(md5({text}), 1, 13)) AS BIGINT) AS DOUBLE) + 0.5) / 4503599627370496)"
+
+
+def _fit_sql(rows_filter: str, catalogue: bool, k: int = ITERATIONS, skip_last: bool = False,
+             seed_col: str | None = None, select: str = "") -> str:
+    """Per-group robust line fit: groups are patches, or seeds when ``seed_col`` is given."""
+    group = "g"
+    seed = f"CAST({seed_col} AS VARCHAR)" if seed_col else "'42'"
+    seeds = f"CROSS JOIN (SELECT range AS {seed_col} FROM range(20))" if seed_col else ""
+    group_expr = seed_col if seed_col else "patch_id"
+    known = "AND EXISTS (SELECT 1 FROM patches p WHERE p.patch_id = latest.patch_id)" if catalogue else ""
+    scored_rows = "pts WHERE id <> max_id" if skip_last else "pts"
+    return f"""
+WITH latest AS (
+  SELECT * FROM road_samples
+  QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY ingest_ts DESC) = 1
+), base AS (
+  SELECT patch_id, sample_id AS id, x, y FROM latest
+  WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y) {known} AND {rows_filter}
+), pts AS (
+  SELECT {group_expr} AS {group}, id, x, y,
+    {_u(f"{seed} || ':left:' || id")} AS ul, {_u(f"{seed} || ':right:' || id")} AS ur,
+    max(id) OVER (PARTITION BY {group_expr}) AS max_id, count(*) OVER (PARTITION BY {group_expr}) AS n
+  FROM base {seeds}
+), lft AS (
+  SELECT {group}, row_number() OVER (PARTITION BY {group} ORDER BY ul, id) AS model_id, id, x, y FROM pts
+  QUALIFY model_id <= {k}
+), rgt AS (
+  SELECT {group}, row_number() OVER (PARTITION BY {group} ORDER BY ur, id) AS model_id, id, x, y FROM pts
+  QUALIFY model_id <= {k}
+), models AS (
+  SELECT {group}, model_id, left_id, right_id, a, ly - a * lx AS b FROM (
+    SELECT l.{group}, l.model_id, l.id AS left_id, r.id AS right_id, l.x AS lx, l.y AS ly,
+      (l.y - r.y) / (CASE WHEN l.x - r.x = 0 THEN 1e-4 ELSE l.x - r.x END) AS a
+    FROM lft l JOIN rgt r USING ({group}, model_id))
+), scored AS (
+  SELECT m.{group}, m.model_id, m.left_id, m.right_id, m.a, m.b,
+    coalesce(sum(CAST(floor(least(abs(p.y - (m.a * p.x + m.b)), 20.0) * 1e6 + 0.5) AS BIGINT)), 0) AS fp
+  FROM models m LEFT JOIN (SELECT * FROM {scored_rows}) p USING ({group})
+  GROUP BY ALL
+), counts AS (
+  SELECT {group}, count(*) AS n FROM pts GROUP BY {group}
+), best AS (
+  SELECT s.*, c.n FROM scored s JOIN counts c USING ({group})
+  QUALIFY row_number() OVER (PARTITION BY {group} ORDER BY fp, model_id) = 1
+)
+{select}
+"""
+
+
+_FIT_COLUMNS = (
+    "CAST(model_id AS BIGINT) AS model_id, left_id, right_id, a, b, CAST(fp AS DOUBLE) / 1e6 AS score"
+)
+
+RANSAC_FIT_SQL = _fit_sql(
+    "patch_id = 7340032000000001", catalogue=False,
+    select=f"SELECT {_FIT_COLUMNS}, CAST(n AS BIGINT) AS n_rows FROM best",
+)
+
+RANSAC_FIT_PARITY_SQL = _fit_sql(
+    "patch_id = 7340032000000001", catalogue=False, skip_last=True,
+    select=f"SELECT {_FIT_COLUMNS}, CAST(n - 1 AS BIGINT) AS n_scored FROM best",
+)
+
+RANSAC_FIT_PER_PATCH_SQL = _fit_sql(
+    "true", catalogue=True,
+    select=f"SELECT g AS patch_id, {_FIT_COLUMNS}, CAST(n AS BIGINT) AS n_rows FROM best",
+)
+
+RANSAC_SEED_SPREAD_SQL = _fit_sql(
+    "patch_id = 7340032000000001", catalogue=False, seed_col="seed",
+    select="SELECT CAST(g AS INTEGER) AS seed, CAST(model_id AS BIGINT) AS model_id, a, b, "
+           "CAST(fp AS DOUBLE) / 1e6 AS score FROM best",
+)
+
+RANSAC_ITERATION_SWEEP_SQL = _fit_sql(
+    "patch_id = 7340032000000001", catalogue=False,
+    select="""SELECT CAST(m.m AS INTEGER) AS iterations,
+  CAST(arg_min(s.model_id, (s.fp, s.model_id)) AS BIGINT) AS model_id,
+  arg_min(s.a, (s.fp, s.model_id)) AS a, arg_min(s.b, (s.fp, s.model_id)) AS b,
+  CAST(min(s.fp) AS DOUBLE) / 1e6 AS score
+FROM (SELECT unnest([1, 2, 4, 8, 16, 32, 64, 128, 256]) AS m) m JOIN scored s ON s.model_id <= m.m
+WHERE m.m <= (SELECT max(model_id) FROM scored)
+GROUP BY m.m""",
+)
+
+PATCH_INLIER_LABELS_SQL = _fit_sql(
+    "true", catalogue=True,
+    select="""SELECT p.id AS sample_id, b.g AS patch_id, b.a, b.b, abs(p.y - (b.a * p.x + b.b)) AS residual,
+  abs(p.y - (b.a * p.x + b.b)) < 20.0 AS inlier
+FROM best b JOIN pts p USING (g)""",
+)
+
+PATCH_FIT_QUALITY_SQL = _fit_sql(
+    "true", catalogue=True,
+    select="""SELECT b.g AS patch_id, any_value(b.a) AS a, any_value(b.b) AS b,
+  CAST(any_value(b.fp) AS DOUBLE) / 1e6 AS score, CAST(any_value(b.n) AS BIGINT) AS n_rows,
+  count(*) FILTER (WHERE abs(p.y - (b.a * p.x + b.b)) < 20.0) AS inliers,
+  CAST(count(*) FILTER (WHERE abs(p.y - (b.a * p.x + b.b)) < 20.0) AS DOUBLE) / any_value(b.n) AS inlier_share,
+  avg(abs(p.y - (b.a * p.x + b.b))) FILTER (WHERE abs(p.y - (b.a * p.x + b.b)) < 20.0) AS mean_inlier_residual
+FROM best b JOIN pts p USING (g) GROUP BY b.g""",
+)
+
+SAMPLE_EXACT_PER_PATCH_SQL = f"""
+WITH latest AS (
+  SELECT * FROM road_samples
+  QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY ingest_ts DESC) = 1
+)
+SELECT sample_id, patch_id, x, y FROM latest
+WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
+QUALIFY row_number() OVER (PARTITION BY patch_id ORDER BY {_u("'42:sample:' || sample_id")}, sample_id) <= 100
+"""
+
+RANSAC_FIT_RESAMPLED_SQL = f"""
+WITH latest AS (
+  SELECT * FROM road_samples
+  QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY ingest_ts DESC) = 1
+), pts AS (
+  SELECT patch_id, sample_id AS id, x, y,
+    row_number() OVER (PARTITION BY patch_id ORDER BY {_u("'42:position:' || sample_id")}, sample_id) - 1 AS pos,
+    count(*) OVER (PARTITION BY patch_id) AS n
+  FROM latest
+  WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y) AND patch_id = 7340032000000001
+), draws AS (
+  SELECT g.patch_id, c.model_id, t.try,
+    CAST(floor({_u("'42:left:' || g.patch_id || ':' || c.model_id || ':' || t.try")} * g.n) AS BIGINT) AS lpos,
+    CAST(floor({_u("'42:right:' || g.patch_id || ':' || c.model_id || ':' || t.try")} * g.n) AS BIGINT) AS rpos
+  FROM (SELECT DISTINCT patch_id, n FROM pts) g
+  CROSS JOIN (SELECT range AS model_id FROM range(1, 257)) c CROSS JOIN (SELECT range AS try FROM range(1, 9)) t
+), pairs AS (
+  SELECT d.patch_id, d.model_id,
+    arg_min({{'lid': l.id, 'lx': l.x, 'ly': l.y, 'rid': r.id, 'rx': r.x, 'ry': r.y}}, d.try) AS p
+  FROM draws d JOIN pts l ON l.patch_id = d.patch_id AND l.pos = d.lpos
+               JOIN pts r ON r.patch_id = d.patch_id AND r.pos = d.rpos
+  WHERE l.x <> r.x GROUP BY d.patch_id, d.model_id
+), models AS (
+  SELECT patch_id, model_id, p.lid AS left_id, p.rid AS right_id, a, p.ly - a * p.lx AS b FROM (
+    SELECT *, (p.ly - p.ry) / (p.lx - p.rx) AS a FROM pairs)
+), scored AS (
+  SELECT m.patch_id, m.model_id, m.left_id, m.right_id, m.a, m.b,
+    sum(CAST(floor(least(abs(q.y - (m.a * q.x + m.b)), 20.0) * 1e6 + 0.5) AS BIGINT)) AS fp, any_value(q.n) AS n
+  FROM models m JOIN pts q USING (patch_id) GROUP BY ALL
+)
+SELECT {_FIT_COLUMNS}, CAST(n AS BIGINT) AS n_rows FROM scored ORDER BY fp, model_id LIMIT 1
+"""

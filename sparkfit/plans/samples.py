@@ -343,3 +343,134 @@ def hit_ratio_of(df: DataFrame, predicate: Column, group_cols: list[str], scale:
 def hit_ratio(spark: SparkSession, tables_dir: str, scale: float = 1.0) -> DataFrame:
     rows = with_radius(read_table(spark, tables_dir, "road_samples"), read_table(spark, tables_dir, "patches"))
     return hit_ratio_of(rows, inside_radius(), ["patch_id"], scale)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs above return, over the tables registered
+# as views under their own names. Tests compare each job with its statement.
+
+_LATEST = """
+latest AS (
+  SELECT * FROM road_samples
+  QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY ingest_ts DESC) = 1
+)"""
+
+_VALID = "(x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y))"
+
+_NORMAL_SENSOR = "lower(regexp_replace(sensor, '^\\s+|\\s+$', '', 'g'))"
+
+LATEST_SAMPLE_VERSIONS_SQL = f"""
+WITH {_LATEST},
+versions AS (SELECT sample_id, count(DISTINCT ingest_ts) AS versions FROM road_samples GROUP BY sample_id)
+SELECT l.sample_id, patch_id, drive_id, seq, capture_ts, ingest_ts, x, y, sensor, quality, meta,
+       CAST(v.versions AS INTEGER) AS versions
+FROM latest l JOIN versions v USING (sample_id)
+"""
+
+DUPLICATE_SAMPLE_REPORT_SQL = """
+SELECT sample_id, count(*) AS rows, count(DISTINCT ingest_ts) AS versions,
+       count(*) - count(DISTINCT ingest_ts) AS resends,
+       min(ingest_ts) AS first_ingest_ts, max(ingest_ts) AS last_ingest_ts
+FROM road_samples GROUP BY sample_id HAVING count(*) > 1
+"""
+
+QUARANTINE_ROAD_SAMPLES_SQL = f"""
+WITH {_LATEST}
+SELECT sample_id, patch_id, ingest_ts, x, y,
+       CASE WHEN NOT {_VALID} THEN 'bad_coordinates' ELSE 'unknown_patch' END AS reason
+FROM latest
+WHERE NOT {_VALID} OR NOT EXISTS (SELECT 1 FROM patches p WHERE p.patch_id = latest.patch_id)
+"""
+
+CLEAN_SAMPLES_SQL = f"""
+WITH {_LATEST}
+SELECT sample_id, patch_id, drive_id, seq, capture_ts, ingest_ts, x, y, sensor, quality, meta
+FROM latest
+WHERE {_VALID} AND EXISTS (SELECT 1 FROM patches p WHERE p.patch_id = latest.patch_id)
+"""
+
+OBSERVED_SENSORS_SQL = f"""
+SELECT list_sort(list_distinct(list(sensor))) AS sensors FROM ({CLEAN_SAMPLES_SQL})
+"""
+
+ORPHAN_SAMPLES_SQL = """
+SELECT patch_id, count(*) AS rows, count(DISTINCT sample_id) AS samples, min(capture_ts) AS first_capture_ts
+FROM road_samples r
+WHERE NOT EXISTS (SELECT 1 FROM patches p WHERE p.patch_id = r.patch_id)
+GROUP BY patch_id
+"""
+
+SENSOR_SPELLINGS_SQL = f"""
+SELECT sensor AS raw, {_NORMAL_SENSOR} AS normal, count(*) AS rows,
+       sensor IS DISTINCT FROM {_NORMAL_SENSOR} AS variant
+FROM road_samples GROUP BY sensor
+"""
+
+LATE_SAMPLES_SQL = f"""
+WITH {_LATEST}
+SELECT sample_id, patch_id, capture_ts, ingest_ts,
+       CAST(epoch_us(ingest_ts) - epoch_us(capture_ts) AS DOUBLE) / 1e6 AS delay_s
+FROM latest WHERE epoch_us(ingest_ts) - epoch_us(capture_ts) > 86400000000
+"""
+
+PATCH_SAMPLE_STATS_SQL = f"""
+WITH {_LATEST},
+valid AS (
+  SELECT patch_id, count(*) AS valid, min(x) AS min_x, max(x) AS max_x
+  FROM latest WHERE {_VALID} GROUP BY patch_id
+)
+SELECT r.patch_id, count(*) AS rows, count(DISTINCT sample_id) AS samples,
+       coalesce(any_value(v.valid), 0) AS valid, count(DISTINCT drive_id) AS drives,
+       min(capture_ts) AS first_capture_ts, max(capture_ts) AS last_capture_ts,
+       any_value(v.min_x) AS min_x, any_value(v.max_x) AS max_x
+FROM road_samples r LEFT JOIN valid v USING (patch_id)
+GROUP BY r.patch_id
+"""
+
+SENSOR_MIX_PER_PATCH_SQL = f"""
+WITH {_LATEST},
+counts AS (
+  SELECT patch_id, {_NORMAL_SENSOR} AS sensor, count(*) AS samples
+  FROM latest WHERE {_VALID} GROUP BY ALL
+)
+SELECT patch_id, sensor, samples,
+       CAST(samples AS DOUBLE) / sum(samples) OVER (PARTITION BY patch_id) AS share
+FROM counts
+"""
+
+DRIVE_PATCH_SETS_SQL = """
+SELECT drive_id, list_sort(list_distinct(list(patch_id))) AS patches,
+       CAST(count(DISTINCT patch_id) AS INTEGER) AS n_patches, min(capture_ts) AS first_capture_ts
+FROM road_samples WHERE drive_id IS NOT NULL GROUP BY drive_id
+"""
+
+PATCH_DRIVE_SETS_SQL = """
+SELECT patch_id, list_sort(list_distinct(list(drive_id))) AS drives FROM road_samples GROUP BY patch_id
+"""
+
+TILE_LINK_KEY_SETS_SQL = """
+SELECT lower(regexp_replace(tile, '^\\s+|\\s+$', '', 'g')) AS tile, count(*) AS patches,
+       list_sort(list_distinct(flatten(list(coalesce(link_key, []::BIGINT[]))))) AS link_ids
+FROM patches GROUP BY 1
+"""
+
+_WITH_RADIUS = f"""
+WITH {_LATEST},
+with_radius AS (
+  SELECT l.sample_id, l.patch_id, l.x, l.y, p.radius_m
+  FROM latest l JOIN patches p USING (patch_id) WHERE {_VALID}
+)"""
+
+WITHIN_RADIUS_SQL = f"""{_WITH_RADIUS}
+SELECT sample_id, patch_id, x, y FROM with_radius WHERE x * x + y * y < radius_m * radius_m
+"""
+
+COUNT_ROWS_SQL = f"""{_WITH_RADIUS}
+SELECT count(*) AS n FROM with_radius WHERE x * x + y * y < radius_m * radius_m
+"""
+
+HIT_RATIO_SQL = f"""{_WITH_RADIUS}
+SELECT patch_id, count(*) FILTER (WHERE x * x + y * y < radius_m * radius_m) AS hits, count(*) AS total,
+       1.0 * count(*) FILTER (WHERE x * x + y * y < radius_m * radius_m) / count(*) AS ratio
+FROM with_radius GROUP BY patch_id
+"""

@@ -1,22 +1,31 @@
 """Where jobs keep their outputs and intermediate tables.
 
-Jobs never pick a machine-local folder: they write under the shared folder the
-cluster names in ``spark.checkpoint.dir``. The setting is read from the
-session; a job fails with a clear message when it is missing.
+Jobs never pick a machine-local folder on a cluster: they write under the
+shared folder the cluster names in ``spark.checkpoint.dir`` (or the folder set
+with ``SparkContext.setCheckpointDir``). Only a local-mode session, which runs
+on one machine, gets a fresh temporary folder when neither is set.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The shared folder for this session's intermediate tables and job outputs."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sparkfit-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: jobs that write tables need a shared folder "
         "that every executor can reach"
@@ -28,8 +37,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the shared folder, if it is not set yet."""
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the shared folder, its lineage cut.
+
+    Later plans read the saved rows instead of recomputing them, and a lost
+    executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
+        sc.setCheckpointDir(folder + "/checkpoints")
+    return df.checkpoint()
