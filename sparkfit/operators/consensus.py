@@ -134,36 +134,18 @@ def consensus_candidates(
 
         pairs = side("left", "left_").join(side("right", "right_"), group_cols + ["model_id"])
 
-    fields = model.build(Fields("left_"), Fields("right_"))
-    models = checkpointed(
-        pairs.select(
-            *group_cols,
-            "model_id",
-            F.col("left_" + id_col).alias("left_id"),
-            F.col("right_" + id_col).alias("right_id"),
-            *[expr.alias("model_" + name) for name, expr in fields.items()],
-        )
-    )
-
+    models = checkpointed(build_models(pairs, model, group_cols, id_col))
+    fields = [c.removeprefix("model_") for c in models.columns if c.startswith("model_") and c != "model_id"]
     scored = data
     if skip_last:
         last = sizes.table.select(*group_cols, "_max_id")
         scored = join_per_key(scored, last, group_cols, sizes.groups, broadcast_rows=broadcast_rows).where(
             F.col(id_col) != F.col("_max_id")
         ).drop("_max_id")
-    model_cols = ["model_" + name for name in fields]
-    pair_rows = join_per_key(
-        scored,
-        models.select(*group_cols, "model_id", *model_cols),
-        group_cols,
-        sizes.groups * k,
-        salt_by=F.col(id_col),
-        salts=salt_count(sizes.largest),
-        broadcast_rows=broadcast_rows,
+    sums = score_models(
+        scored, models, model, id_col=id_col, group_cols=group_cols, model_count=sizes.groups * k,
+        largest_group=sizes.largest, score_scale=score_scale, broadcast_rows=broadcast_rows,
     )
-    loss = _finite_loss(model.loss(Fields("model_"), Fields("")))
-    fixed = F.floor(loss * F.lit(score_scale) + F.lit(0.5)).cast("long")
-    sums = pair_rows.groupBy(*group_cols, "model_id").agg(F.sum(fixed).alias("score_fp"))
     n_scored = F.col("_n") - F.lit(1) if skip_last else F.col("_n")
     out = (
         models.join(sums, group_cols + ["model_id"], "left")
@@ -182,6 +164,52 @@ def consensus_candidates(
     return out.drop("_all") if added_group else out
 
 
+def build_models(pairs: DataFrame, model: ConsensusModel, group_cols: list[str], id_col: str) -> DataFrame:
+    """One model per candidate pair: group columns, ``model_id``, ``left_id``, ``right_id``, ``model_<field>``."""
+    fields = model.build(Fields("left_"), Fields("right_"))
+    return pairs.select(
+        *group_cols,
+        "model_id",
+        F.col("left_" + id_col).alias("left_id"),
+        F.col("right_" + id_col).alias("right_id"),
+        *[expr.alias("model_" + name) for name, expr in fields.items()],
+    )
+
+
+def score_models(
+    rows: DataFrame,
+    models: DataFrame,
+    model: ConsensusModel,
+    *,
+    id_col: str,
+    group_cols: list[str],
+    model_count: int,
+    largest_group: int,
+    score_scale: float = SCORE_SCALE,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Sum every model's loss over the rows of its group: ``group columns, model_id, score_fp``.
+
+    ``model_count`` bounds the models' rows and decides between broadcasting
+    them and a salted shuffle; ``largest_group`` sizes the salt. The join
+    output goes straight into the partial aggregate, so the rows-by-models
+    pairs are never stored. Losses are summed as ``round(loss * score_scale)``.
+    """
+    model_cols = [c for c in models.columns if c.startswith("model_") and c != "model_id"]
+    pair_rows = join_per_key(
+        rows,
+        models.select(*group_cols, "model_id", *model_cols),
+        group_cols,
+        model_count,
+        salt_by=F.col(id_col),
+        salts=salt_count(largest_group),
+        broadcast_rows=broadcast_rows,
+    )
+    loss = _finite_loss(model.loss(Fields("model_"), Fields("")))
+    fixed = F.floor(loss * F.lit(score_scale) + F.lit(0.5)).cast("long")
+    return pair_rows.groupBy(*group_cols, "model_id").agg(F.sum(fixed).alias("score_fp"))
+
+
 def best_model(candidates: DataFrame, group_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """The lowest-score candidate of each group; ties go to the lowest ``model_id``."""
     group_cols = list(group_cols)

@@ -119,6 +119,7 @@ def grouped_map(
         try:
             return fn(pdf)
         except Exception as err:
-            raise GroupFailure(f"group {dict(zip(keys, key))} with {len(pdf)} rows failed: {err}") from err
+            named = {k: (v.item() if hasattr(v, "item") else v) for k, v in zip(keys, key)}
+            raise GroupFailure(f"group {named} with {len(pdf)} rows failed: {err}") from err
 
     return df.groupBy(*keys).applyInPandas(run, schema)
