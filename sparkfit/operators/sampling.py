@@ -110,7 +110,9 @@ def sample_exact_streams(
                 salt_by=F.col(id_col), salts=salts, broadcast_rows=broadcast_rows,
             ).where(F.col(name) >= F.col("_t"))
             side = side.unionByName(rest)
-        order = Window.partitionBy(*group_cols).orderBy(F.col(name), F.col(id_col))
+        # Rows sharing an id share a draw; the remaining columns settle such ties the same way every run.
+        others = [c for c in rows.columns if c not in group_cols and c != id_col]
+        order = Window.partitionBy(*group_cols).orderBy(F.col(name), F.col(id_col), *[F.col(c) for c in others])
         out[stream] = (
             side.withColumn(rank_col, F.row_number().over(order))
             .where(F.col(rank_col) <= F.lit(k))

@@ -240,10 +240,10 @@ WITH latest AS (
     max(id) OVER (PARTITION BY {group_expr}) AS max_id, count(*) OVER (PARTITION BY {group_expr}) AS n
   FROM base {seeds}
 ), lft AS (
-  SELECT {group}, row_number() OVER (PARTITION BY {group} ORDER BY ul, id) AS model_id, id, x, y FROM pts
+  SELECT {group}, row_number() OVER (PARTITION BY {group} ORDER BY ul, id, x, y) AS model_id, id, x, y FROM pts
   QUALIFY model_id <= {k}
 ), rgt AS (
-  SELECT {group}, row_number() OVER (PARTITION BY {group} ORDER BY ur, id) AS model_id, id, x, y FROM pts
+  SELECT {group}, row_number() OVER (PARTITION BY {group} ORDER BY ur, id, x, y) AS model_id, id, x, y FROM pts
   QUALIFY model_id <= {k}
 ), models AS (
   SELECT {group}, model_id, left_id, right_id, a, ly - a * lx AS b FROM (

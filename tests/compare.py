@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
 
 import duckdb
@@ -17,6 +18,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLE_NAMES:
+        if not glob.glob(f"{tables_dir}/{name}*.parquet"):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}*.parquet')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]

@@ -41,6 +41,6 @@ def test_large_small_sides_are_salted_not_broadcast(spark, capsys):
     small = spark.range(3).selectExpr("id AS g", "id * 10 AS v")
     joined = join_per_key(big, small, ["g"], small_rows=10, salt_by=big["id"], salts=8, broadcast_rows=5)
     text = plan_text(joined, capsys)
-    join_lines = [line for line in text.splitlines() if "Join" in line and "_salt" in line]
+    join_lines = [line for line in text.splitlines() if line.strip().startswith("Left keys") and "_salt" in line]
     assert join_lines, "the join keys carry the salt"
     assert joined.count() == 1000
