@@ -134,32 +134,31 @@ def consensus_candidates(
 
         pairs = side("left", "left_").join(side("right", "right_"), group_cols + ["model_id"])
 
-    models = checkpointed(build_models(pairs, model, group_cols, id_col))
+    models = build_models(pairs, model, group_cols, id_col)
     fields = [c.removeprefix("model_") for c in models.columns if c.startswith("model_") and c != "model_id"]
     scored = data
     if skip_last:
+        # The largest id of each group still joins every model, with weight 0, so no model loses its score.
         last = sizes.table.select(*group_cols, "_max_id")
-        scored = join_per_key(scored, last, group_cols, sizes.groups, broadcast_rows=broadcast_rows).where(
-            F.col(id_col) != F.col("_max_id")
+        scored = join_per_key(scored, last, group_cols, sizes.groups, broadcast_rows=broadcast_rows).withColumn(
+            "_weight", (F.col(id_col) != F.col("_max_id")).cast("long")
         ).drop("_max_id")
     sums = score_models(
         scored, models, model, id_col=id_col, group_cols=group_cols, model_count=sizes.groups * k,
         largest_group=sizes.largest, score_scale=score_scale, broadcast_rows=broadcast_rows,
+        weight_col="_weight" if skip_last else None,
     )
     n_scored = F.col("_n") - F.lit(1) if skip_last else F.col("_n")
-    out = (
-        models.join(sums, group_cols + ["model_id"], "left")
-        .join(sizes.table.select(*group_cols, "_n"), group_cols)
-        .select(
-            *group_cols,
-            "model_id",
-            "left_id",
-            "right_id",
-            *[F.col("model_" + name).alias(name) for name in fields],
-            (F.coalesce(F.col("score_fp"), F.lit(0)).cast("double") / F.lit(score_scale)).alias("score"),
-            F.coalesce(F.col("score_fp"), F.lit(0)).alias("score_fp"),
-            n_scored.cast("long").alias("n_rows"),
-        )
+    out = join_per_key(sums, sizes.table.select(*group_cols, "_n"), group_cols, sizes.groups,
+                       broadcast_rows=broadcast_rows).select(
+        *group_cols,
+        "model_id",
+        "left_id",
+        "right_id",
+        *[F.col("model_" + name).alias(name) for name in fields],
+        (F.col("score_fp").cast("double") / F.lit(score_scale)).alias("score"),
+        "score_fp",
+        n_scored.cast("long").alias("n_rows"),
     )
     return out.drop("_all") if added_group else out
 
@@ -187,18 +186,21 @@ def score_models(
     largest_group: int,
     score_scale: float = SCORE_SCALE,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    weight_col: str | None = None,
 ) -> DataFrame:
-    """Sum every model's loss over the rows of its group: ``group columns, model_id, score_fp``.
+    """Sum every model's loss over the rows of its group.
 
+    Output: every column of ``models`` and ``score_fp``, the sum of
+    ``round(loss * score_scale)`` (times ``weight_col`` when given).
     ``model_count`` bounds the models' rows and decides between broadcasting
-    them and a salted shuffle; ``largest_group`` sizes the salt. The join
-    output goes straight into the partial aggregate, so the rows-by-models
-    pairs are never stored. Losses are summed as ``round(loss * score_scale)``.
+    them and a salted shuffle; ``largest_group`` sizes the salt. The join output
+    goes straight into the partial aggregate, so the rows-by-models pairs are
+    never stored, and the models are read once.
     """
-    model_cols = [c for c in models.columns if c.startswith("model_") and c != "model_id"]
+    model_keys = [c for c in models.columns if c not in group_cols]
     pair_rows = join_per_key(
         rows,
-        models.select(*group_cols, "model_id", *model_cols),
+        models,
         group_cols,
         model_count,
         salt_by=F.col(id_col),
@@ -207,7 +209,9 @@ def score_models(
     )
     loss = _finite_loss(model.loss(Fields("model_"), Fields("")))
     fixed = F.floor(loss * F.lit(score_scale) + F.lit(0.5)).cast("long")
-    return pair_rows.groupBy(*group_cols, "model_id").agg(F.sum(fixed).alias("score_fp"))
+    if weight_col is not None:
+        fixed = fixed * F.col(weight_col)
+    return pair_rows.groupBy(*group_cols, *model_keys).agg(F.sum(fixed).alias("score_fp"))
 
 
 def best_model(candidates: DataFrame, group_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:

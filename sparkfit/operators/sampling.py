@@ -1,8 +1,9 @@
 """Exact-size random samples and row numbering that scale with the table.
 
 ``sample_exact`` draws exactly ``min(k, n)`` rows of every group without
-replacement. Ranking a whole group by a random key would sort the group in one
-task, and a group may hold a third of the table. Instead every row gets a
+replacement. Groups measured small enough are ranked whole by a random key.
+Ranking a large group that way would sort it in one task, and a group may hold
+a third of the table. For those every row gets a
 repeatable uniform key ``u``; a group of ``n`` rows keeps the rows with
 ``u < t`` where ``t = (k + 8*sqrt(k) + 16) / n`` (about ``k + 8 sqrt(k)`` rows
 expected), and only that small pool is ranked. The ``k`` smallest keys of the
@@ -53,6 +54,10 @@ def pool_threshold(k: int, n: Column) -> Column:
     return F.least(F.lit(1.0), F.lit(k + 8.0 * math.sqrt(k) + 16.0) / n.cast("double"))
 
 
+#: Groups up to this many rows are ranked whole; larger ones go through a small pool first.
+DIRECT_RANK_ROWS = 1_000_000
+
+
 def sample_exact_streams(
     rows: DataFrame,
     group_cols: list[str],
@@ -63,25 +68,45 @@ def sample_exact_streams(
     sizes: GroupSizes | None = None,
     rank_col: str = "draw_rank",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    direct_rank_rows: int = DIRECT_RANK_ROWS,
 ) -> dict[str, DataFrame]:
-    """Independent exact draws of ``min(k, n)`` rows per group, one per stream, from one pass.
+    """Independent exact draws of ``min(k, n)`` rows per group, one per stream.
 
     Returns, per stream, the drawn rows ranked ``1..`` in draw order in
     ``rank_col``. The draw of a row depends only on ``seed``, the stream and its
     id, so it does not change with partitioning or retries. ``seed`` may be a
     column of ``rows`` (one draw per seed value, with the seed among
-    ``group_cols``).
+    ``group_cols``). When the largest group, as measured, has at most
+    ``direct_rank_rows`` rows, each group is ranked whole; otherwise every
+    stream is drawn from one pooled pass (see the module notes).
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     sizes = sizes or group_sizes(rows, group_cols, id_col)
+    keys = {s: "_u_" + s for s in streams}
+    # Rows sharing an id share a draw; the remaining columns settle such ties the same way every run.
+    others = [c for c in rows.columns if c not in group_cols and c != id_col]
+
+    def ranked(side: DataFrame, name: str) -> DataFrame:
+        order = Window.partitionBy(*group_cols).orderBy(F.col(name), F.col(id_col), *[F.col(c) for c in others])
+        return (
+            side.withColumn(rank_col, F.row_number().over(order))
+            .where(F.col(rank_col) <= F.lit(k))
+            .drop("_t", "_n", *keys.values())
+        )
+
+    if sizes.largest <= direct_rank_rows:
+        return {
+            stream: ranked(rows.withColumn(name, uniform(seed, stream, F.col(id_col))), name)
+            for stream, name in keys.items()
+        }
+
     limits = sizes.table.select(*group_cols, "_n", pool_threshold(k, F.col("_n")).alias("_t"))
     salts = salt_count(sizes.largest)
     keyed = join_per_key(
         rows, limits, group_cols, sizes.groups, salt_by=F.col(id_col), salts=salts,
         broadcast_rows=broadcast_rows,
     )
-    keys = {s: "_u_" + s for s in streams}
     for stream, name in keys.items():
         keyed = keyed.withColumn(name, uniform(seed, stream, F.col(id_col)))
     in_any = None
@@ -110,14 +135,7 @@ def sample_exact_streams(
                 salt_by=F.col(id_col), salts=salts, broadcast_rows=broadcast_rows,
             ).where(F.col(name) >= F.col("_t"))
             side = side.unionByName(rest)
-        # Rows sharing an id share a draw; the remaining columns settle such ties the same way every run.
-        others = [c for c in rows.columns if c not in group_cols and c != id_col]
-        order = Window.partitionBy(*group_cols).orderBy(F.col(name), F.col(id_col), *[F.col(c) for c in others])
-        out[stream] = (
-            side.withColumn(rank_col, F.row_number().over(order))
-            .where(F.col(rank_col) <= F.lit(k))
-            .drop("_t", "_n", *keys.values())
-        )
+        out[stream] = ranked(side, name)
     return out
 
 
@@ -131,10 +149,11 @@ def sample_exact(
     sizes: GroupSizes | None = None,
     rank_col: str = "draw_rank",
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    direct_rank_rows: int = DIRECT_RANK_ROWS,
 ) -> DataFrame:
     """Exactly ``min(k, n)`` rows per group, without replacement, ranked ``1..`` in draw order."""
     return sample_exact_streams(
-        rows, group_cols, id_col, k, seed, [stream], sizes, rank_col, broadcast_rows
+        rows, group_cols, id_col, k, seed, [stream], sizes, rank_col, broadcast_rows, direct_rank_rows
     )[stream]
 
 

@@ -52,13 +52,21 @@ def test_hand_checked_lines_and_scores(spark):
     sums = score_models(points, models, model, id_col="id", group_cols=["g"], model_count=5, largest_group=6)
     scores = {r["model_id"]: r["score_fp"] / 1e6 for r in sums.collect()}
     assert scores == pytest.approx({m: v[4] for m, v in HAND_CHECKED.items()})
-    without_last = points.where(F.col("id") != 5)
-    sums = score_models(without_last, models, model, id_col="id", group_cols=["g"], model_count=5, largest_group=6)
+    weighted = points.withColumn("w", (F.col("id") != 5).cast("long"))
+    sums = score_models(weighted, models, model, id_col="id", group_cols=["g"], model_count=5, largest_group=6,
+                        weight_col="w")
     assert {r["model_id"]: r["score_fp"] / 1e6 for r in sums.collect()} == pytest.approx(
         {m: v[5] for m, v in HAND_CHECKED.items()}
     )
 
 
+def test_parity_scoring_leaves_out_the_largest_id(spark):
+    (row,) = ransac_fit(six_points(spark).drop("g"), k=6, skip_last=True).collect()
+    assert row["n_rows"] == 5
+    (one,) = ransac_fit(spark.createDataFrame([(3, 1.0, 2.0)], "id long, x double, y double"), skip_last=True).collect()
+    assert (one["score"], one["n_rows"]) == (0.0, 0)
+
+
 def test_ties_go_to_the_lowest_model_id(spark):
     candidates = spark.createDataFrame(
         [(1, 5, 30_000_000, 1.0), (1, 1, 30_000_000, 2.0), (1, 2, 80_000_000, 3.0)],

@@ -45,6 +45,8 @@ def test_sample_exact_equals_ranking_every_row(spark):
     df = groups_table(spark)
     got = {(r["g"], r["id"], r["draw_rank"]) for r in sample_exact(df, ["g"], "id", 100, 7, "s").collect()}
     assert got == brute_force(df, 100, 7, "s")
+    pooled = sample_exact(df, ["g"], "id", 100, 7, "s", direct_rank_rows=0)
+    assert {(r["g"], r["id"], r["draw_rank"]) for r in pooled.collect()} == got
     counts = {}
     for g, _id, _rank in got:
         counts[g] = counts.get(g, 0) + 1
@@ -55,7 +57,8 @@ def test_short_pools_are_redrawn_over_the_whole_group(spark, monkeypatch):
     df = groups_table(spark)
     # A keep-probability far too small forces every large group down the exact second pass.
     monkeypatch.setattr(sampling, "pool_threshold", lambda k, n: F.lit(0.001))
-    got = {(r["g"], r["id"], r["draw_rank"]) for r in sample_exact(df, ["g"], "id", 100, 7, "s").collect()}
+    pooled = sample_exact(df, ["g"], "id", 100, 7, "s", direct_rank_rows=0)
+    got = {(r["g"], r["id"], r["draw_rank"]) for r in pooled.collect()}
     assert got == brute_force(df, 100, 7, "s")
 
 
