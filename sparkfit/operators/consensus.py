@@ -89,6 +89,7 @@ def consensus_candidates(
     skip_last: bool = False,
     score_scale: float = SCORE_SCALE,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Every candidate model with its score.
 
@@ -99,7 +100,9 @@ def consensus_candidates(
     (``attempts`` tries, then the candidate is dropped).
 
     ``skip_last`` leaves the row with the largest id of each group out of
-    every score (it may still be drawn).
+    every score (it may still be drawn). The rows are read several times
+    (sizes, draws, scoring), so they are checkpointed first unless
+    ``materialize`` is off because the caller already did so.
 
     Output: group columns, ``model_id``, ``left_id``, ``right_id``, the model's
     fields, ``score``, ``score_fp`` (the fixed-point sum) and ``n_rows`` (rows
@@ -113,7 +116,9 @@ def consensus_candidates(
         rows = rows.withColumn("_all", F.lit(0))
         group_cols = ["_all"]
     payload = [c for c in model.payload if c != id_col]
-    data = checkpointed(rows.select(*group_cols, id_col, *payload))
+    data = rows.select(*group_cols, id_col, *payload)
+    if materialize:
+        data = checkpointed(data)
     sizes = group_sizes(data, group_cols, id_col)
 
     if with_replacement:
@@ -134,8 +139,9 @@ def consensus_candidates(
 
         pairs = side("left", "left_").join(side("right", "right_"), group_cols + ["model_id"])
 
-    models = build_models(pairs, model, group_cols, id_col)
+    models = checkpointed(build_models(pairs, model, group_cols, id_col))
     fields = [c.removeprefix("model_") for c in models.columns if c.startswith("model_") and c != "model_id"]
+    model_count = sizes.groups * k
     scored = data
     if skip_last:
         # The largest id of each group still joins every model, with weight 0, so no model loses its score.
@@ -144,12 +150,14 @@ def consensus_candidates(
             "_weight", (F.col(id_col) != F.col("_max_id")).cast("long")
         ).drop("_max_id")
     sums = score_models(
-        scored, models, model, id_col=id_col, group_cols=group_cols, model_count=sizes.groups * k,
+        scored, models, model, id_col=id_col, group_cols=group_cols, model_count=model_count,
         largest_group=sizes.largest, score_scale=score_scale, broadcast_rows=broadcast_rows,
         weight_col="_weight" if skip_last else None,
     )
     n_scored = F.col("_n") - F.lit(1) if skip_last else F.col("_n")
-    out = join_per_key(sums, sizes.table.select(*group_cols, "_n"), group_cols, sizes.groups,
+    # Both sides hold at most one row per model.
+    described = join_per_key(sums, models, group_cols + ["model_id"], model_count, broadcast_rows=broadcast_rows)
+    out = join_per_key(described, sizes.table.select(*group_cols, "_n"), group_cols, sizes.groups,
                        broadcast_rows=broadcast_rows).select(
         *group_cols,
         "model_id",
@@ -188,19 +196,19 @@ def score_models(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     weight_col: str | None = None,
 ) -> DataFrame:
-    """Sum every model's loss over the rows of its group.
-
-    Output: every column of ``models`` and ``score_fp``, the sum of
-    ``round(loss * score_scale)`` (times ``weight_col`` when given).
-    ``model_count`` bounds the models' rows and decides between broadcasting
-    them and a salted shuffle; ``largest_group`` sizes the salt. The join output
-    goes straight into the partial aggregate, so the rows-by-models pairs are
-    never stored, and the models are read once.
+    """Sum every model's loss over the rows of its group: group columns, ``model_id``, ``score_fp``.
+
+    ``score_fp`` is the sum of ``round(loss * score_scale)`` (times
+    ``weight_col`` when given). ``model_count`` bounds the models' rows and
+    decides between broadcasting them and a salted shuffle; ``largest_group``
+    sizes the salt. The join output goes straight into a partial aggregate on
+    the narrow key ``(group, model_id)``, so the rows-by-models pairs are never
+    stored and only one partial sum per model and task is shuffled.
     """
-    model_keys = [c for c in models.columns if c not in group_cols]
+    model_cols = [c for c in models.columns if c.startswith("model_") and c != "model_id"]
     pair_rows = join_per_key(
         rows,
-        models,
+        models.select(*group_cols, "model_id", *model_cols),
         group_cols,
         model_count,
         salt_by=F.col(id_col),
@@ -211,7 +219,7 @@ def score_models(
     fixed = F.floor(loss * F.lit(score_scale) + F.lit(0.5)).cast("long")
     if weight_col is not None:
         fixed = fixed * F.col(weight_col)
-    return pair_rows.groupBy(*group_cols, *model_keys).agg(F.sum(fixed).alias("score_fp"))
+    return pair_rows.groupBy(*group_cols, "model_id").agg(F.sum(fixed).alias("score_fp"))
 
 
 def best_model(candidates: DataFrame, group_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -238,6 +246,7 @@ def ransac_fit(
     with_replacement: bool = False,
     attempts: int = 8,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    materialize: bool = True,
 ) -> DataFrame:
     """Robust line fit per group: one row of ``model_id, left_id, right_id, a, b, score, n_rows``.
 
@@ -258,6 +267,7 @@ def ransac_fit(
         attempts=attempts,
         skip_last=skip_last,
         broadcast_rows=broadcast_rows,
+        materialize=materialize,
     )
     return best_model(candidates, group_cols)
 

@@ -115,6 +115,25 @@ def ransac_seed_spread(
     return fits.select(F.col("seed").cast("int").alias("seed"), "model_id", "a", "b", "score")
 
 
+def ransac_compare(
+    spark: SparkSession, tables_dir: str, patch_id: int = DEFAULT_PATCH, k: int = ITERATIONS,
+    cutoff: float = CUTOFF, seed=SEED,
+) -> DataFrame:
+    """Both candidate strategies on one patch, side by side, with a ``strategy`` column.
+
+    ``distinct`` pairs two independent draws without replacement (the flagship
+    rule); ``resampled`` draws each pair with replacement and redraws equal x.
+    """
+    rows = checkpointed(patch_rows(read_table(spark, tables_dir, "road_samples"), patch_id))
+    distinct = fit_lines_per_patch(rows, k, cutoff, seed, materialize=False).withColumn(
+        "strategy", F.lit("distinct")
+    )
+    resampled = fit_lines_per_patch(rows, k, cutoff, seed, with_replacement=True, materialize=False).withColumn(
+        "strategy", F.lit("resampled")
+    )
+    return distinct.unionByName(resampled).select("strategy", *FIT_COLUMNS, "n_rows")
+
+
 # ---------------------------------------------------------------- every patch
 
 
@@ -146,7 +165,7 @@ def patch_inlier_labels(spark: SparkSession, tables_dir: str, cutoff: float = CU
     """Every valid catalogued sample, labelled inlier or outlier of its patch's line."""
     road_samples, patches = read_table(spark, tables_dir, "road_samples"), read_table(spark, tables_dir, "patches")
     rows = checkpointed(fit_rows(road_samples, patches))
-    fits = checkpointed(fit_lines_per_patch(rows, cutoff=cutoff))
+    fits = checkpointed(fit_lines_per_patch(rows, cutoff=cutoff, materialize=False))
     return label_rows(rows, fits, patches.count(), cutoff).select(
         "sample_id", "patch_id", "a", "b", "residual", "inlier"
     )
@@ -156,7 +175,7 @@ def patch_fit_quality(spark: SparkSession, tables_dir: str, cutoff: float = CUTO
     """Per fitted patch: the line, its score, and how many samples it explains."""
     road_samples, patches = read_table(spark, tables_dir, "road_samples"), read_table(spark, tables_dir, "patches")
     rows = checkpointed(fit_rows(road_samples, patches))
-    fits = checkpointed(fit_lines_per_patch(rows, cutoff=cutoff))
+    fits = checkpointed(fit_lines_per_patch(rows, cutoff=cutoff, materialize=False))
     labelled = label_rows(rows, fits, patches.count(), cutoff)
     quality = labelled.groupBy("patch_id").agg(
         F.count_if("inlier").alias("inliers"),
@@ -360,3 +379,9 @@ WITH latest AS (
 )
 SELECT {_FIT_COLUMNS}, CAST(n AS BIGINT) AS n_rows FROM scored ORDER BY fp, model_id LIMIT 1
 """
+
+RANSAC_COMPARE_SQL = f"""
+SELECT 'distinct' AS strategy, * FROM ({RANSAC_FIT_SQL})
+UNION ALL
+SELECT 'resampled' AS strategy, * FROM ({RANSAC_FIT_RESAMPLED_SQL})
+"""

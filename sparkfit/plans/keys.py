@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkfit.operators.rows import explode_slices, slice_copies
 from sparkfit.session import new_run_dir
-from sparkfit.sources.tables import read_table
+from sparkfit.sources.tables import read_table, write_parquet
 
 
 def top_keys_of(keys: DataFrame, n: int = 10) -> DataFrame:
@@ -47,11 +47,6 @@ def expand_keys(keys: DataFrame, copies: int = 1000, files: int = 100, tag_high:
     return explode_slices(sliced, ["v"], "v1", tag_high, seed)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Write Parquet, replacing earlier output at ``path``: a rerun leaves one copy."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def expand_keys_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, copies: int = 1000, files: int = 100,
     seed=42,

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfit.functions.text import is_finite, normal_form, seconds_between
+from sparkfit.operators.aggregates import count_rows as count_all
+from sparkfit.operators.aggregates import hit_ratio as ratio_of_hits
+from sparkfit.operators.aggregates import set_union_agg
 from sparkfit.operators.joins import join_per_key
 from sparkfit.operators.versions import latest_versions
 from sparkfit.sources.tables import read_table
@@ -258,11 +261,6 @@ def approx_drives_per_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sets
 
 
-def set_union_agg(c: Column) -> Column:
-    """Union of the values into an ascending, duplicate-free array; NULLs dropped, ``[]`` when empty."""
-    return F.sort_array(F.collect_set(c))
-
-
 def drive_patch_sets_of(road_samples: DataFrame) -> DataFrame:
     """Per drive, the ascending set of patches it captured and its first capture time."""
     return (
@@ -322,27 +320,13 @@ def within_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
     return within_radius_of(read_table(spark, tables_dir, "road_samples"), read_table(spark, tables_dir, "patches"))
 
 
-def count_rows_of(df: DataFrame) -> DataFrame:
-    """The row count as a one-row table ``n`` (0 for an empty input)."""
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
 def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return count_rows_of(within_radius(spark, tables_dir))
-
-
-def hit_ratio_of(df: DataFrame, predicate: Column, group_cols: list[str], scale: float = 1.0) -> DataFrame:
-    """Per group: ``total`` rows, ``hits`` passing ``predicate``, ``ratio = scale * hits / total``."""
-    hits = F.count_if(predicate)
-    return df.groupBy(*group_cols).agg(hits.alias("hits"), F.count(F.lit(1)).alias("total")).select(
-        *group_cols, "hits", "total",
-        F.try_divide(F.lit(float(scale)) * F.col("hits"), F.col("total")).alias("ratio"),
-    )
+    return count_all(within_radius(spark, tables_dir))
 
 
 def hit_ratio(spark: SparkSession, tables_dir: str, scale: float = 1.0) -> DataFrame:
     rows = with_radius(read_table(spark, tables_dir, "road_samples"), read_table(spark, tables_dir, "patches"))
-    return hit_ratio_of(rows, inside_radius(), ["patch_id"], scale)
+    return ratio_of_hits(rows, inside_radius(), ["patch_id"], scale)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -203,7 +203,8 @@ def patch_fit_stream(
         if through is not None:
             rows = clean_view(state.read_or_empty()).select("patch_id", "sample_id", "x", "y")
             rows = join_per_key(rows, touched, ["patch_id"], patch_count, how="left_semi")
-            fits = fit_lines_per_patch(rows, k, cutoff, seed)
+            # The rows are a filtered scan of the stored state, cheap to read again.
+            fits = fit_lines_per_patch(rows, k, cutoff, seed, materialize=False)
             upsert_models(models, fits, label, int(through), patch_count, replaced=touched)
         batch.unpersist()
 

@@ -15,6 +15,7 @@ JOBS = {
     "ransac_fit_parity": (fits.ransac_fit_parity, fits.RANSAC_FIT_PARITY_SQL),
     "ransac_fit_resampled": (fits.ransac_fit_resampled, fits.RANSAC_FIT_RESAMPLED_SQL),
     "ransac_fit_per_patch": (fits.ransac_fit_per_patch, fits.RANSAC_FIT_PER_PATCH_SQL),
+    "ransac_compare": (fits.ransac_compare, fits.RANSAC_COMPARE_SQL),
     "ransac_iteration_sweep": (fits.ransac_iteration_sweep, fits.RANSAC_ITERATION_SWEEP_SQL),
     "ransac_seed_spread": (fits.ransac_seed_spread, fits.RANSAC_SEED_SPREAD_SQL),
     "patch_inlier_labels": (fits.patch_inlier_labels, fits.PATCH_INLIER_LABELS_SQL),

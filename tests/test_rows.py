@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkfit.operators.rows import GroupFailure, double_rows, grouped_map, preview, replicate_with_tag
 from sparkfit.plans.keys import expand_keys
 from sparkfit.plans.people import people_age_cast_check_of, people_double_by_age_of
-from sparkfit.plans.samples import count_rows_of, hit_ratio_of, set_union_agg
+from sparkfit.operators.aggregates import count_rows, hit_ratio, set_union_agg
 from sparkfit.plans.steps import config_verdicts, run_plan, step_plan
 from sparkfit.sources.tables import table_from_rows
 
@@ -67,10 +67,10 @@ def test_set_union_of_nothing_is_empty(spark):
 
 def test_counts_and_ratios_of_empty_input(spark):
     empty = spark.createDataFrame([], "g int, x double")
-    assert count_rows_of(empty).collect()[0]["n"] == 0
-    assert hit_ratio_of(empty, F.col("x") < 1, ["g"]).count() == 0
+    assert count_rows(empty).collect()[0]["n"] == 0
+    assert hit_ratio(empty, F.col("x") < 1, ["g"]).count() == 0
     df = spark.createDataFrame([(1, 0.5), (1, 2.0), (1, 1.0)], "g int, x double")
-    (row,) = hit_ratio_of(df, F.col("x") < 1, ["g"], scale=4.0).collect()
+    (row,) = hit_ratio(df, F.col("x") < 1, ["g"], scale=4.0).collect()
     assert (row["hits"], row["total"]) == (1, 3) and row["ratio"] == pytest.approx(4.0 / 3.0)
 
 
@@ -132,3 +132,16 @@ def test_steps_run_once_in_registry_order(spark, tmp_path):
     done = run_plan(plan, steps, lambda _folder: source, write)
     assert done == [(1, "fit"), (1, "export")]
     assert written == {"out1": 2}
+
+
+def test_generators_are_repeatable_and_in_range(spark):
+    from sparkfit.operators.generate import random_int_table, uniform_points
+    from sparkfit.sources.tables import range_table
+
+    keys = random_int_table(spark, 5000, 10_000_000, seed=4)
+    assert keys.where((F.col("v") < 0) | (F.col("v") >= 10_000_000)).count() == 0
+    assert sorted(keys.collect()) == sorted(random_int_table(spark, 5000, 10_000_000, seed=4).collect())
+    points = uniform_points(range_table(spark, 20_000, 3))
+    inside = points.where(F.col("x") * F.col("x") + F.col("y") * F.col("y") < 1).count()
+    assert abs(4.0 * inside / 20_000 - 3.14159) < 0.05
+    assert points.where((F.col("x") <= 0) | (F.col("x") >= 1)).count() == 0
