@@ -115,7 +115,7 @@ def grouped_map(
     group's key and row count. A NULL key forms one group of its own.
     """
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         try:
             return fn(pdf)
         except Exception as err:
