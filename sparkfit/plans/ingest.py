@@ -127,23 +127,37 @@ def utc_day(ts: str) -> Column:
 
 def daily_batches(road_samples: DataFrame) -> list[int]:
     """UTC days (since 1970-01-01) of ``ingest_ts`` present in the input, ascending; one control row per day."""
-    days = road_samples.select(utc_day("ingest_ts").alias("d")).distinct()
+    day = F.col("ingest_day") if "ingest_day" in road_samples.columns else utc_day("ingest_ts")
+    days = road_samples.select(day.alias("d")).distinct()
     return [int(r["d"]) for r in days.orderBy("d").collect()]
 
 
+def stage_by_day(road_samples: DataFrame, folder: str) -> DataFrame:
+    """Write the samples once, partitioned by UTC ingest day, and read them back.
+
+    Each day's batch then reads only its own partition instead of scanning the
+    whole input again.
+    """
+    road_samples.withColumn("ingest_day", utc_day("ingest_ts")).write.mode("overwrite").partitionBy(
+        "ingest_day"
+    ).parquet(folder)
+    return road_samples.sparkSession.read.schema(
+        T.StructType(ROAD_SAMPLES.fields + [T.StructField("ingest_day", T.LongType())])
+    ).parquet(folder)
+
+
 def merge_daily(spark: SparkSession, road_samples: DataFrame, patches: DataFrame, table_root: str) -> DataFrame:
     """Merge every daily batch of ``road_samples`` not yet in the table, in date order; return the clean table.
 
     A run stopped part way resumes at the first day not yet logged; rerunning
     a finished run changes nothing.
     """
-    table = VersionedTable(spark, table_root, STATE_SCHEMA)
+    table = VersionedTable(spark, table_root + "/state", STATE_SCHEMA)
     patch_count = patches.count()
-    for day in daily_batches(road_samples):
-        start = F.timestamp_micros(F.lit(day * DAY_MICROS))
-        end = F.timestamp_micros(F.lit((day + 1) * DAY_MICROS))
-        batch = road_samples.where((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < end))
+    staged = stage_by_day(road_samples, table_root + "/staged")
+    for day in daily_batches(staged):
         label = (dt.date(1970, 1, 1) + dt.timedelta(days=day)).isoformat()
+        batch = staged.where(F.col("ingest_day") == F.lit(day)).drop("ingest_day")
         merge_batch(table, batch, patches, label, patch_count)
     return clean_view(table.read_or_empty())
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +39,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        # Appending no rows makes the log folder exist, so reading it never probes a missing path.
+        spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         entries = self._read_log().orderBy("version").collect()
         self._version = int(entries[-1]["version"]) if entries else None
         self._batches = {e["batch"] for e in entries}
@@ -53,10 +54,7 @@ class VersionedTable:
         return f"{self.root}/data/v={version}"
 
     def _read_log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def log(self) -> DataFrame:
         """All commits so far (empty before the first)."""
