@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from sparkfit.functions.lines import line_from_pair, predict_line, truncated_residual
 from sparkfit.functions.text import is_finite
-from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, join_per_key, salt_count
+from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, HotKeys, join_per_key
 from sparkfit.operators.sampling import group_sizes, sample_exact_streams, sample_valid_pairs
 from sparkfit.session import checkpointed
 
@@ -146,12 +146,13 @@ def consensus_candidates(
     if skip_last:
         # The largest id of each group still joins every model, with weight 0, so no model loses its score.
         last = sizes.table.select(*group_cols, "_max_id")
-        scored = join_per_key(scored, last, group_cols, sizes.groups, broadcast_rows=broadcast_rows).withColumn(
+        scored = join_per_key(scored, last, group_cols, sizes.groups, hot=sizes.hot, salt_by=F.col(id_col),
+                              broadcast_rows=broadcast_rows).withColumn(
             "_weight", (F.col(id_col) != F.col("_max_id")).cast("long")
         ).drop("_max_id")
     sums = score_models(
         scored, models, model, id_col=id_col, group_cols=group_cols, model_count=model_count,
-        largest_group=sizes.largest, score_scale=score_scale, broadcast_rows=broadcast_rows,
+        hot=sizes.hot, score_scale=score_scale, broadcast_rows=broadcast_rows,
         weight_col="_weight" if skip_last else None,
     )
     n_scored = F.col("_n") - F.lit(1) if skip_last else F.col("_n")
@@ -191,7 +192,7 @@ def score_models(
     id_col: str,
     group_cols: list[str],
     model_count: int,
-    largest_group: int,
+    hot: HotKeys | None = None,
     score_scale: float = SCORE_SCALE,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     weight_col: str | None = None,
@@ -200,8 +201,8 @@ def score_models(
 
     ``score_fp`` is the sum of ``round(loss * score_scale)`` (times
     ``weight_col`` when given). ``model_count`` bounds the models' rows and
-    decides between broadcasting them and a salted shuffle; ``largest_group``
-    sizes the salt. The join output goes straight into a partial aggregate on
+    decides between broadcasting them and a shuffle, in which the ``hot``
+    groups are salted. The join output goes straight into a partial aggregate on
     the narrow key ``(group, model_id)``, so the rows-by-models pairs are never
     stored and only one partial sum per model and task is shuffled.
     """
@@ -211,8 +212,8 @@ def score_models(
         models.select(*group_cols, "model_id", *model_cols),
         group_cols,
         model_count,
+        hot=hot,
         salt_by=F.col(id_col),
-        salts=salt_count(largest_group),
         broadcast_rows=broadcast_rows,
     )
     loss = _finite_loss(model.loss(Fields("model_"), Fields("")))

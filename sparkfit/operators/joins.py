@@ -1,26 +1,36 @@
 """Joins of a large table to a table with a few rows per key.
 
 The small side is broadcast only when its row count, measured by the caller,
-is under a bound. Beyond the bound both sides are shuffled on the key plus a
-salt: rows of the large side get ``salt = hash(salt_by) % salts`` and the small
-side is copied once per salt, so a key holding a third of all rows is split
-over ``salts`` tasks instead of landing in one.
+is under a bound. Beyond the bound both sides are shuffled on the key. A key
+can hold a third of all rows; when the caller knows which keys are that hot
+(``HotKeys``, from measured group sizes) only those are salted: their large-side
+rows get ``salt = hash(salt_by) % salts`` and their small-side rows are copied
+once per salt, so a hot key is spread over ``salts`` tasks while every other key
+is joined as it is. Without that knowledge Spark's adaptive skew join splits
+oversized partitions at run time.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Row bound under which the small side of a join is broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Rows of one key that one task should handle at most before the key is salted.
+ROWS_PER_TASK = 2_000_000
 
 _SALT = "_salt"
 
 
-def salt_count(max_group_rows: int, rows_per_task: int = 2_000_000, limit: int = 512) -> int:
-    """Salts needed so that the largest group spreads to about ``rows_per_task`` per task."""
-    return int(max(1, min(limit, -(-int(max_group_rows) // rows_per_task))))
+@dataclass(frozen=True)
+class HotKeys:
+    """Keys holding more rows than one task should take, with the salt count each needs."""
+
+    table: DataFrame  # key columns and ``_salts``
+    count: int
 
 
 def join_per_key(
@@ -29,19 +39,26 @@ def join_per_key(
     keys: list[str],
     small_rows: int,
     how: str = "inner",
+    hot: HotKeys | None = None,
     salt_by: Column | None = None,
-    salts: int = 1,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``big`` to ``small`` on ``keys``; broadcast or salt by the measured size of ``small``."""
+    """Join ``big`` to ``small`` on ``keys``; broadcast or shuffle by the measured size of ``small``."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     if small_rows <= broadcast_rows:
         return big.join(F.broadcast(small), keys, how)
-    if salts <= 1 or salt_by is None:
+    if hot is None or hot.count == 0 or hot.count > broadcast_rows or salt_by is None:
         return big.join(small, keys, how)
-    salted_big = big.withColumn(_SALT, F.pmod(F.xxhash64(salt_by), F.lit(salts)).cast("int"))
-    salted_small = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # The hot-key list is bounded (total rows / rows per task) and counted, so it is broadcast.
+    salts = F.broadcast(hot.table.select(*keys, "_salts"))
+    salted_big = big.join(salts, keys, "left").withColumn(
+        _SALT,
+        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(salt_by), F.col("_salts"))).cast("int"),
+    ).drop("_salts")
+    salted_small = small.join(salts, keys, "left").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - F.lit(1)))
+    ).drop("_salts")
     return salted_big.join(salted_small, keys + [_SALT], how).drop(_SALT)
 
 

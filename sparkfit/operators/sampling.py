@@ -27,26 +27,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfit.functions.draws import uniform
-from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, join_per_key, salt_count
+from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, ROWS_PER_TASK, HotKeys, join_per_key
 from sparkfit.session import checkpointed
 
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """Row count of every group, materialized once, with its size summary."""
+    """Row count of every group, materialized once, with its size summary and its hot groups."""
 
     table: DataFrame  # group columns, _n (rows), _max_id (largest id)
     groups: int
     largest: int
+    hot: HotKeys  # groups larger than one task should take, with their salt counts
 
 
-def group_sizes(rows: DataFrame, group_cols: list[str], id_col: str) -> GroupSizes:
+def group_sizes(
+    rows: DataFrame, group_cols: list[str], id_col: str, rows_per_task: int = ROWS_PER_TASK
+) -> GroupSizes:
     """Count the rows of every group and checkpoint the (small) result."""
     table = checkpointed(
         rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.max(id_col).alias("_max_id"))
     )
-    summary = table.agg(F.count(F.lit(1)).alias("g"), F.max("_n").alias("m")).first()
-    return GroupSizes(table, int(summary["g"]), int(summary["m"] or 0))
+    is_hot = F.col("_n") > F.lit(rows_per_task)
+    summary = table.agg(
+        F.count(F.lit(1)).alias("g"), F.max("_n").alias("m"), F.count_if(is_hot).alias("h")
+    ).first()
+    hot = table.where(is_hot).select(
+        *group_cols, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_salts")
+    )
+    return GroupSizes(table, int(summary["g"]), int(summary["m"] or 0), HotKeys(hot, int(summary["h"])))
 
 
 def pool_threshold(k: int, n: Column) -> Column:
@@ -102,9 +111,8 @@ def sample_exact_streams(
         }
 
     limits = sizes.table.select(*group_cols, "_n", pool_threshold(k, F.col("_n")).alias("_t"))
-    salts = salt_count(sizes.largest)
     keyed = join_per_key(
-        rows, limits, group_cols, sizes.groups, salt_by=F.col(id_col), salts=salts,
+        rows, limits, group_cols, sizes.groups, hot=sizes.hot, salt_by=F.col(id_col),
         broadcast_rows=broadcast_rows,
     )
     for stream, name in keys.items():
@@ -132,7 +140,7 @@ def sample_exact_streams(
             short_groups = short.count()
             rest = join_per_key(
                 keyed, short, group_cols, short_groups, how="left_semi",
-                salt_by=F.col(id_col), salts=salts, broadcast_rows=broadcast_rows,
+                hot=sizes.hot, salt_by=F.col(id_col), broadcast_rows=broadcast_rows,
             ).where(F.col(name) >= F.col("_t"))
             side = side.unionByName(rest)
         out[stream] = ranked(side, name)
@@ -174,8 +182,8 @@ def index_rows(
     h = uniform(seed, "position", F.col(id_col))
     keyed = (
         join_per_key(
-            rows, buckets, group_cols, sizes.groups, salt_by=F.col(id_col),
-            salts=salt_count(sizes.largest), broadcast_rows=broadcast_rows,
+            rows, buckets, group_cols, sizes.groups, hot=sizes.hot, salt_by=F.col(id_col),
+            broadcast_rows=broadcast_rows,
         )
         .withColumn("_h", h)
         .withColumn("_bucket", F.floor(F.col("_h") * F.col("_nb")).cast("long"))

@@ -156,7 +156,7 @@ def ransac_fit_per_patch(spark: SparkSession, tables_dir: str, k: int = ITERATIO
 def label_rows(rows: DataFrame, fits: DataFrame, fit_count: int, cutoff: float = CUTOFF) -> DataFrame:
     """Attach each patch's line to its rows with the residual and the inlier flag."""
     lines = fits.select("patch_id", "a", "b")
-    joined = join_per_key(rows, lines, ["patch_id"], fit_count, salt_by=F.col("sample_id"), salts=64)
+    joined = join_per_key(rows, lines, ["patch_id"], fit_count)
     residual = F.abs(F.col("y") - (F.col("a") * F.col("x") + F.col("b")))
     return joined.withColumn("residual", residual).withColumn("inlier", F.col("residual") < F.lit(cutoff))
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from sparkfit.operators.versions import latest_versions
 from sparkfit.operators.joins import join_per_key
-from sparkfit.plans.samples import CATALOGUE_SALTS, latest_with_reason, rejection_reason
+from sparkfit.plans.samples import latest_with_reason, rejection_reason
 from sparkfit.session import new_run_dir
 from sparkfit.sources.schemas import ROAD_SAMPLES
 from sparkfit.sources.tables import read_table
@@ -96,7 +96,7 @@ def merge_into_state(state: DataFrame, batch: DataFrame, patches: DataFrame, pat
     flagged = join_per_key(
         batch.select(*SAMPLE_COLUMNS), known, ["patch_id"],
         patches.count() if patch_count is None else patch_count,
-        how="left", salt_by=F.col("sample_id"), salts=CATALOGUE_SALTS,
+        how="left",
     ).withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
     fresh = flagged.withColumn("reason", rejection_reason()).drop("_known")
     return latest_versions(state.select(*STATE_SCHEMA.names).unionByName(fresh.select(*STATE_SCHEMA.names)),

@@ -22,8 +22,6 @@ from sparkfit.operators.joins import join_per_key
 from sparkfit.operators.versions import latest_versions
 from sparkfit.sources.tables import read_table
 
-#: Salts used when the patch catalogue is too large to broadcast.
-CATALOGUE_SALTS = 64
 #: A sample is late when it reached the store more than this long after capture.
 LATENESS_MICROS = 24 * 3600 * 1_000_000
 
@@ -43,12 +41,13 @@ def latest_samples(road_samples: DataFrame, columns: list[str] | None = None) ->
 def with_catalogue(
     samples: DataFrame, patches: DataFrame, how: str = "inner", columns: tuple[str, ...] = ("patch_id",)
 ) -> DataFrame:
-    """Join samples to the patch catalogue; broadcast only when the catalogue's row count allows."""
+    """Join samples to the patch catalogue; broadcast only when the catalogue's row count allows.
+
+    Beyond that, both sides shuffle on ``patch_id`` and Spark's adaptive skew
+    join splits the partition of a patch holding a large share of the samples.
+    """
     catalogue = patches.select(*columns)
-    return join_per_key(
-        samples, catalogue, ["patch_id"], patches.count(), how=how,
-        salt_by=F.col("sample_id"), salts=CATALOGUE_SALTS,
-    )
+    return join_per_key(samples, catalogue, ["patch_id"], patches.count(), how=how)
 
 
 def valid_known_latest(road_samples: DataFrame, patches: DataFrame, columns: list[str]) -> DataFrame:

@@ -49,11 +49,11 @@ def test_hand_checked_lines_and_scores(spark):
     got = {r["model_id"]: (r["model_a"], r["model_b"]) for r in models.collect()}
     for m, (_l, _r, a, b, _s, _s2) in HAND_CHECKED.items():
         assert got[m] == pytest.approx((a, b))
-    sums = score_models(points, models, model, id_col="id", group_cols=["g"], model_count=5, largest_group=6)
+    sums = score_models(points, models, model, id_col="id", group_cols=["g"], model_count=5)
     scores = {r["model_id"]: r["score_fp"] / 1e6 for r in sums.collect()}
     assert scores == pytest.approx({m: v[4] for m, v in HAND_CHECKED.items()})
     weighted = points.withColumn("w", (F.col("id") != 5).cast("long"))
-    sums = score_models(weighted, models, model, id_col="id", group_cols=["g"], model_count=5, largest_group=6,
+    sums = score_models(weighted, models, model, id_col="id", group_cols=["g"], model_count=5,
                         weight_col="w")
     assert {r["model_id"]: r["score_fp"] / 1e6 for r in sums.collect()} == pytest.approx(
         {m: v[5] for m, v in HAND_CHECKED.items()}
@@ -165,3 +165,10 @@ def test_scores_are_within_bounds(spark):
     rows = linear_samples(spark, 200, slope=1.0, noise=30.0, seed=9)
     for r in consensus_candidates(rows, line_model(20.0), id_col="id", k=16).collect():
         assert 0.0 <= r["score"] <= 20.0 * r["n_rows"]
+
+
+def test_generated_samples_have_exactly_n_rows_and_k_must_be_positive(spark):
+    rows = linear_samples(spark, 999, slope=80.0)
+    assert rows.count() == 999 and rows.select("id").distinct().count() == 999
+    with pytest.raises(ValueError):
+        consensus_candidates(rows, line_model(), id_col="id", k=0)

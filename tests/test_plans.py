@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sparkfit.operators.joins import join_per_key
+from sparkfit.operators.joins import HotKeys, join_per_key
 from sparkfit.plans import fits, keys, samples
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -36,11 +36,13 @@ def test_key_expansion_shuffles_slices_not_copies(spark, data_root, capsys):
     assert any(i < exchange_at for i in generates) and not any(node in text for node in PYTHON_NODES)
 
 
-def test_large_small_sides_are_salted_not_broadcast(spark, capsys):
-    big = spark.range(1000).selectExpr("id % 3 AS g", "id")
+def test_only_hot_keys_are_salted_when_the_small_side_is_large(spark, capsys):
+    # Made-up skew: key 0 holds 90 % of the rows.
+    big = spark.range(1000).selectExpr("CASE WHEN id < 900 THEN 0 ELSE id % 3 END AS g", "id")
     small = spark.range(3).selectExpr("id AS g", "id * 10 AS v")
-    joined = join_per_key(big, small, ["g"], small_rows=10, salt_by=big["id"], salts=8, broadcast_rows=5)
+    hot = HotKeys(spark.createDataFrame([(0, 8)], "g long, _salts int"), 1)
+    joined = join_per_key(big, small, ["g"], small_rows=10, hot=hot, salt_by=big["id"], broadcast_rows=5)
     text = plan_text(joined, capsys)
     join_lines = [line for line in text.splitlines() if line.strip().startswith("Left keys") and "_salt" in line]
     assert join_lines, "the join keys carry the salt"
-    assert joined.count() == 1000
+    assert sorted(joined.collect()) == sorted(big.join(small, "g").select("g", "id", "v").collect())

@@ -145,3 +145,18 @@ def test_generators_are_repeatable_and_in_range(spark):
     inside = points.where(F.col("x") * F.col("x") + F.col("y") * F.col("y") < 1).count()
     assert abs(4.0 * inside / 20_000 - 3.14159) < 0.05
     assert points.where((F.col("x") <= 0) | (F.col("x") >= 1)).count() == 0
+
+
+def test_a_step_without_implementation_is_an_error(spark):
+    plan = step_plan(configs(spark), registry(spark))
+    with pytest.raises(KeyError, match="export"):
+        run_plan(plan, {"fit": lambda df: df}, lambda _folder: spark.range(1), lambda df, folder: None)
+
+
+def test_expansion_written_twice_leaves_one_copy(spark, data_root, tmp_path):
+    from sparkfit.plans.keys import expand_keys_job
+
+    out = str(tmp_path / "expanded")
+    first = expand_keys_job(spark, f"{data_root}/sf0.001", out, copies=10, files=4).count()
+    second = expand_keys_job(spark, f"{data_root}/sf0.001", out, copies=10, files=4).count()
+    assert first == second == 10 * spark.read.parquet(f"{data_root}/sf0.001/random_keys.parquet").distinct().count()
