@@ -26,6 +26,7 @@ from sparkfit.operators.consensus import (
 )
 from sparkfit.operators.joins import join_per_key
 from sparkfit.operators.sampling import sample_exact
+from sparkfit.operators.versions import latest_versions
 from sparkfit.plans.samples import latest_samples, valid_xy, with_catalogue
 from sparkfit.session import checkpointed
 from sparkfit.sources.tables import read_table
@@ -47,7 +48,28 @@ def fit_rows(road_samples: DataFrame, patches: DataFrame | None = None) -> DataF
 
 
 def patch_rows(road_samples: DataFrame, patch_id: int) -> DataFrame:
-    return fit_rows(road_samples).where(F.col("patch_id") == F.lit(patch_id))
+    """``fit_rows`` of one patch, without collapsing the versions of the whole table.
+
+    The latest version is taken among the patch's own rows first; a sample is
+    then dropped if any row of it outside the patch is newer (its latest
+    version lies elsewhere). That check joins the other rows, by sample id, to
+    the patch's samples, whose count is measured so the join broadcasts when it
+    can: the table is scanned, but only the patch's rows are shuffled.
+    """
+    rows = road_samples.select("sample_id", "ingest_ts", "patch_id", "x", "y")
+    here = F.col("patch_id") == F.lit(patch_id)
+    inside = checkpointed(latest_versions(rows.where(here), "sample_id", "ingest_ts"))
+    newer_elsewhere = join_per_key(
+        rows.where(~here).select("sample_id", F.col("ingest_ts").alias("_later")),
+        inside.select("sample_id", F.col("ingest_ts").alias("_latest")),
+        ["sample_id"],
+        inside.count(),
+    ).where(F.col("_later") > F.col("_latest")).select("sample_id")
+    return (
+        inside.join(newer_elsewhere, "sample_id", "left_anti")
+        .where(valid_xy())
+        .select("patch_id", "sample_id", "x", "y")
+    )
 
 
 def fit_lines_per_patch(

@@ -172,3 +172,20 @@ def test_generated_samples_have_exactly_n_rows_and_k_must_be_positive(spark):
     assert rows.count() == 999 and rows.select("id").distinct().count() == 999
     with pytest.raises(ValueError):
         consensus_candidates(rows, line_model(), id_col="id", k=0)
+
+
+def test_one_patch_rows_equal_the_whole_table_collapse(spark):
+    from sparkfit.plans.fits import fit_rows, patch_rows
+
+    # Made-up versions: sample 3 moves to patch 2 in its latest version; sample 4 is corrected inside patch 1.
+    rows = spark.createDataFrame(
+        [
+            (1, 1, 10, 0.0, 1.0), (2, 1, 10, 1.0, 2.0), (3, 1, 10, 2.0, 3.0), (3, 2, 20, 2.0, 3.0),
+            (4, 1, 10, 5.0, 9.0), (4, 1, 30, 5.0, 6.0), (5, 2, 10, 1.0, 1.0), (6, 1, 10, None, 1.0),
+        ],
+        "sample_id long, patch_id long, ingest_ts long, x double, y double",
+    ).withColumn("ingest_ts", F.timestamp_seconds("ingest_ts"))
+    expected = fit_rows(rows).where(F.col("patch_id") == 1)
+    got = patch_rows(rows, 1)
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert sorted(r["sample_id"] for r in got.collect()) == [1, 2, 4]
