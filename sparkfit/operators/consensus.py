@@ -37,6 +37,8 @@ from sparkfit.operators.sampling import group_sizes, sample_exact_streams, sampl
 from sparkfit.session import checkpointed
 
 SCORE_SCALE = 1e6
+#: Row-by-model losses one scoring task should compute at most.
+PAIRS_PER_TASK = 50_000_000
 
 
 class Fields:
@@ -120,6 +122,7 @@ def consensus_candidates(
     if materialize:
         data = checkpointed(data)
     sizes = group_sizes(data, group_cols, id_col)
+    data = spread_for_scoring(data, sizes.total * k)
 
     if with_replacement:
         pairs = sample_valid_pairs(
@@ -172,6 +175,22 @@ def consensus_candidates(
     return out.drop("_all") if added_group else out
 
 
+def spread_for_scoring(data: DataFrame, pairs: int) -> DataFrame:
+    """``data`` over enough partitions for ``pairs`` row-by-model losses.
+
+    Adaptive execution sizes partitions by bytes, so a small table feeding a
+    heavy join can end up in one task. Scoring costs rows times models, so the
+    rows are rebalanced (round robin, and saved again) when they sit in fewer
+    partitions than the cluster's default parallelism or than
+    ``pairs / PAIRS_PER_TASK``.
+    """
+    spark = data.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
+    if data.rdd.getNumPartitions() >= wanted:
+        return data
+    return checkpointed(data.repartition(wanted))
+
+
 def build_models(pairs: DataFrame, model: ConsensusModel, group_cols: list[str], id_col: str) -> DataFrame:
     """One model per candidate pair: group columns, ``model_id``, ``left_id``, ``right_id``, ``model_<field>``."""
     fields = model.build(Fields("left_"), Fields("right_"))

@@ -39,6 +39,7 @@ class GroupSizes:
     groups: int
     largest: int
     hot: HotKeys  # groups larger than one task should take, with their salt counts
+    total: int = 0  # rows over all groups
 
 
 def group_sizes(
@@ -50,12 +51,15 @@ def group_sizes(
     )
     is_hot = F.col("_n") > F.lit(rows_per_task)
     summary = table.agg(
-        F.count(F.lit(1)).alias("g"), F.max("_n").alias("m"), F.count_if(is_hot).alias("h")
+        F.count(F.lit(1)).alias("g"), F.max("_n").alias("m"), F.count_if(is_hot).alias("h"),
+        F.sum("_n").alias("t"),
     ).first()
     hot = table.where(is_hot).select(
         *group_cols, F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_salts")
     )
-    return GroupSizes(table, int(summary["g"]), int(summary["m"] or 0), HotKeys(hot, int(summary["h"])))
+    return GroupSizes(
+        table, int(summary["g"]), int(summary["m"] or 0), HotKeys(hot, int(summary["h"])), int(summary["t"] or 0)
+    )
 
 
 def pool_threshold(k: int, n: Column) -> Column:

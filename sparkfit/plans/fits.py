@@ -248,7 +248,7 @@ def ransac_custom_model(
     return best_model(candidates, ["patch_id"]).drop("patch_id")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of what the fits above return. The draw of a row for a
 # stream is the MD5 rule of ``sparkfit.functions.draws.uniform``: the first 13
 # hex digits of md5('<seed>:<stream>:<keys>') plus 0.5, over 2^52. Scores are

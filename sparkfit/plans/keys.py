@@ -61,7 +61,7 @@ def expand_keys_job(
     return spark.read.parquet(out_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of what the jobs above return; the tag draw is the same
 # MD5 rule as ``sparkfit.functions.draws.uniform`` with seed 42 and stream "tag".
 

@@ -20,8 +20,8 @@ def as_pairs(people: DataFrame) -> DataFrame:
     return people.select(F.col("name").alias("_1"), F.col("age").alias("_2"))
 
 
-def people_show(spark: SparkSession, tables_dir: str, n: int = 20, show: bool = False) -> DataFrame:
-    """The first ``n`` rows of the positional table, cells uncut."""
+def people_show(spark: SparkSession, tables_dir: str, n: int = 20, show: bool = True) -> DataFrame:
+    """The first ``n`` rows of the positional table, printed with cells uncut, and returned."""
     return preview(as_pairs(read_table(spark, tables_dir, "people")), n, truncate=False, show=show)
 
 
@@ -57,17 +57,23 @@ def people_age_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def people_double_by_age_of(people: DataFrame, partitions: int = 20, show: bool = False) -> DataFrame:
-    """Cast, spread over ``partitions``, preview 20 rows, then every age group appended to itself."""
+    """Cast, spread over ``partitions``, preview 20 rows, then every age group appended to itself.
+
+    With ``show``, the rows set aside because their age does not fit 32 bits
+    are printed first, then the 20-row preview of the cast table.
+    """
+    if show:
+        people_age_cast_check_of(people).show(truncate=False)
     typed = rebalance(typed_people(people), partitions)
     preview(typed, 20, truncate=False, show=show)
     return double_rows(typed)
 
 
-def people_double_by_age(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+def people_double_by_age(spark: SparkSession, tables_dir: str, show: bool = True) -> DataFrame:
     return people_double_by_age_of(read_table(spark, tables_dir, "people"), show=show)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of what the jobs above return.
 
 _KEPT = "(age IS NULL OR age BETWEEN -2147483648 AND 2147483647)"

@@ -328,7 +328,7 @@ def hit_ratio(spark: SparkSession, tables_dir: str, scale: float = 1.0) -> DataF
     return ratio_of_hits(rows, inside_radius(), ["patch_id"], scale)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of what the jobs above return, over the tables registered
 # as views under their own names. Tests compare each job with its statement.
 

@@ -252,7 +252,7 @@ def step_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return step_duration_quantiles_of(read_table(spark, tables_dir, "step_runs"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements of what the jobs above return, over the tables registered
 # as views under their own names.
 

@@ -221,7 +221,7 @@ def stream_patch_fit(
     return patch_fit_stream(samples, read_table(spark, tables_dir, "patches"), root).read_or_empty()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statement of the hourly counts once the whole stream is processed.
 
 HOURLY_COUNTS_SQL = """
