@@ -122,7 +122,8 @@ def consensus_candidates(
     if materialize:
         data = checkpointed(data)
     sizes = group_sizes(data, group_cols, id_col)
-    data = spread_for_scoring(data, sizes.total * k)
+    if materialize:
+        data = spread_for_scoring(data, sizes.total * k)
 
     if with_replacement:
         pairs = sample_valid_pairs(
@@ -180,7 +181,7 @@ def spread_for_scoring(data: DataFrame, pairs: int) -> DataFrame:
 
     Adaptive execution sizes partitions by bytes, so a small table feeding a
     heavy join can end up in one task. Scoring costs rows times models, so the
-    rows are rebalanced (round robin, and saved again) when they sit in fewer
+    rows, already saved, are rebalanced round robin when they sit in fewer
     partitions than the cluster's default parallelism or than
     ``pairs / PAIRS_PER_TASK``.
     """
@@ -188,7 +189,7 @@ def spread_for_scoring(data: DataFrame, pairs: int) -> DataFrame:
     wanted = max(spark.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
     if data.rdd.getNumPartitions() >= wanted:
         return data
-    return checkpointed(data.repartition(wanted))
+    return data.repartition(wanted)
 
 
 def build_models(pairs: DataFrame, model: ConsensusModel, group_cols: list[str], id_col: str) -> DataFrame:
