@@ -1,0 +1 @@
+"""Column expressions: repeatable draws, straight lines, validity checks and normal forms."""

@@ -130,3 +130,39 @@ def patch_model_upsert(spark: SparkSession, tables_dir: str, table_root: str | N
     models replaced; the others keep the first run's model.
     """
     return incremental_patch_refit(spark, tables_dir, table_root, runs=2)
+
+
+def line_drift_of(road_samples: DataFrame, patches: DataFrame, through: int,
+                  k: int = ITERATIONS, cutoff: float = CUTOFF, seed=SEED) -> DataFrame:
+    """How each patch's line moved between a fit through ``through`` and a fit of all samples.
+
+    Per catalogued patch with samples: both lines, the change of heading in
+    degrees (``atan`` of the slopes), the change of offset at the patch origin
+    (``b``), and the samples each fit used. A patch first seen after
+    ``through`` has no earlier line.
+    """
+    early = fit_lines_per_patch(fit_rows(road_samples.where(F.col("ingest_ts") <= micros(through)), patches),
+                                k, cutoff, seed)
+    late = fit_lines_per_patch(fit_rows(road_samples, patches), k, cutoff, seed)
+    heading = F.degrees(F.abs(F.atan(F.col("a_after")) - F.atan(F.col("a_before"))))
+    return (
+        early.select("patch_id", F.col("a").alias("a_before"), F.col("b").alias("b_before"),
+                     F.col("n_rows").alias("n_before"))
+        .join(late.select("patch_id", F.col("a").alias("a_after"), F.col("b").alias("b_after"),
+                          F.col("n_rows").alias("n_after")), "patch_id", "right")
+        .select(
+            "patch_id", "a_before", "b_before", "a_after", "b_after",
+            heading.alias("heading_change_deg"),
+            F.abs(F.col("b_after") - F.col("b_before")).alias("offset_change"),
+            F.coalesce(F.col("n_before"), F.lit(0)).alias("n_before"), "n_after",
+        )
+    )
+
+
+def patch_line_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line movement per patch between the first half of the ingest period and all of it."""
+    road_samples = read_table(spark, tables_dir, "road_samples")
+    marks = schedule(road_samples, 2)
+    if not marks:
+        return line_drift_of(road_samples, read_table(spark, tables_dir, "patches"), 0)
+    return line_drift_of(road_samples, read_table(spark, tables_dir, "patches"), marks[0])

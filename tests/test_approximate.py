@@ -109,3 +109,17 @@ def test_custom_model_and_people_preview_laws(spark, data_root):
     remaining = list(everyone)
     for row in shown:
         remaining.remove(tuple(row))
+
+
+def test_line_drift_is_zero_when_both_fits_see_everything(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from sparkfit.plans.refits import line_drift_of, schedule
+
+    tables_dir = f"{data_root}/sf0.001"
+    road_samples = read_table(spark, tables_dir, "road_samples")
+    last = schedule(road_samples, 1)[-1]
+    drift = line_drift_of(road_samples, read_table(spark, tables_dir, "patches"), last)
+    rows = drift.collect()
+    assert rows and all(r["heading_change_deg"] == 0.0 and r["offset_change"] == 0.0 for r in rows)
+    assert drift.where(F.col("n_before") != F.col("n_after")).count() == 0
