@@ -31,8 +31,8 @@ def castable(people: DataFrame) -> DataFrame:
 
 
 def typed_people(people: DataFrame) -> DataFrame:
-    """``name STRING, age INT`` for the rows that can be cast."""
-    return name_and_cast(castable(people), [("name", "name", "string"), ("age", "age", "int")])
+    """``name STRING, age INT`` for the rows that can be cast: the positional pairs named and cast."""
+    return name_and_cast(castable(people).transform(as_pairs), [("_1", "name", "string"), ("_2", "age", "int")])
 
 
 def people_age_cast_check_of(people: DataFrame) -> DataFrame:

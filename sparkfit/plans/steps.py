@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfit.functions.text import first_line, normal_form, seconds_between
+from sparkfit.session import new_run_dir
 from sparkfit.sources.schemas import JOB_CONFIG_DOCUMENT
 from sparkfit.sources.tables import read_table
 
@@ -103,9 +104,21 @@ def step_plan(job_configs: DataFrame, step_registry: DataFrame) -> DataFrame:
     )
 
 
-def configured_steps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The step plan of every valid config: which steps run, in which order, reading and writing where."""
-    return step_plan(read_table(spark, tables_dir, "job_configs"), read_table(spark, tables_dir, "step_registry"))
+def configured_steps_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The step plan of every valid config: which steps run, in which order, reading and writing where.
+
+    Rejected configs are written with their reason to ``<out_dir>/quarantine``
+    (a new folder under the shared folder when not given). ``run_plan`` runs
+    the plan with the caller's step implementations.
+    """
+    job_configs = read_table(spark, tables_dir, "job_configs")
+    step_registry = read_table(spark, tables_dir, "step_registry")
+    out_dir = out_dir or new_run_dir(spark, "configured-steps")
+    verdicts = config_verdicts(job_configs, step_registry)
+    verdicts.where(~F.col("valid")).select("config_id", "reason", "n_steps").write.mode("overwrite").parquet(
+        out_dir + "/quarantine"
+    )
+    return step_plan(job_configs, step_registry)
 
 
 def run_plan(
