@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 
 from sparkfit.functions.lines import line_from_pair, predict_line, truncated_residual
 from sparkfit.functions.text import is_finite
-from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, HotKeys, join_per_key
-from sparkfit.operators.sampling import group_sizes, sample_exact_streams, sample_valid_pairs
+from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, ROWS_PER_TASK, HotKeys, join_per_key
+from sparkfit.operators.sampling import DIRECT_RANK_ROWS, group_sizes, sample_exact_streams, sample_valid_pairs
 from sparkfit.session import checkpointed
 
 SCORE_SCALE = 1e6
@@ -92,6 +92,8 @@ def consensus_candidates(
     score_scale: float = SCORE_SCALE,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     materialize: bool = True,
+    rows_per_task: int = ROWS_PER_TASK,
+    direct_rank_rows: int = DIRECT_RANK_ROWS,
 ) -> DataFrame:
     """Every candidate model with its score.
 
@@ -104,7 +106,10 @@ def consensus_candidates(
     ``skip_last`` leaves the row with the largest id of each group out of
     every score (it may still be drawn). The rows are read several times
     (sizes, draws, scoring), so they are checkpointed first unless
-    ``materialize`` is off because the caller already did so.
+    ``materialize`` is off because the caller already did so. Joins broadcast
+    tables of at most ``broadcast_rows`` rows; beyond that, groups with more
+    than ``rows_per_task`` rows are salted. Groups are ranked whole for the
+    draws when none exceeds ``direct_rank_rows`` rows.
 
     Output: group columns, ``model_id``, ``left_id``, ``right_id``, the model's
     fields, ``score``, ``score_fp`` (the fixed-point sum) and ``n_rows`` (rows
@@ -121,7 +126,7 @@ def consensus_candidates(
     data = rows.select(*group_cols, id_col, *payload)
     if materialize:
         data = checkpointed(data)
-    sizes = group_sizes(data, group_cols, id_col)
+    sizes = group_sizes(data, group_cols, id_col, rows_per_task)
     if materialize:
         data = spread_for_scoring(data, sizes.total * k)
 
@@ -132,7 +137,7 @@ def consensus_candidates(
         )
     else:
         drawn = sample_exact_streams(data, group_cols, id_col, k, seed, ["left", "right"], sizes,
-                                     broadcast_rows=broadcast_rows)
+                                     broadcast_rows=broadcast_rows, direct_rank_rows=direct_rank_rows)
 
         def side(stream: str, prefix: str) -> DataFrame:
             return drawn[stream].select(
@@ -268,6 +273,8 @@ def ransac_fit(
     attempts: int = 8,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     materialize: bool = True,
+    rows_per_task: int = ROWS_PER_TASK,
+    direct_rank_rows: int = DIRECT_RANK_ROWS,
 ) -> DataFrame:
     """Robust line fit per group: one row of ``model_id, left_id, right_id, a, b, score, n_rows``.
 
@@ -289,6 +296,8 @@ def ransac_fit(
         skip_last=skip_last,
         broadcast_rows=broadcast_rows,
         materialize=materialize,
+        rows_per_task=rows_per_task,
+        direct_rank_rows=direct_rank_rows,
     )
     return best_model(candidates, group_cols)
 

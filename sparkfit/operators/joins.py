@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 #: Rows of one key that one task should handle at most before the key is salted.
 ROWS_PER_TASK = 2_000_000
+#: Hot keys broadcast as a list at most; there are at most total rows / ROWS_PER_TASK of them.
+MAX_HOT_KEYS = 100_000
 
 _SALT = "_salt"
 
@@ -48,7 +50,7 @@ def join_per_key(
         raise ValueError(f"unsupported join type {how!r}")
     if small_rows <= broadcast_rows:
         return big.join(F.broadcast(small), keys, how)
-    if hot is None or hot.count == 0 or hot.count > broadcast_rows or salt_by is None:
+    if hot is None or hot.count == 0 or hot.count > MAX_HOT_KEYS or salt_by is None:
         return big.join(small, keys, how)
     # The hot-key list is bounded (total rows / rows per task) and counted, so it is broadcast.
     salts = F.broadcast(hot.table.select(*keys, "_salts"))

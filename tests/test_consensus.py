@@ -189,3 +189,16 @@ def test_one_patch_rows_equal_the_whole_table_collapse(spark):
     got = patch_rows(rows, 1)
     assert sorted(got.collect()) == sorted(expected.collect())
     assert sorted(r["sample_id"] for r in got.collect()) == [1, 2, 4]
+
+
+@pytest.mark.parametrize("with_replacement", [False, True])
+def test_the_large_scale_paths_give_the_same_fit(spark, with_replacement):
+    # Made-up skew: group 0 holds most rows; the others are small.
+    hot = linear_samples(spark, 3000, slope=2.0, seed=11).withColumn("g", F.lit(0))
+    cold = linear_samples(spark, 400, slope=-1.0, seed=12).selectExpr("id + 10000 AS id", "x", "y", "id % 4 + 1 AS g")
+    rows = hot.unionByName(cold)
+    local = ransac_fit(rows, group_cols=["g"], k=40, with_replacement=with_replacement)
+    # Nothing broadcast, groups above 500 rows salted, every draw through the pooled path.
+    at_scale = ransac_fit(rows, group_cols=["g"], k=40, with_replacement=with_replacement,
+                          broadcast_rows=0, rows_per_task=500, direct_rank_rows=0)
+    assert sorted(local.collect()) == sorted(at_scale.collect())
