@@ -56,10 +56,6 @@ JOBS = {
     "stream_step_status": (stream_steps.stream_step_status, steps.STEP_STATUS_SQL),
 }
 
-#: Jobs that merge batch by batch are compared on the smallest tables only.
-SLOW = {"upsert_clean_samples"}
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_statement(spark, data_root, name, folder):
@@ -69,5 +65,6 @@ def test_job_matches_statement(spark, data_root, name, folder):
 
 
 def test_daily_upsert_matches_clean_table(spark, data_root):
+    # Ninety-odd daily merges run one after another, so only the smallest tables are used here.
     tables_dir = f"{data_root}/sf0.001"
     assert_same_rows(ingest.upsert_clean_samples(spark, tables_dir), tables_dir, samples.CLEAN_SAMPLES_SQL)
