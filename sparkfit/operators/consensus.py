@@ -185,16 +185,16 @@ def spread_for_scoring(data: DataFrame, pairs: int) -> DataFrame:
     """``data`` over enough partitions for ``pairs`` row-by-model losses.
 
     Adaptive execution sizes partitions by bytes, so a small table feeding a
-    heavy join can end up in one task. Scoring costs rows times models, so the
-    rows, already saved, are rebalanced round robin when they sit in fewer
-    partitions than the cluster's default parallelism or than
-    ``pairs / PAIRS_PER_TASK``.
+    heavy join can end up in one task. Scoring costs rows times models, so rows
+    sitting in fewer partitions than the cluster's default parallelism, or than
+    ``pairs / PAIRS_PER_TASK``, are rebalanced round robin and saved once, and
+    the draws and the scoring both read the rebalanced copy.
     """
     spark = data.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
     if data.rdd.getNumPartitions() >= wanted:
         return data
-    return data.repartition(wanted)
+    return checkpointed(data.repartition(wanted))
 
 
 def build_models(pairs: DataFrame, model: ConsensusModel, group_cols: list[str], id_col: str) -> DataFrame:

@@ -18,7 +18,7 @@ neither loses nor repeats rows.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,6 +129,14 @@ def stream_late_samples(
 # ---------------------------------------------------------------- hourly counts
 
 
+HOUR_MICROS = 3_600_000_000
+
+
+def utc_hour(ts: Column) -> Column:
+    """The instant truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
+
+
 def hourly_counts_of(state: DataFrame) -> DataFrame:
     """Per patch and capture hour: distinct samples, all rows and late rows."""
     return state.groupBy("patch_id", "hour").agg(
@@ -152,7 +160,7 @@ def hourly_count_stream(samples: DataFrame, root: str, lateness_micros: int = LA
             return
         late = (F.unix_micros("ingest_ts") - F.unix_micros("capture_ts")) > F.lit(lateness_micros)
         counts = (
-            batch.withColumn("hour", F.date_trunc("hour", "capture_ts"))
+            batch.withColumn("hour", utc_hour(F.col("capture_ts")))
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
         )

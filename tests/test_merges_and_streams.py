@@ -108,3 +108,13 @@ def test_streams_do_not_depend_on_batch_boundaries(spark, data_root, landing, tm
     land(f"{data_root}/odd", landing, table, 3, [0, 1, 2])
     result = job(spark, str(landing), str(tmp_path / "run"), max_files_per_trigger=1)
     assert_same_rows(result, str(landing), sql)
+
+
+def test_hourly_counts_use_utc_hours_in_any_session_zone(spark, data_root, landing, tmp_path):
+    land(f"{data_root}/odd", landing, "road_samples", 2, [0, 1])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        counts = stream_samples.stream_patch_hourly_counts(spark, str(landing), str(tmp_path / "run"))
+        assert_same_rows(counts, str(landing), stream_samples.HOURLY_COUNTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
