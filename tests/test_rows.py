@@ -160,3 +160,15 @@ def test_expansion_written_twice_leaves_one_copy(spark, data_root, tmp_path):
     first = expand_keys_job(spark, f"{data_root}/sf0.001", out, copies=10, files=4).count()
     second = expand_keys_job(spark, f"{data_root}/sf0.001", out, copies=10, files=4).count()
     assert first == second == 10 * spark.read.parquet(f"{data_root}/sf0.001/random_keys.parquet").distinct().count()
+
+
+def test_expansion_is_written_as_one_hundred_files(spark, data_root, tmp_path):
+    import glob
+
+    from sparkfit.plans.keys import expand_keys_job
+
+    out = str(tmp_path / "expanded")
+    rows = expand_keys_job(spark, f"{data_root}/sf0.001", out).count()
+    files = glob.glob(f"{out}/part-*.parquet")
+    assert len(files) == 100
+    assert rows == 1000 * spark.read.parquet(f"{data_root}/sf0.001/random_keys.parquet").distinct().count()
