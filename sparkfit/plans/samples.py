@@ -50,12 +50,6 @@ def with_catalogue(
     return join_per_key(samples, catalogue, ["patch_id"], patches.count(), how=how)
 
 
-def valid_known_latest(road_samples: DataFrame, patches: DataFrame, columns: list[str]) -> DataFrame:
-    """Latest versions with valid coordinates whose patch is in the catalogue."""
-    latest = latest_samples(road_samples, columns).where(valid_xy())
-    return with_catalogue(latest, patches, "left_semi")
-
-
 # ---------------------------------------------------------------- versions
 
 
