@@ -264,7 +264,7 @@ def _fit_sql(rows_filter: str, catalogue: bool, k: int = ITERATIONS, skip_last:
     """Per-group robust line fit: groups are patches, or seeds when ``seed_col`` is given."""
     group = "g"
     seed = f"CAST({seed_col} AS VARCHAR)" if seed_col else "'42'"
-    seeds = f"CROSS JOIN (SELECT range AS {seed_col} FROM range(20))" if seed_col else ""
+    source = f"(SELECT *, unnest(range(20)) AS {seed_col} FROM base)" if seed_col else "base"
     group_expr = seed_col if seed_col else "patch_id"
     known = "AND EXISTS (SELECT 1 FROM patches p WHERE p.patch_id = latest.patch_id)" if catalogue else ""
     scored_rows = "pts WHERE id <> max_id" if skip_last else "pts"
@@ -279,7 +279,7 @@ WITH latest AS (
   SELECT {group_expr} AS {group}, id, x, y,
     {_u(f"{seed} || ':left:' || id")} AS ul, {_u(f"{seed} || ':right:' || id")} AS ur,
     max(id) OVER (PARTITION BY {group_expr}) AS max_id, count(*) OVER (PARTITION BY {group_expr}) AS n
-  FROM base {seeds}
+  FROM {source}
 ), lft AS (
   SELECT {group}, row_number() OVER (PARTITION BY {group} ORDER BY ul, id, x, y) AS model_id, id, x, y FROM pts
   QUALIFY model_id <= {k}
@@ -379,12 +379,14 @@ WITH latest AS (
     count(*) OVER (PARTITION BY patch_id) AS n
   FROM latest
   WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y) AND patch_id = 7340032000000001
+), slots AS (
+  SELECT patch_id, n, model_id, unnest(range(1, 9)) AS try FROM (
+    SELECT patch_id, n, unnest(range(1, 257)) AS model_id FROM (SELECT DISTINCT patch_id, n FROM pts))
 ), draws AS (
-  SELECT g.patch_id, c.model_id, t.try,
-    CAST(floor({_u("'42:left:' || g.patch_id || ':' || c.model_id || ':' || t.try")} * g.n) AS BIGINT) AS lpos,
-    CAST(floor({_u("'42:right:' || g.patch_id || ':' || c.model_id || ':' || t.try")} * g.n) AS BIGINT) AS rpos
-  FROM (SELECT DISTINCT patch_id, n FROM pts) g
-  CROSS JOIN (SELECT range AS model_id FROM range(1, 257)) c CROSS JOIN (SELECT range AS try FROM range(1, 9)) t
+  SELECT patch_id, model_id, try,
+    CAST(floor({_u("'42:left:' || patch_id || ':' || model_id || ':' || try")} * n) AS BIGINT) AS lpos,
+    CAST(floor({_u("'42:right:' || patch_id || ':' || model_id || ':' || try")} * n) AS BIGINT) AS rpos
+  FROM slots
 ), pairs AS (
   SELECT d.patch_id, d.model_id,
     arg_min({{'lid': l.id, 'lx': l.x, 'ly': l.y, 'rid': r.id, 'rx': r.x, 'ry': r.y}}, d.try) AS p

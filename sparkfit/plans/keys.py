@@ -73,8 +73,8 @@ SELECT CAST(rank AS INTEGER) AS rank, v, rows FROM (
 """
 
 EXPANDED_KEYS_SQL = """
-SELECT k.v,
-  CAST(floor((CAST(('0x' || substr(md5('42:tag:' || coalesce(CAST(k.v AS VARCHAR), 'null') || ':' || c.copy), 1, 13))
-              AS BIGINT) + 0.5) / 4503599627370496.0 * 1000) AS INTEGER) AS v1
-FROM (SELECT DISTINCT v FROM random_keys) k CROSS JOIN (SELECT range AS copy FROM range(1000)) c
+SELECT v,
+  CAST(floor((CAST(CAST(('0x' || substr(md5('42:tag:' || coalesce(CAST(v AS VARCHAR), 'null') || ':' || copy), 1, 13))
+              AS BIGINT) AS DOUBLE) + 0.5) / 4503599627370496 * 1000) AS INTEGER) AS v1
+FROM (SELECT v, unnest(range(1000)) AS copy FROM (SELECT DISTINCT v FROM random_keys))
 """
