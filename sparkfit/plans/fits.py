@@ -333,13 +333,13 @@ RANSAC_SEED_SPREAD_SQL = _fit_sql(
 
 RANSAC_ITERATION_SWEEP_SQL = _fit_sql(
     "patch_id = 7340032000000001", catalogue=False,
-    select="""SELECT CAST(m.m AS INTEGER) AS iterations,
-  CAST(arg_min(s.model_id, (s.fp, s.model_id)) AS BIGINT) AS model_id,
-  arg_min(s.a, (s.fp, s.model_id)) AS a, arg_min(s.b, (s.fp, s.model_id)) AS b,
-  CAST(min(s.fp) AS DOUBLE) / 1e6 AS score
-FROM (SELECT unnest([1, 2, 4, 8, 16, 32, 64, 128, 256]) AS m) m JOIN scored s ON s.model_id <= m.m
-WHERE m.m <= (SELECT max(model_id) FROM scored)
-GROUP BY m.m""",
+    select="""SELECT CAST(model_id AS INTEGER) AS iterations, best.m AS model_id, best.a AS a, best.b AS b,
+  CAST(best.fp AS DOUBLE) / 1e6 AS score
+FROM (
+  SELECT model_id, min({'fp': fp, 'm': CAST(model_id AS BIGINT), 'a': a, 'b': b})
+    OVER (ORDER BY model_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best
+  FROM scored)
+WHERE (model_id & (model_id - 1)) = 0""",
 )
 
 PATCH_INLIER_LABELS_SQL = _fit_sql(
