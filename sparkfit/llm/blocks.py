@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2_000_000
+NEWLINE = 0x0A
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -79,6 +80,16 @@ class TextBlock:
         ids, words = self.distinct_words()
         return string_hashes(words)[ids]
 
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' bytes without newlines, the length of every line, and the text it belongs to.
+
+        A text has one line more than it has newlines, so an empty one has an empty line.
+        """
+        text = np.insert(self.data, self.offsets[1:], NEWLINE)
+        ends = np.flatnonzero(text == NEWLINE)
+        doc = np.searchsorted(self.offsets[1:] + np.arange(self.n_docs), ends)
+        return text[text != NEWLINE], np.diff(ends, prepend=-1) - 1, doc
+
 
 def number_strings(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Number strings that lie one after the other in ``data``: equal strings get equal ids."""

@@ -4,7 +4,7 @@ A document's k-mers are its runs of five words, each labelled with how often it
 occurred before. Every sketch takes the two k-mers that hash lowest and keeps
 them in text order, so documents share a sketch only if they agree on the
 k-mers and on their order, which follows edit similarity. Texts that share any
-sketch with the first or last text of its bucket are compared in full: a banded
+sketch are a bucket, and each is compared in full with two central texts of it: a banded
 alignment chains the labelled k-mers that both texts hold in the same order, and
 a pair is linked if the chain makes up 0.8 or more of the k-mers of both.
 Linked texts, and texts linked through others, form a class.
@@ -163,6 +163,26 @@ def connected(links: DataFrame) -> DataFrame:
         state = reached
 
 
+def candidate_pairs(sketched: DataFrame) -> DataFrame:
+    """``_a, _b``: every text with two others of each of its buckets.
+
+    One is the text that shares its sketches with the most documents, which in a
+    group of altered copies is the original. The other one differs by sketch.
+    """
+    buckets = sketched.groupBy("_i", "_sketch").agg(
+        F.min("_node").alias("_low"), F.max("_node").alias("_high"), F.count(F.lit(1)).alias("_docs")
+    )
+    shared = sketched.join(buckets.where("_low < _high"), ["_i", "_sketch"]).select("_i", "_sketch", "_node", "_docs")
+    shared = _saved(shared.distinct(), "shared")
+    ranked = shared.join(shared.groupBy("_node").agg(F.sum("_docs").alias("_rank")), "_node")
+    centres = ranked.groupBy("_i", "_sketch").agg(
+        F.max(F.struct("_rank", "_node")).alias("_centre"),
+        F.min(F.struct(F.xxhash64("_node", F.col("_i") % 4), "_node")).alias("_other"),
+    )
+    others = F.explode(F.array("_centre._node", "_other._node"))
+    return shared.join(centres, ["_i", "_sketch"]).select(F.col("_node").alias("_a"), others.alias("_b")).where("_a <> _b")
+
+
 def mark_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = SIMILARITY
 ) -> DataFrame:
@@ -175,9 +195,7 @@ def mark_near_copies(
 
     sketched = rows.select("_node", "_text").mapInArrow(_sketch_rows, "_node binary, _sketches array<bigint>")
     sketched = _saved(sketched.select("_node", F.posexplode("_sketches").alias("_i", "_sketch")), "sketches")
-    buckets = sketched.groupBy("_i", "_sketch").agg(F.min("_node").alias("_low"), F.max("_node").alias("_high"))
-    in_bucket = sketched.join(buckets.where("_low < _high"), ["_i", "_sketch"])
-    pairs = in_bucket.select(F.col("_node").alias("_a"), F.explode(F.array("_low", "_high")).alias("_b")).where("_a <> _b")
+    pairs = candidate_pairs(sketched)
     pairs = _saved(pairs.select(F.greatest("_a", "_b").alias("_a"), F.least("_a", "_b").alias("_b")).distinct(), "pairs")
 
     wanted = pairs.select(F.explode(F.array("_a", "_b")).alias("_node")).distinct().join(texts, "_node")
