@@ -26,8 +26,13 @@ from pyspark.sql import functions as F
 from sparkfit.session import new_run_dir
 from sparkfit.sources.tables import table_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, and closed as soon as a task has committed its part: an open store reserves space.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 ADDED = ("keep_id", "group_size", "kept", "digest")
 
 
@@ -55,8 +60,9 @@ def stream_into_state(fingerprints: DataFrame) -> DataFrame:
     spark = fingerprints.sparkSession
     folder = new_run_dir(spark, "fingerprints")
     fingerprints.write.parquet(f"{folder}/arrivals")
-    earlier = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    earlier = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         spark.readStream.schema(fingerprints.schema).parquet(f"{folder}/arrivals").groupBy("_digest").agg(
             F.max(F.struct("_id", "_locator")).alias("_stays"), F.count(F.lit(1)).alias("_size")
@@ -64,10 +70,11 @@ def stream_into_state(fingerprints: DataFrame) -> DataFrame:
             availableNow=True
         ).start().awaitTermination()
     finally:
-        if earlier is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, earlier)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     state = spark.read.format("statestore").load(f"{folder}/state")
     return state.select("key.*", "value.*").toDF("_digest", "_stays", "_size")
 
