@@ -7,7 +7,7 @@ of "good" over its lines (forward-backward marginals), weighted by line length,
 and mapped to a probability by a logistic curve fitted to the training documents.
 
 Training uses at most ``TRAIN_DOCS`` labelled documents, drawn by hash, and the
-first ``TRAIN_LINES`` lines of each; scoring reads every line of every text.
+first ``TRAIN_LINES`` lines and ``TRAIN_CHARS`` characters of each; scoring reads every line of every text.
 
 Rules: a null or empty text is one empty line and gets the score of that line.
 Rows with a null label or identifier are not learned from. If only one label or
@@ -31,6 +31,7 @@ from sparkfit.sources.tables import table_path
 
 TRAIN_DOCS = 4_000
 TRAIN_LINES = 24
+TRAIN_CHARS = 20_000
 GOOD_FROM = 0.7
 
 SYMBOLS, UPPER, LOWER, DIGITS, STOPS, SHOUTS, SPACE = range(7)
@@ -193,7 +194,7 @@ def learns_from(id_col: Column | str = "doc_id") -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, limit: int) -> DataFrame:
-    """At most ``limit`` labelled rows: ``text`` and ``label``.
+    """At most ``limit`` labelled rows to learn from: the start of ``text``, and ``label``.
 
     The rows are drawn from the narrow label table, so that the texts need no
     shuffle: a table of ``limit`` keys is small at any size of the corpus.
@@ -204,7 +205,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Col
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(limit)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
+    text = F.left("text", F.lit(TRAIN_CHARS)).alias("text")
+    return docs.select("doc_id", text).join(F.broadcast(drawn), "doc_id").select("text", "label")
 
 
 def score_quality(docs: DataFrame, field: LineField, text_col: str = "text") -> DataFrame:
@@ -221,9 +223,9 @@ def score_quality(docs: DataFrame, field: LineField, text_col: str = "text") ->
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> LineField:
     """The field learned from ``labels.quality`` of the documents that are not held out."""
-    sample = labelled_sample(docs, labels, "quality", learns_from(), TRAIN_DOCS).toPandas()
-    sample = sample.sort_values(["text", "label"], na_position="first")
-    return fit_field([t if isinstance(t, str) else None for t in sample["text"]], sample["label"].tolist())
+    sample = labelled_sample(docs, labels, "quality", learns_from(), TRAIN_DOCS).collect()
+    pairs = sorted((row["text"] or "", row["label"]) for row in sample)
+    return fit_field([text for text, _ in pairs], [label for _, label in pairs])
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
