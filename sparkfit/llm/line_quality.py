@@ -135,7 +135,7 @@ def fit_field(texts: list[str | None], labels: list[int], steps: int = 150, max_
     """Maximise the likelihood of the texts' labels on all of their lines."""
     labels = np.asarray(labels, dtype=float)
     rate = labels.mean() if len(labels) else 0.5
-    if not 0 < rate < 1:
+    if not len(labels) or not 0 < rate < 1:
         field = LineField(np.zeros(1 + 3 * 10), np.zeros((2, 2)), slope=0.0)
         field.shift = float(np.log(np.clip(rate, 1e-6, 1 - 1e-6) / np.clip(1 - rate, 1e-6, 1)))
         return field

@@ -39,7 +39,7 @@ FREQUENT = 4
 BLOCK_BYTES = 4_000_000
 ADDED = {"n_words": T.LongType(), "n_removed": T.LongType(), "kept_text": T.StringType()}
 STEP = np.uint64(0x100000001B3)
-TRAVELLING = "_bucket bigint, _id bigint, _row bigint, _start int, _stop int, _words binary"
+TRAVELLING = "_bucket int, _id bigint, _row int, _start int, _stop int, _words binary"
 
 
 def word_pairs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,6 +53,11 @@ def slot_of(pairs: np.ndarray) -> np.ndarray:
     return (pairs % np.uint64(SLOTS)).astype(np.int64)
 
 
+def bucket_of(minimisers: np.ndarray) -> pa.Array:
+    """A short bucket number; minimisers that share it merely share a bucket."""
+    return pa.array((minimisers >> np.uint64(32)).astype(np.uint32).view(np.int32))
+
+
 def windows(block: TextBlock) -> np.ndarray:
     """The first words of all windows; none reaches into another text."""
     starts = np.arange(len(block.starts) - WINDOW + 1)
@@ -104,8 +109,8 @@ def runs(starts: np.ndarray, *labels: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _ranges(rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
     """Settled ranges of words, as rows that need no bucket and are spread evenly."""
     given = rows.select(["_id", "_row"]).take(pa.array(row))
-    spread = mixed(start.astype(np.uint64) + mixed(given.column("_row").to_numpy(zero_copy_only=False).view(np.uint64)))
-    columns = [pa.array(spread.view(np.int64)), *given.columns, pa.array(start, pa.int32()), pa.array(stop, pa.int32())]
+    spread = mixed(start.astype(np.uint64) + given.column("_row").to_numpy().astype(np.uint64) * STEP)
+    columns = [bucket_of(spread), *given.columns, pa.array(start, pa.int32()), pa.array(stop, pa.int32())]
     names = ["_bucket", "_id", "_row", "_start", "_stop", "_words"]
     return pa.RecordBatch.from_arrays([*columns, pa.nulls(len(row), pa.binary())], names=names)
 
@@ -140,7 +145,7 @@ def _pack(frequent: np.ndarray):
             texts = [data[a:b] for a, b in zip(block.starts[begin].tolist(), block.ends[end - 1].tolist())]
             row = block.doc[begin]
             packed = _ranges(rows, row, begin - block.first_word[row], end - block.first_word[row])
-            packed = packed.set_column(0, "_bucket", pa.array(lowest[first].view(np.int64)))
+            packed = packed.set_column(0, "_bucket", bucket_of(mixed(lowest[first])))
             yield packed.set_column(5, "_words", pa.array(texts, pa.binary()))
 
     return run
@@ -183,9 +188,9 @@ def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _ranges(rows, row[first], at[first], at[last] + WINDOW).select(columns)
 
 
-def _cut(given: list[str]):
+def _cut(given: list[str], text_col: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in blocks(batches, "_text"):
+        for rows, block in blocks(batches, text_col):
             edges = np.zeros(len(block.starts) + 1, dtype=np.int64)
             ranges = rows.column("_ranges")
             row = pa.compute.list_parent_indices(ranges).to_numpy()
@@ -211,7 +216,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     smallest = F.lit(-(2**63))
     rows = docs.withColumns(
-        {"_text": text, "_id": F.coalesce(F.col(id_col).cast("long"), smallest), "_row": F.xxhash64(text)}
+        {"_text": text, "_id": F.coalesce(F.col(id_col).cast("long"), smallest), "_row": F.hash(text)}
     )
     counted = rows.select("_text").mapInArrow(_count_pairs, "slot bigint, n bigint")
     counts = np.zeros(SLOTS)
@@ -221,7 +226,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     packed = rows.select("_id", "_row", "_text").mapInArrow(_pack(frequent), TRAVELLING)
     settled = packed.repartition("_bucket").sortWithinPartitions("_bucket").mapInArrow(
-        _settle, "_id bigint, _row bigint, _start int, _stop int"
+        _settle, "_id bigint, _row int, _start int, _stop int"
     )
     folder = new_run_dir(spark, "ranges")
     settled.write.parquet(folder)
@@ -232,7 +237,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     schema = T.StructType([*docs.select(given).schema.fields, *[T.StructField(*column) for column in ADDED.items()]])
     joined = rows.join(ranges, ["_id", "_row"], "left")
     none = F.array().cast("array<struct<_start:int,_stop:int>>")
-    return joined.select(*given, "_text", F.coalesce("_ranges", none).alias("_ranges")).mapInArrow(_cut(given), schema)
+    return joined.select(*given, F.coalesce("_ranges", none).alias("_ranges")).mapInArrow(_cut(given, text_col), schema)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
