@@ -30,9 +30,9 @@ from sparkfit.sources.tables import table_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bounds on what a task holds at once: remembered words, bytes replayed together, characters split together.
-KNOWN_WORDS = 1_000_000
-REPLAY_BYTES = 4_000_000
-GROUP_CHARS = 8_000_000
+KNOWN_WORDS = 400_000
+REPLAY_BYTES = 1_000_000
+GROUP_CHARS = 2_000_000
 
 
 class MergeTable:
@@ -200,7 +200,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes, ids_col: str = "ids") -> Da
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = merge_table(rank_file).tokens
         for batch in batches:
-            ids = (np.frombuffer(x or b"", dtype="<u4").tolist() for x in batch.column(ids_col).to_pylist())
+            ids = (np.frombuffer(x or b"", dtype="<u4").tolist() for x in map(pa.Scalar.as_py, batch.column(ids_col)))
             yield _appended(batch, "decoded", (b"".join(map(tokens.__getitem__, x)) for x in ids))
 
     return kept.mapInArrow(run, schema)
