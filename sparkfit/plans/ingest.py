@@ -125,11 +125,20 @@ def utc_day(ts: str) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("long")
 
 
-def daily_batches(road_samples: DataFrame) -> list[int]:
-    """UTC days (since 1970-01-01) of ``ingest_ts`` present in the input, ascending; one control row per day."""
+def daily_batches(road_samples: DataFrame) -> list[tuple[int, str]]:
+    """The UTC days of ``ingest_ts`` in the input, ascending, as ``(days since 1970-01-01, label)``.
+
+    The label names the date and how far the day has come: its latest ingest time
+    and its rows. A day that has grown since it was merged gets a new label.
+    """
     day = F.col("ingest_day") if "ingest_day" in road_samples.columns else utc_day("ingest_ts")
-    days = road_samples.select(day.alias("d")).distinct()
-    return [int(r["d"]) for r in days.orderBy("d").collect()]
+    days = road_samples.groupBy(day.alias("d")).agg(
+        F.max(F.unix_micros("ingest_ts")).alias("latest"), F.count(F.lit(1)).alias("n")
+    )
+    return [
+        (int(r["d"]), f"{dt.date(1970, 1, 1) + dt.timedelta(days=r['d'])} to {r['latest']}, {r['n']} rows")
+        for r in days.orderBy("d").collect()
+    ]
 
 
 def stage_by_day(road_samples: DataFrame, folder: str) -> DataFrame:
@@ -149,14 +158,16 @@ def stage_by_day(road_samples: DataFrame, folder: str) -> DataFrame:
 def merge_daily(spark: SparkSession, road_samples: DataFrame, patches: DataFrame, table_root: str) -> DataFrame:
     """Merge every daily batch of ``road_samples`` not yet in the table, in date order; return the clean table.
 
+    A day that received rows since it was merged is merged again, which only
+    adds what is new.
+
     A run stopped part way resumes at the first day not yet logged; rerunning
     a finished run changes nothing.
     """
     table = VersionedTable(spark, table_root + "/state", STATE_SCHEMA)
     patch_count = patches.count()
     staged = stage_by_day(road_samples, table_root + "/staged")
-    for day in daily_batches(staged):
-        label = (dt.date(1970, 1, 1) + dt.timedelta(days=day)).isoformat()
+    for day, label in daily_batches(staged):
         batch = staged.where(F.col("ingest_day") == F.lit(day)).drop("ingest_day")
         merge_batch(table, batch, patches, label, patch_count)
     return clean_view(table.read_or_empty())

@@ -62,11 +62,16 @@ def upsert_models(table: VersionedTable, fits: DataFrame, run: str, through: int
 
 
 def changed_patches(road_samples: DataFrame, since: int | None, through: int) -> DataFrame:
-    """Patch ids with rows ingested in ``(since, through]`` (epoch microseconds)."""
-    window = F.col("ingest_ts") <= micros(through)
+    """Patches whose samples changed by rows ingested in ``(since, through]`` (epoch microseconds).
+
+    A correction can move a sample to another patch, so the patches of all
+    versions of the samples in those rows count.
+    """
+    received = road_samples.where(F.col("ingest_ts") <= micros(through)).select("sample_id", "patch_id", "ingest_ts")
     if since is not None:
-        window = window & (F.col("ingest_ts") > micros(since))
-    return road_samples.where(window).select("patch_id").distinct()
+        fresh = received.where(F.col("ingest_ts") > micros(since)).select("sample_id").distinct()
+        received = received.join(fresh, "sample_id", "left_semi")
+    return received.select("patch_id").distinct()
 
 
 def refit_changed(
@@ -87,7 +92,8 @@ def refit_changed(
     rows = fit_rows(road_samples.where(F.col("ingest_ts") <= micros(through)), patches)
     rows = join_per_key(rows, changed, ["patch_id"], patch_count, how="left_semi")
     fits = fit_lines_per_patch(rows, k, cutoff, seed)
-    upsert_models(table, fits, run=f"through-{through}", through=through, patch_count=patch_count)
+    upsert_models(table, fits, run=f"through-{through}", through=through, patch_count=patch_count,
+                  replaced=changed)
     return True
 
 
@@ -137,14 +143,15 @@ def line_drift_of(road_samples: DataFrame, patches: DataFrame, through: int,
     """How each patch's line moved between a fit through ``through`` and a fit of all samples.
 
     Per catalogued patch with samples: both lines, the change of heading in
-    degrees (``atan`` of the slopes), the change of offset at the patch origin
+    degrees (between the undirected lines, so at most 90), the change of offset at the patch origin
     (``b``), and the samples each fit used. A patch first seen after
     ``through`` has no earlier line.
     """
     early = fit_lines_per_patch(fit_rows(road_samples.where(F.col("ingest_ts") <= micros(through)), patches),
                                 k, cutoff, seed)
     late = fit_lines_per_patch(fit_rows(road_samples, patches), k, cutoff, seed)
-    heading = F.degrees(F.abs(F.atan(F.col("a_after")) - F.atan(F.col("a_before"))))
+    turned = F.degrees(F.abs(F.atan(F.col("a_after")) - F.atan(F.col("a_before"))))
+    heading = F.least(turned, F.lit(180.0) - turned)
     return (
         early.select("patch_id", F.col("a").alias("a_before"), F.col("b").alias("b_before"),
                      F.col("n_rows").alias("n_before"))

@@ -33,6 +33,11 @@ def _steps_type(config_json: Column) -> Column:
     return F.coalesce(whole, alone)
 
 
+def _values(config_json: Column) -> Column:
+    """The JSON values in a text, by strict rules: read as an array, text after a value or single quotes fail."""
+    return F.from_json(F.concat(F.lit("["), config_json, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+
+
 def parse_configs(job_configs: DataFrame) -> DataFrame:
     """One row per config: the parsed document and its schema checks.
 
@@ -47,9 +52,11 @@ def parse_configs(job_configs: DataFrame) -> DataFrame:
     return configs.select(
         "config_id",
         text.isNull().alias("is_missing"),
-        F.expr("json_object_keys(config_json)").isNotNull().alias("is_object"),
+        (
+            F.expr("json_object_keys(config_json)").isNotNull() & F.coalesce(F.size(_values(text)) == 1, F.lit(False))
+        ).alias("is_object"),
         doc.alias("doc"),
-        steps_type.isin(*STRING_ARRAY_TYPES).alias("steps_ok"),
+        (steps_type.isin(*STRING_ARRAY_TYPES) & ~F.coalesce(F.exists(doc["steps_to_run"], F.isnull), F.lit(False))).alias("steps_ok"),
         F.when(steps_type.startswith("ARRAY"), F.array_distinct(doc["steps_to_run"])).alias("steps"),
     )
 

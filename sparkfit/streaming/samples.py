@@ -205,8 +205,10 @@ def patch_fit_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         label = batch_label(batch_id)
+        # A correction can move a sample: the patch that held it before changes too.
+        left = state.read_or_empty().join(batch.select("sample_id"), "sample_id", "left_semi").select("patch_id")
         merge_batch(state, batch, patches, label, patch_count)
-        touched = batch.select("patch_id").distinct()
+        touched = batch.select("patch_id").union(left).distinct()
         through = batch.agg(F.max(F.unix_micros("ingest_ts")).alias("t")).first()["t"]
         if through is not None:
             rows = clean_view(state.read_or_empty()).select("patch_id", "sample_id", "x", "y")

@@ -6,24 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sparkfit.sources.schemas import TABLES
+from sparkfit.sources.tables import table_path
 
 
 def landed_files(
-    spark: SparkSession, landing_dir: str, table: str, pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, tables_dir: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` landing in ``landing_dir``, read with its declared schema.
+    """Stream the rows of ``<tables_dir>/<table>.parquet``, read with the table's declared schema.
 
-    Files are matched by ``pattern`` (default ``<table>*.parquet``) and read in
-    the order they landed; ``max_files_per_trigger`` bounds a micro-batch.
+    The table is a folder, whose files are read in the order they landed, or a
+    single file. A missing table is an error, not an empty stream.
+    ``max_files_per_trigger`` bounds a micro-batch.
     """
-    reader = (
-        spark.readStream.schema(TABLES[table])
-        .option("pathGlobFilter", pattern or f"{table}*.parquet")
-    )
+    location = table_path(tables_dir, table)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    reader = spark.readStream.schema(TABLES[table])
+    if status.isFile():
+        # A stream watches folders: the file's own folder, for exactly this name.
+        reader, location = reader.option("pathGlobFilter", path.getName()), tables_dir
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    return reader.parquet(location)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sparkfit.plans import ingest, refits, samples
+from sparkfit.plans import ingest, refits, samples, steps
 from sparkfit.plans.fits import ransac_fit_per_patch_of
 from sparkfit.sources.tables import read_table
 from sparkfit.sources.versioned import VersionedTable
@@ -23,7 +23,8 @@ def land(source_dir, landing, table, parts, which):
     data = pq.read_table(f"{source_dir}/{table}.parquet")
     size = -(-data.num_rows // parts)
     for i in which:
-        pq.write_table(data.slice(i * size, size), landing / f"{table}_{i}.parquet")
+        (landing / f"{table}.parquet").mkdir(exist_ok=True)
+        pq.write_table(data.slice(i * size, size), landing / f"{table}.parquet" / f"{i}.parquet")
 
 
 def test_versioned_table_resumes_from_its_log(spark, tmp_path):
@@ -39,7 +40,7 @@ def test_versioned_table_resumes_from_its_log(spark, tmp_path):
 def test_merges_are_idempotent_and_order_free(spark, data_root, tmp_path):
     road_samples = read_table(spark, f"{data_root}/odd", "road_samples")
     patches = read_table(spark, f"{data_root}/odd", "patches")
-    days = ingest.daily_batches(road_samples)[:6]
+    days = [day for day, _ in ingest.daily_batches(road_samples)[:6]]
 
     def batch(day):
         return road_samples.where(ingest.utc_day("ingest_ts") == F.lit(day))
@@ -118,3 +119,44 @@ def test_hourly_counts_use_utc_hours_in_any_session_zone(spark, data_root, landi
         assert_same_rows(counts, str(landing), stream_samples.HOURLY_COUNTS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def same_rows(left, right):
+    return left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_a_day_that_grows_after_its_merge_is_merged_again(spark, data_root, tmp_path):
+    road_samples = read_table(spark, f"{data_root}/odd", "road_samples")
+    patches = read_table(spark, f"{data_root}/odd", "patches")
+    day = ingest.daily_batches(road_samples)[3][0]
+    whole = road_samples.where(ingest.utc_day("ingest_ts") == F.lit(day))
+    half = whole.where(F.col("sample_id") % 2 == 0)
+    ingest.merge_daily(spark, half, patches, str(tmp_path / "clean"))
+    merged = ingest.merge_daily(spark, whole, patches, str(tmp_path / "clean"))
+    assert same_rows(merged, samples.clean_samples_of(whole, patches))
+    version = VersionedTable(spark, str(tmp_path / "clean/state")).current_version()
+    ingest.merge_daily(spark, whole, patches, str(tmp_path / "clean"))
+    assert VersionedTable(spark, str(tmp_path / "clean/state")).current_version() == version
+
+
+def test_refits_follow_moved_samples_and_drop_emptied_patches(spark, data_root, tmp_path):
+    road_samples = read_table(spark, f"{data_root}/sf0.001", "road_samples")
+    patches = read_table(spark, f"{data_root}/sf0.001", "patches")
+    first, second = [r.patch_id for r in patches.select("patch_id").orderBy("patch_id").limit(2).collect()]
+    few = road_samples.where(F.col("patch_id").isin(first, second))
+    later = F.lit("2026-08-01 00:00:00").cast("timestamp")
+    moved = few.where(F.col("patch_id") == first).withColumns({"patch_id": F.lit(second), "ingest_ts": later})
+    every = few.unionByName(moved)
+    models = refits.refit_on_schedule(spark, every, patches, str(tmp_path / "models"), runs=2)
+    columns = ["patch_id", "a", "b", "score", "n_rows"]
+    assert same_rows(models.select(columns), ransac_fit_per_patch_of(every, patches).select(columns))
+    assert [r.patch_id for r in models.collect()] == [second]
+
+
+def test_streams_read_their_own_table_only(spark, data_root, landing, tmp_path):
+    shutil.copy(f"{data_root}/odd/step_runs.parquet", landing / "step_runs.parquet")
+    shutil.copy(f"{data_root}/sf0.001/step_runs.parquet", landing / "step_runs_old.parquet")
+    status = stream_steps.stream_step_status(spark, str(landing), str(tmp_path / "run"))
+    assert_same_rows(status, f"{data_root}/odd", steps.STEP_STATUS_SQL)
+    with pytest.raises(Exception, match="random_keys"):
+        stream_keys.stream_expand_keys(spark, str(landing), str(tmp_path / "keys"))

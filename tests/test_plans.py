@@ -46,3 +46,22 @@ def test_only_hot_keys_are_salted_when_the_small_side_is_large(spark, capsys):
     join_lines = [line for line in text.splitlines() if line.strip().startswith("Left keys") and "_salt" in line]
     assert join_lines, "the join keys carry the salt"
     assert sorted(joined.collect()) == sorted(big.join(small, "g").select("g", "id", "v").collect())
+
+
+def test_configs_are_read_by_strict_rules(spark):
+    from sparkfit.plans import steps
+
+    # Configs written for this test, most of them broken on purpose.
+    documents = {
+        '{"steps_to_run": ["fit"]}': None,
+        '{"steps_to_run": ["fit", null]}': "no_steps",
+        '{"steps_to_run": "fit"}': "no_steps",
+        '{"steps_to_run": ["fit"]} more': "bad_json",
+        '{"steps_to_run": ["fit"]}, 1': "bad_json",
+        "{'steps_to_run': ['fit']}": "bad_json",
+        '{"steps_to_run": ["fly"]}': "unknown_step",
+    }
+    configs = spark.createDataFrame(list(enumerate(documents)), "config_id long, config_json string")
+    registry = spark.createDataFrame([("fit", 1, True)], "step_name string, position int, writes_output boolean")
+    verdicts = steps.config_verdicts(configs, registry).orderBy("config_id").collect()
+    assert [row.reason for row in verdicts] == list(documents.values())
