@@ -200,7 +200,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes, ids_col: str = "ids") -> Da
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = merge_table(rank_file).tokens
         for batch in batches:
-            ids = (np.frombuffer(x or b"", dtype="<u4").tolist() for x in map(pa.Scalar.as_py, batch.column(ids_col)))
+            ids = (np.frombuffer(x.as_py() or b"", dtype="<u4").tolist() for x in batch.column(ids_col))
             yield _appended(batch, "decoded", (b"".join(map(tokens.__getitem__, x)) for x in ids))
 
     return kept.mapInArrow(run, schema)
