@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfit.llm.blocks import TextBlock, blocks, mixed, string_hashes
-from sparkfit.session import new_run_dir
+from sparkfit.session import new_run_dir, settings
 from sparkfit.sources.tables import table_path
 
 WINDOW = 13
@@ -39,6 +39,8 @@ FREQUENT = 4
 BLOCK_BYTES = 4_000_000
 ADDED = {"n_words": T.LongType(), "n_removed": T.LongType(), "kept_text": T.StringType()}
 STEP = np.uint64(0x100000001B3)
+# The packed windows are larger than the texts: their shuffle files go as soon as the ranges are written.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 TRAVELLING = "_bucket int, _id bigint, _row int, _start int, _stop int, _words binary"
 
 
@@ -144,7 +146,8 @@ def _pack(frequent: np.ndarray):
             data = block.data.tobytes()
             texts = [data[a:b] for a, b in zip(block.starts[begin].tolist(), block.ends[end - 1].tolist())]
             row = block.doc[begin]
-            packed = _ranges(rows, row, begin - block.first_word[row], end - block.first_word[row])
+            # The words tell where a run stops; zeros there cost nothing in the shuffle.
+            packed = _ranges(rows, row, begin - block.first_word[row], np.zeros_like(begin))
             packed = packed.set_column(0, "_bucket", bucket_of(mixed(lowest[first])))
             yield packed.set_column(5, "_words", pa.array(texts, pa.binary()))
 
@@ -229,7 +232,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         _settle, "_id bigint, _row int, _start int, _stop int"
     )
     folder = new_run_dir(spark, "ranges")
-    settled.write.parquet(folder)
+    with settings(spark, FREE_SHUFFLE_FILES):
+        settled.write.parquet(folder)
     ranges = spark.read.parquet(folder).distinct().groupBy("_id", "_row").agg(
         F.collect_list(F.struct("_start", "_stop")).alias("_ranges")
     )
