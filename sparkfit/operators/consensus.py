@@ -126,9 +126,9 @@ def consensus_candidates(
     data = rows.select(*group_cols, id_col, *payload)
     if materialize:
         data = checkpointed(data)
-    sizes = group_sizes(data, group_cols, id_col, rows_per_task)
-    if materialize:
-        data = spread_for_scoring(data, sizes.total * k)
+    # Every row meets k models, so k counts towards what one task should take of a group.
+    sizes = group_sizes(data, group_cols, id_col, max(1, min(rows_per_task, PAIRS_PER_TASK // k)))
+    data = spread_for_scoring(data, sizes.total * k)
 
     if with_replacement:
         pairs = sample_valid_pairs(

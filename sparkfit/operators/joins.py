@@ -44,24 +44,39 @@ def join_per_key(
     hot: HotKeys | None = None,
     salt_by: Column | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``big`` to ``small`` on ``keys``; broadcast or shuffle by the measured size of ``small``."""
+    """Join ``big`` to ``small`` on ``keys``; broadcast or shuffle by the measured size of ``small``.
+
+    With ``nulls_match``, a NULL key meets a NULL key, as grouping has it.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    join = join_with_nulls if nulls_match else DataFrame.join
     if small_rows <= broadcast_rows:
-        return big.join(F.broadcast(small), keys, how)
-    if hot is None or hot.count == 0 or hot.count > MAX_HOT_KEYS or salt_by is None:
-        return big.join(small, keys, how)
-    # The hot-key list is bounded (total rows / rows per task) and counted, so it is broadcast.
-    salts = F.broadcast(hot.table.select(*keys, "_salts"))
-    salted_big = big.join(salts, keys, "left").withColumn(
+        return join(big, F.broadcast(small), keys, how)
+    if hot is None or hot.count == 0 or salt_by is None:
+        return join(big, small, keys, how)
+    # The list of hot keys is broadcast, so only the hottest are salted if there are very many.
+    salts = hot.table.select(*keys, "_salts")
+    if hot.count > MAX_HOT_KEYS:
+        salts = salts.orderBy(F.desc("_salts"), *keys).limit(MAX_HOT_KEYS)
+    salts = F.broadcast(salts)
+    salted_big = join(big, salts, keys, "left").withColumn(
         _SALT,
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(salt_by), F.col("_salts"))).cast("int"),
     ).drop("_salts")
-    salted_small = small.join(salts, keys, "left").withColumn(
+    salted_small = join(small, salts, keys, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - F.lit(1)))
     ).drop("_salts")
-    return salted_big.join(salted_small, keys + [_SALT], how).drop(_SALT)
+    return join(salted_big, salted_small, keys + [_SALT], how).drop(_SALT)
+
+
+def join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL; the keys of ``left`` are kept."""
+    others = {key: "_right_" + key for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
+    return left.join(right.withColumnsRenamed(others), same, how).drop(*others.values())
 
 
 def zip_by_position(

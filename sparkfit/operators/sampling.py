@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfit.functions.draws import uniform
-from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, ROWS_PER_TASK, HotKeys, join_per_key
+from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, ROWS_PER_TASK, HotKeys, join_per_key, join_with_nulls
 from sparkfit.session import checkpointed
 
 
@@ -117,7 +117,7 @@ def sample_exact_streams(
     limits = sizes.table.select(*group_cols, "_n", pool_threshold(k, F.col("_n")).alias("_t"))
     keyed = join_per_key(
         rows, limits, group_cols, sizes.groups, hot=sizes.hot, salt_by=F.col(id_col),
-        broadcast_rows=broadcast_rows,
+        broadcast_rows=broadcast_rows, nulls_match=True,
     )
     for stream, name in keys.items():
         keyed = keyed.withColumn(name, uniform(seed, stream, F.col(id_col)))
@@ -140,11 +140,11 @@ def sample_exact_streams(
     for stream, name in keys.items():
         side = pool.where(F.col(name) < F.col("_t"))
         if short_counts[name] or pooled_groups < sizes.groups:
-            short = limits.join(tally.where(~F.col(name)), group_cols, "left_anti").select(*group_cols)
+            short = join_with_nulls(limits, tally.where(~F.col(name)), group_cols, "left_anti").select(*group_cols)
             short_groups = short.count()
             rest = join_per_key(
                 keyed, short, group_cols, short_groups, how="left_semi",
-                hot=sizes.hot, salt_by=F.col(id_col), broadcast_rows=broadcast_rows,
+                hot=sizes.hot, salt_by=F.col(id_col), broadcast_rows=broadcast_rows, nulls_match=True,
             ).where(F.col(name) >= F.col("_t"))
             side = side.unionByName(rest)
         out[stream] = ranked(side, name)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfit.functions.text import first_line, normal_form, seconds_between
-from sparkfit.session import new_run_dir
+from sparkfit.session import checkpointed, new_run_dir
 from sparkfit.sources.schemas import JOB_CONFIG_DOCUMENT
 from sparkfit.sources.tables import read_table
 
@@ -111,12 +111,18 @@ def step_plan(job_configs: DataFrame, step_registry: DataFrame) -> DataFrame:
     )
 
 
-def configured_steps_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def configured_steps_job(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    run: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
     """The step plan of every valid config: which steps run, in which order, reading and writing where.
 
     Rejected configs are written with their reason to ``<out_dir>/quarantine``
-    (a new folder under the shared folder when not given). ``run_plan`` runs
-    the plan with the caller's step implementations.
+    (a new folder under the shared folder when not given). With ``run``, the
+    plan is handed to it first: ``run_plan`` with the caller's steps bound, as
+    in ``partial(run_plan, steps=..., read_input=..., write_output=...)``.
     """
     job_configs = read_table(spark, tables_dir, "job_configs")
     step_registry = read_table(spark, tables_dir, "step_registry")
@@ -125,7 +131,10 @@ def configured_steps_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     verdicts.where(~F.col("valid")).select("config_id", "reason", "n_steps").write.mode("overwrite").parquet(
         out_dir + "/quarantine"
     )
-    return step_plan(job_configs, step_registry)
+    plan = step_plan(job_configs, step_registry)
+    if run:
+        run(plan)
+    return plan
 
 
 def run_plan(
@@ -138,9 +147,11 @@ def run_plan(
 
     ``steps`` maps a step name to a table transform. The config's input folder
     is read with ``read_input``; a step with an output folder has its result
-    written there with ``write_output``. The plan is control data (a few rows per
-    config), so it is iterated on the driver; every step itself runs on Spark.
-    Returns the ``(config_id, step_name)`` pairs run, in order.
+    written there with ``write_output`` and read back for the next step. A step
+    without one is saved to the shared folder, so it runs now, and only once.
+    The plan is control data (a few rows per config), so it is iterated on the
+    driver; every step itself runs on Spark. Returns the ``(config_id,
+    step_name)`` pairs run, in order.
     """
     done = []
     current_config, current = None, None
@@ -152,6 +163,9 @@ def run_plan(
         current = steps[row["step_name"]](current)
         if row["output_dir"] is not None:
             write_output(current, row["output_dir"])
+            current = read_input(row["output_dir"])
+        else:
+            current = checkpointed(current)
         done.append((row["config_id"], row["step_name"]))
     return done
 
