@@ -9,9 +9,12 @@ alignment chains the labelled k-mers that both texts hold in the same order, and
 a pair is linked if the chain makes up 0.8 or more of the k-mers of both.
 Linked texts, and texts linked through others, form a class.
 
-A bucket gives two pairs per text, never all pairs, and exact copies count as
-one text, so large groups stay linear. The band follows from the threshold:
-alignments that leave it cannot reach the similarity.
+That gives two pairs per text of a bucket, and exact copies count as one text,
+so large groups stay linear. Where it leaves a bucket in several classes, as
+with texts that fill in one template, a second search finds every further pair
+that can reach the similarity: such texts share one of their rarest k-mers.
+Pairs that are in one class by then need no comparison. The band follows from
+the threshold: alignments that leave it cannot reach the similarity.
 
 Rules: a null text counts as empty; equal texts share a class, empty ones too.
 A text of fewer than five words is one k-mer. The document with the smallest
@@ -27,7 +30,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfit.llm.blocks import TextBlock, blocks, mixed
@@ -40,6 +43,7 @@ SKETCHES = 16
 SIMILARITY = 0.8
 ADDED = ("class_id", "class_size", "kept")
 LARGEST = np.uint64(2**64 - 1)
+ROUND_GROWTH = 16
 
 
 def labelled_kmers(block: TextBlock, k: int = K) -> tuple[np.ndarray, np.ndarray]:
@@ -163,17 +167,21 @@ def connected(links: DataFrame) -> DataFrame:
         state = reached
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
+def shared_buckets(sketched: DataFrame) -> DataFrame:
+    """``_i, _sketch, _node, _docs``: the texts of every bucket that holds more than one."""
+    buckets = sketched.groupBy("_i", "_sketch").agg(
+        F.min("_node").alias("_low"), F.max("_node").alias("_high"), F.count(F.lit(1)).alias("_docs")
+    )
+    shared = sketched.join(buckets.where("_low < _high"), ["_i", "_sketch"]).select("_i", "_sketch", "_node", "_docs")
+    return _saved(shared.distinct(), "shared")
+
+
+def central_pairs(shared: DataFrame) -> DataFrame:
     """``_a, _b``: every text with two others of each of its buckets.
 
     One is the text that shares its sketches with the most documents, which in a
     group of altered copies is the original. The other one differs by sketch.
     """
-    buckets = sketched.groupBy("_i", "_sketch").agg(
-        F.min("_node").alias("_low"), F.max("_node").alias("_high"), F.count(F.lit(1)).alias("_docs")
-    )
-    shared = sketched.join(buckets.where("_low < _high"), ["_i", "_sketch"]).select("_i", "_sketch", "_node", "_docs")
-    shared = _saved(shared.distinct(), "shared")
     ranked = shared.join(shared.groupBy("_node").agg(F.sum("_docs").alias("_rank")), "_node")
     centres = ranked.groupBy("_i", "_sketch").agg(
         F.max(F.struct("_rank", "_node")).alias("_centre"),
@@ -183,6 +191,120 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     return shared.join(centres, ["_i", "_sketch"]).select(F.col("_node").alias("_a"), others.alias("_b")).where("_a <> _b")
 
 
+def _kmer_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, block in blocks(batches, "_text"):
+        kmers, doc = labelled_kmers(block)
+        ends = np.searchsorted(doc, np.arange(block.n_docs + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(kmers.view(np.int64)))
+        yield pa.RecordBatch.from_arrays(
+            [*(rows.column(name) for name in ("_number", "_part", "_size")), lists],
+            names=["_number", "_part", "_size", "_kmers"],
+        )
+
+
+def unsettled_texts(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """``_node, _number, _part, _size``: the texts of buckets that lie in several classes so far.
+
+    ``_part`` numbers the class and ``_size`` counts its texts here. Buckets of
+    two texts have had their pair compared.
+    """
+    rooted = shared.join(roots, "_node", "left").withColumn("_root", F.coalesce("_root", "_node"))
+    split = rooted.groupBy("_i", "_sketch").agg(
+        F.min("_root").alias("_low"), F.max("_root").alias("_high"), F.count(F.lit(1)).alias("_texts")
+    )
+    split = split.where("_low <> _high and _texts > 2")
+    texts = rooted.join(split, ["_i", "_sketch"], "left_semi").select("_node", "_root").distinct()
+    texts = _saved(texts.withColumn("_number", F.monotonically_increasing_id()), "unsettled")
+    parts = texts.groupBy("_root").agg(F.min("_number").alias("_part"), F.count(F.lit(1)).alias("_size"))
+    return texts.join(parts, "_root").select("_node", "_number", "_part", "_size")
+
+
+def rare_kmer_pairs(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """``_a, _b``: numbers of all texts of different parts whose labelled k-mers can reach the similarity.
+
+    ``texts`` has ``_number, _part, _size, _text``. Every text's k-mers are put in
+    one common order: those of a single part first, then from rare to frequent.
+    Two similar texts hold so many k-mers in common that the first of these comes
+    early in both, and earlier still in the shorter text. What a thousand texts
+    share comes late, unless it alone makes them similar.
+    """
+    lists = texts.mapInArrow(_kmer_lists, "_number long, _part long, _size long, _kmers array<bigint>")
+    kmers = lists.select("_number", "_part", "_size", F.size("_kmers").alias("_n"), F.explode("_kmers").alias("_kmer"))
+    common = kmers.groupBy("_kmer").agg(
+        F.min("_part").alias("_low"),
+        F.max("_part").alias("_high"),
+        F.count(F.lit(1)).alias("_texts"),
+        F.max(F.struct("_size", "_part"))["_part"].alias("_largest"),
+    )
+    common = common.where("_low < _high").select("_kmer", "_texts", "_largest")
+    ordered = kmers.join(common, "_kmer").groupBy("_number", "_part", "_n").agg(
+        F.sort_array(F.collect_list(F.struct("_texts", "_kmer", "_largest"))).alias("_common")
+    )
+    # The first common k-mer of two similar texts has at least this share of the text from it on.
+    spare = 1e-9
+    reach = F.col("_n") - F.col("_at")
+    early = ordered.where(F.size("_common") >= threshold * F.col("_n") - spare).select(
+        "_number", "_part", "_n", F.posexplode("_common").alias("_place", "_k"), F.size("_common").alias("_shared")
+    )
+    early = early.withColumn("_at", F.col("_n") - F.col("_shared") + F.col("_place"))
+    early = early.where(reach >= threshold * F.col("_n") - spare).select(
+        F.col("_k._kmer").alias("_kmer"), "_number", "_part", "_n", "_at", (F.col("_part") != F.col("_k._largest")).alias("_minor")
+    )
+    early = _saved(early, "early")
+
+    share = threshold / (1 + threshold)
+    short = early.where(reach >= 2 * share * F.col("_n") - spare)
+    fits = (
+        (F.col("s._part") != F.col("l._part"))
+        & (F.struct("s._n", "s._number") < F.struct("l._n", "l._number"))
+        & (F.least(F.col("s._n") - F.col("s._at"), F.col("l._n") - F.col("l._at")) >= share * (F.col("s._n") + F.col("l._n")) - spare)
+    )
+
+    def joined(short: DataFrame, long: DataFrame, a: str, b: str) -> DataFrame:
+        pairs = short.alias("s").join(long.alias("l"), (F.col("s._kmer") == F.col("l._kmer")) & fits)
+        return pairs.select(F.col(f"{a}._number").alias("_a"), F.col(f"{b}._number").alias("_b"))
+
+    # Of two parts one is not the k-mer's largest, so the texts of a large class never meet each other.
+    pairs = joined(short.where("_minor"), early, "s", "l").union(
+        joined(short.where("not _minor"), early.where("_minor"), "l", "s")
+    )
+    return pairs.distinct()
+
+
+def compared(pairs: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``_a, _b`` that reach the similarity."""
+    texts = pairs.join(contents.toDF("_a", "_text_a"), "_a").join(contents.toDF("_b", "_text_b"), "_b")
+    return _saved(texts.mapInArrow(_linked_pairs(threshold), "_a binary, _b binary"), "links")
+
+
+def all_roots(shared: DataFrame, contents: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """``_node, _root`` as from ``connected``, after all pairs that ``links`` leaves open are settled too.
+
+    Each text's open pairs are compared in growing rounds. A round leaves out
+    pairs that earlier ones have brought into one class.
+    """
+    roots = connected(links)
+    unsettled = _saved(unsettled_texts(shared, roots), "unsettled")
+    if unsettled.isEmpty():
+        return roots
+    pairs = rare_kmer_pairs(unsettled.join(contents, "_node"), threshold)
+    order = Window.partitionBy("_a").orderBy(F.xxhash64("_b"), "_b")
+    pairs = _saved(pairs.withColumn("_rank", F.row_number().over(order)), "pairs")
+    last = pairs.agg(F.max("_rank")).first()[0] or 0
+    first = 1
+    while first <= last:
+        rooted = unsettled.join(roots, "_node", "left").select("_number", "_node", F.coalesce("_root", "_node").alias("_root"))
+        left = pairs.where(F.col("_rank").between(first, first * ROUND_GROWTH - 1))
+        left = left.join(rooted.toDF("_a", "_node_a", "_root_a"), "_a").join(rooted.toDF("_b", "_node_b", "_root_b"), "_b")
+        left = left.where("_root_a <> _root_b").select(F.col("_node_a").alias("_a"), F.col("_node_b").alias("_b"))
+        found = compared(left, contents, threshold)
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = connected(links)
+        first *= ROUND_GROWTH
+    return roots
+
+
 def mark_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = SIMILARITY
 ) -> DataFrame:
@@ -195,17 +317,17 @@ def mark_near_copies(
 
     sketched = rows.select("_node", "_text").mapInArrow(_sketch_rows, "_node binary, _sketches array<bigint>")
     sketched = _saved(sketched.select("_node", F.posexplode("_sketches").alias("_i", "_sketch")), "sketches")
-    pairs = candidate_pairs(sketched)
+    shared = shared_buckets(sketched)
+    pairs = central_pairs(shared)
     pairs = _saved(pairs.select(F.greatest("_a", "_b").alias("_a"), F.least("_a", "_b").alias("_b")).distinct(), "pairs")
 
     wanted = pairs.select(F.explode(F.array("_a", "_b")).alias("_node")).distinct().join(texts, "_node")
     contents = rows.join(wanted.select(F.col("_node"), "_first"), "_node").where("_row = _first").select("_node", "_text")
     contents = _saved(contents, "contents")
-    compared = pairs.join(contents.toDF("_a", "_text_a"), "_a").join(contents.toDF("_b", "_text_b"), "_b")
-    links = compared.mapInArrow(_linked_pairs(threshold), "_a binary, _b binary")
+    roots = all_roots(shared, contents, compared(pairs, contents, threshold), threshold)
 
     root = F.coalesce("_root", "_node")
-    rooted = _saved(texts.join(connected(links), "_node", "left").select("_node", root.alias("_root"), "_first", "_count"), "roots")
+    rooted = _saved(texts.join(roots, "_node", "left").select("_node", root.alias("_root"), "_first", "_count"), "roots")
     classes = rooted.groupBy("_root").agg(F.min("_first").alias("_stays"), F.sum("_count").alias("_size"))
     named = rooted.join(classes, "_root").select("_node", "_stays", "_size")
     return rows.join(named, "_node").select(

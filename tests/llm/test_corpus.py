@@ -221,6 +221,23 @@ def test_near_copies_join_altered_texts_only(spark, odd_docs):
     assert odd.where("kept").count() <= odd_docs.select(F.coalesce("text", F.lit(""))).distinct().count()
 
 
+def test_near_copies_within_a_template_shared_by_thousands(spark):
+    # Made-up pages: 170 common words and 30 own ones; the second of each pair takes over 16 to 20 of the first one's.
+    template = [f"t{i}" for i in range(170)]
+    rows, first = [], {}
+    for i in range(2000):
+        own = [f"own{i}x{j}" for j in range(30)]
+        rows.append((i, " ".join(template[:90] + own + template[90:])))
+        first[i] = i
+        if i % 20 == 0:
+            taken = 16 + i // 20 % 5
+            own[taken:] = [f"new{i}x{j}" for j in range(taken, 30)]
+            rows.append((10_000 + i, " ".join(template[:90] + own + template[90:])))
+            first[10_000 + i] = i
+    found = near_copies.mark_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == first
+
+
 def auc(rows, label: str) -> float:
     good = np.array([r.score for r in rows if r[label] == 1])
     bad = np.array([r.score for r in rows if r[label] == 0])
