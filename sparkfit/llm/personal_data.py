@@ -28,6 +28,19 @@ NEAR_WORDS = 0.25
 CONTEXT_CHARS = 40
 MARK, SPARE = "\x01", "\x02"
 LOCAL_PART = "[A-Za-z0-9._%+-]"
+#: Length of account numbers by country code.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN_CODES = "|".join(IBAN_COUNTRIES.values())
+IBAN = "|".join(
+    rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()
+)
+# Other countries' numbers reach as far as they can, but not into a number of a listed one.
+OTHER_IBAN = rf"(?!{IBAN_CODES})[A-Z]{{2}}[0-9]{{2}}(?:(?!\x20(?:{IBAN_CODES})[0-9]{{2}})\x20?[A-Z0-9]){{11,30}}+"
 AT_MOST_255 = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -55,7 +68,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, "ip|host|server|address|login", always=True),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", 0.7, "card|visa|credit|debit|payment", always=True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, "phone|call|tel|mobile|fax", always=True, sign="+"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", 0.8, "iban|account|bank"),
+    Kind("iban", rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBAN}|{OTHER_IBAN})\b", 0.8, "iban|account|bank"),
     Kind(
         "local_phone",
         r"(?<![0-9)])\([0-9]{3}\)\x20?[0-9]{3}[\x20-][0-9]{4}(?![0-9])",

@@ -149,6 +149,16 @@ def test_context_decides_on_account_numbers_and_secrets(spark):
     assert kinds == {0: ["iban"], 1: [], 2: ["secret"], 3: []}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # A public example account number and made-up words and numbers around it.
+    account = "GB82 WEST 1234 5698 7654 32"
+    texts = [f"IBAN {account}{after}" for after in (" Please pay", " BIC WESTGB22", " 2500 EUR", " GB82", ".")]
+    texts.append(f"Ref AB12 IBAN {account} Thanks")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.find_personal_data(docs).collect():
+        assert [s.value for s in row.found if s.kind == "iban"] == [account], row.text
+
+
 def test_token_ids_equal_those_of_tiktoken_and_decode_to_the_text(odd_docs):
     ranks = byte_pairs.read_ranks()
     table = byte_pairs.merge_table(ranks)
