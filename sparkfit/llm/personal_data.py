@@ -82,24 +82,30 @@ def proposed(text: Column, pattern: str, sign: str = "") -> Column:
     """Non-overlapping matches from the left as ``(start, end, value, before)``.
 
     Matches are put between marks and the text is cut there: every second part is
-    a match, and the lengths of the parts before it give its place.
+    a match, and the lengths of the parts before it give its place. ``before`` is
+    the text right before the match, after the last text outside of matches, so
+    that a word in front of a list counts for every item.
     """
     unmarked = F.when(F.contains(text, F.lit(MARK)), F.translate(text, MARK, SPARE)).otherwise(text)
     marked = F.regexp_replace(unmarked, F.lit(pattern), F.lit(f"{MARK}$0{MARK}"))
     nothing = F.expr(
-        "named_struct('at', 0, 'odd', false, 'last', '', "
+        "named_struct('at', 0, 'odd', false, 'last', '', 'outside', '', "
         "'spans', cast(array() as array<struct<start:int,end:int,value:string,before:string>>))"
     )
 
+    def latest(before: Column, part: Column) -> Column:
+        return F.right(F.concat(before, F.right(part, F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
+
     def step(seen: Column, part: Column) -> Column:
         end = (seen["at"] + F.length(part)).cast("int")
         span = F.struct(
-            seen["at"].alias("start"), end.alias("end"), part.alias("value"), seen["last"].alias("before")
+            seen["at"].alias("start"), end.alias("end"), part.alias("value"), F.concat_ws("\n", seen["outside"], seen["last"]).alias("before")
         )
         return F.struct(
             end.alias("at"),
             (~seen["odd"]).alias("odd"),
-            F.right(part, F.lit(CONTEXT_CHARS)).alias("last"),
+            latest(seen["last"], part).alias("last"),
+            F.when(seen["odd"], seen["outside"]).otherwise(latest(seen["outside"], part)).alias("outside"),
             F.when(seen["odd"], F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"),
         )
 

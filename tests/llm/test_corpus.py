@@ -159,6 +159,15 @@ def test_account_numbers_end_where_their_country_says(spark):
         assert [s.value for s in row.found if s.kind == "iban"] == [account], row.text
 
 
+def test_a_word_before_a_list_counts_for_every_secret(spark):
+    # Made-up secrets.
+    secrets = [f"a1b2c3d4e5f6a7b8c9d0e1f2a3b{i}" for i in range(4)]
+    texts = ["tokens: " + ", ".join(secrets), f"password {'x' * 30} {secrets[0]}", "pages: " + ", ".join(secrets)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.value for s in r.found if s.kind == "secret"] for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {0: secrets, 1: secrets[:1], 2: []}
+
+
 def test_token_ids_equal_those_of_tiktoken_and_decode_to_the_text(odd_docs):
     ranks = byte_pairs.read_ranks()
     table = byte_pairs.merge_table(ranks)
