@@ -7,7 +7,7 @@ words can be found in the encoded text directly.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,47 @@ def blocks(
             first = last
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that results are handed on before they pile up."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
+def text_runs(batches: Iterable[pa.RecordBatch], text_at: int, max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of whole rows whose texts hold about ``max_bytes`` together; a longer text comes alone."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        first = 0
+        while first < batch.num_rows:
+            last = int(np.searchsorted(ends, ends[first] - sizes[first] + max_bytes, side="right"))
+            last = max(last, first + 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
+class KnownWords(dict):
+    """Results per word, made for many new words at once, in alphabetical order.
+
+    When the words hold too many characters together, all are forgotten.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], max_chars: int):
+        super().__init__()
+        self.compute, self.max_chars, self.chars = compute, max_chars, 0
+
+    def learn(self, words: set[str]) -> None:
+        new = words - self.keys()
+        size = sum(map(len, new))
+        if self.chars + size > self.max_chars:
+            self.clear()
+            new, self.chars, size = words, 0, sum(map(len, words))
+        self.chars += size
+        new = sorted(new)
+        self.update(zip(new, self.compute(new)))
+
+
 class TextBlock:
     """Consecutive texts: their bytes, and the offset at which each begins."""
 

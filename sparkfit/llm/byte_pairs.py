@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfit.llm.blocks import small_batches
 from sparkfit.sources.tables import table_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +34,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 KNOWN_WORDS = 200_000
 REPLAY_BYTES = 1_000_000
 GROUP_CHARS = 2_000_000
-BATCH_ROWS = 500
 
 
 class MergeTable:
@@ -170,13 +170,6 @@ def text_encoder(rank_file: bytes) -> TextEncoder:
     return TextEncoder(merge_table(rank_file))
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in small batches, so that results are handed on before they pile up."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, BATCH_ROWS):
-            yield batch.slice(first, BATCH_ROWS)
-
-
 def _with_binary(df: DataFrame, name: str) -> tuple[DataFrame, T.StructType]:
     """``df`` without a column of that name, and its schema with a binary one at the end."""
     kept = df.drop(name)
@@ -195,7 +188,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, text_col: str = "text") -> D
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(rank_file)
-        for batch in _pieces(batches):
+        for batch in small_batches(batches):
             yield _appended(batch, "ids", encoder.encode(batch.column(text_col)))
 
     return kept.mapInArrow(run, schema)
@@ -207,7 +200,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes, ids_col: str = "ids") -> Da
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = merge_table(rank_file).tokens
-        for batch in _pieces(batches):
+        for batch in small_batches(batches):
             ids = (np.frombuffer(x.as_py() or b"", dtype="<u4").tolist() for x in batch.column(ids_col))
             yield _appended(batch, "decoded", (b"".join(map(tokens.__getitem__, x)) for x in ids))
 
