@@ -77,28 +77,3 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str], how: str
     others = {key: "_right_" + key for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
     return left.join(right.withColumnsRenamed(others), same, how).drop(*others.values())
-
-
-def zip_by_position(
-    left: DataFrame, right: DataFrame, order_col: str, bucket_rows: int = 1_000_000
-) -> DataFrame:
-    """Pair the i-th row of ``left`` with the i-th row of ``right``, both ordered by ``order_col``.
-
-    Each side is numbered 1..n by ``order_col`` (its values must be unique)
-    without a single-task sort: rows are cut into buckets at approximate
-    quantiles of ``order_col``, numbered inside each bucket, and shifted by the
-    running total of the bucket sizes. Both sides must have the same length.
-    Output: ``pos`` and every column of both sides, prefixed ``left_`` and ``right_``.
-    """
-    from sparkfit.operators.sampling import number_rows
-
-    lpos = number_rows(left, order_col, bucket_rows).select(
-        "pos", *[F.col(c).alias("left_" + c) for c in left.columns]
-    )
-    rpos = number_rows(right, order_col, bucket_rows).select(
-        "pos", *[F.col(c).alias("right_" + c) for c in right.columns]
-    )
-    n, m = left.count(), right.count()
-    if n != m:
-        raise ValueError(f"zip_by_position needs inputs of equal length, got {n} and {m}")
-    return lpos.join(rpos, "pos", "inner")

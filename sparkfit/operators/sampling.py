@@ -208,32 +208,6 @@ def index_rows(
     )
 
 
-def number_rows(df: DataFrame, order_col: str, bucket_rows: int = 1_000_000) -> DataFrame:
-    """Number all rows ``1..n`` by a numeric, unique ``order_col``; adds ``pos``.
-
-    Buckets are cut at approximate quantiles, so no task sorts more than about
-    ``bucket_rows`` rows; the numbering is still exact.
-    """
-    n = df.count()
-    nb = max(1, -(-n // bucket_rows))
-    if nb == 1:
-        bucket = F.lit(0)
-    else:
-        bounds = sorted(set(df.approxQuantile(order_col, [i / nb for i in range(1, nb)], 0.0001)))
-        bound_array = F.array(*[F.lit(float(b)) for b in bounds])
-        bucket = F.size(F.filter(bound_array, lambda b: b <= F.col(order_col).cast("double")))
-    keyed = df.withColumn("_bucket", bucket)
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    inside = Window.partitionBy("_bucket").orderBy(order_col)
-    return (
-        keyed.withColumn("_rn", F.row_number().over(inside))
-        .join(F.broadcast(offsets), "_bucket")
-        .select(*df.columns, (F.col("_offset") + F.col("_rn")).cast("long").alias("pos"))
-    )
-
-
 def sample_valid_pairs(
     rows: DataFrame,
     group_cols: list[str],

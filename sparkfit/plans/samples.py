@@ -19,6 +19,7 @@ from sparkfit.operators.aggregates import count_rows as count_all
 from sparkfit.operators.aggregates import hit_ratio as ratio_of_hits
 from sparkfit.operators.aggregates import set_union_agg
 from sparkfit.operators.joins import join_per_key
+from sparkfit.operators.positions import zip_by_position
 from sparkfit.operators.versions import latest_versions
 from sparkfit.sources.tables import read_table
 
@@ -173,6 +174,25 @@ def late_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_samples_of(read_table(spark, tables_dir, "road_samples"))
 
 
+def capture_against_arrival_of(road_samples: DataFrame) -> DataFrame:
+    """The i-th sample captured beside the i-th that arrived: how far the order of arrival strays.
+
+    ``shift_s`` is how much later the arrived one was captured, in seconds.
+    """
+    latest = latest_samples(road_samples, ["capture_ts"])
+    pairs = zip_by_position(latest, latest, ["capture_ts", "sample_id"], ["ingest_ts", "sample_id"])
+    return pairs.select(
+        "pos",
+        F.col("left_sample_id").alias("captured_id"),
+        F.col("right_sample_id").alias("arrived_id"),
+        seconds_between(F.col("right_capture_ts"), F.col("left_capture_ts")).alias("shift_s"),
+    )
+
+
+def capture_against_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capture_against_arrival_of(read_table(spark, tables_dir, "road_samples"))
+
+
 def ingest_delay_quantiles_of(road_samples: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p95 and p99 of the ingest delay per normalised sensor.
 
@@ -390,6 +410,15 @@ SELECT sample_id, patch_id, capture_ts, ingest_ts,
 FROM latest WHERE epoch_us(ingest_ts) - epoch_us(capture_ts) > 86400000000
 """
 
+CAPTURE_AGAINST_ARRIVAL_SQL = f"""
+WITH {_LATEST},
+captured AS (SELECT *, row_number() OVER (ORDER BY capture_ts, sample_id) AS pos FROM latest),
+arrived AS (SELECT *, row_number() OVER (ORDER BY ingest_ts, sample_id) AS pos FROM latest)
+SELECT pos, c.sample_id AS captured_id, a.sample_id AS arrived_id,
+       CAST(epoch_us(a.capture_ts) - epoch_us(c.capture_ts) AS DOUBLE) / 1e6 AS shift_s
+FROM captured c JOIN arrived a USING (pos)
+"""
+
 PATCH_SAMPLE_STATS_SQL = f"""
 WITH {_LATEST},
 valid AS (

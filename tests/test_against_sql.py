@@ -27,6 +27,7 @@ JOBS = {
     "orphan_samples": (samples.orphan_samples, samples.ORPHAN_SAMPLES_SQL),
     "sensor_spellings": (samples.sensor_spellings, samples.SENSOR_SPELLINGS_SQL),
     "late_samples": (samples.late_samples, samples.LATE_SAMPLES_SQL),
+    "capture_against_arrival": (samples.capture_against_arrival, samples.CAPTURE_AGAINST_ARRIVAL_SQL),
     "patch_sample_stats": (samples.patch_sample_stats, samples.PATCH_SAMPLE_STATS_SQL),
     "sensor_mix_per_patch": (samples.sensor_mix_per_patch, samples.SENSOR_MIX_PER_PATCH_SQL),
     "drive_patch_sets": (samples.drive_patch_sets, samples.DRIVE_PATCH_SETS_SQL),

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkfit.functions.draws import gaussian, uniform
 from sparkfit.operators import sampling
-from sparkfit.operators.joins import zip_by_position
-from sparkfit.operators.sampling import group_sizes, index_rows, number_rows, sample_exact, sample_exact_streams
+from sparkfit.operators.sampling import group_sizes, index_rows, sample_exact, sample_exact_streams
 
 
 def groups_table(spark):
@@ -82,18 +81,3 @@ def test_index_rows_numbers_each_group_from_zero(spark):
     assert {g: sorted(p) for g, p in per_group.items()} == {
         1: list(range(3000)), 2: list(range(40)), 3: [0], 4: list(range(450))
     }
-
-
-def test_number_rows_across_buckets_equals_a_global_row_number(spark):
-    df = spark.range(5000).select((F.col("id") * 7 % 5003).alias("key"))
-    numbered = {r["key"]: r["pos"] for r in number_rows(df, "key", bucket_rows=600).collect()}
-    assert sorted(numbered.values()) == list(range(1, 5001))
-    keys_in_order = sorted(numbered)
-    assert [numbered[k] for k in keys_in_order] == list(range(1, 5001))
-
-
-def test_zip_by_position_pairs_equal_ranks(spark):
-    left = spark.createDataFrame([(i, f"l{i}") for i in (5, 1, 9)], "k long, v string")
-    right = spark.createDataFrame([(i, f"r{i}") for i in (30, 10, 20)], "k long, v string")
-    pairs = sorted((r["left_v"], r["right_v"]) for r in zip_by_position(left, right, "k").collect())
-    assert pairs == [("l1", "r10"), ("l5", "r20"), ("l9", "r30")]
