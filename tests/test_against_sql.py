@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sparkfit.plans import fits, ingest, keys, people, samples, steps
+from sparkfit.plans import fits, ingest, keys, map_jobs, people, roads, samples, steps
 from sparkfit.streaming import keys as stream_keys
 from sparkfit.streaming import samples as stream_samples
 from sparkfit.streaming import steps as stream_steps
@@ -43,6 +43,10 @@ JOBS = {
     "people_age_cast_check": (people.people_age_cast_check, people.PEOPLE_AGE_CAST_CHECK_SQL),
     "people_age_groups": (people.people_age_groups, people.PEOPLE_AGE_GROUPS_SQL),
     "people_double_by_age": (people.people_double_by_age, people.PEOPLE_DOUBLE_BY_AGE_SQL),
+    "run_log_per_config": (map_jobs.run_log_per_config, map_jobs.RUN_LOG_PER_CONFIG_SQL),
+    "coverage_gaps": (roads.coverage_gaps, roads.COVERAGE_GAPS_SQL),
+    "road_network": (roads.road_network, roads.ROAD_NETWORK_SQL),
+    "road_map": (roads.road_map, roads.ROAD_MAP_SQL),
     "config_validation": (steps.config_validation, steps.CONFIG_VALIDATION_SQL),
     "configured_steps_job": (steps.configured_steps_job, steps.CONFIGURED_STEPS_SQL),
     "resume_steps": (steps.resume_steps, steps.RESUME_STEPS_SQL),
