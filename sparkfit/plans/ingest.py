@@ -5,11 +5,11 @@ eleven columns unchanged, when that version has finite x and y and a
 catalogued patch. A latest version failing either check goes to the quarantine
 table with its reason, and no earlier version of the sample replaces it.
 
-``upsert_clean_samples`` builds the same table by merging daily batches into a
-lasting table. It keeps the latest version of every sample, rejected ones as
-tombstones with their reason, so merging is idempotent and does not depend on
-the order of batches: a stale batch merged late can never resurrect a sample
-whose newer version was rejected.
+``upsert_clean_samples`` builds the same table from daily batches. Each is
+written once, as it came, and the latest versions are taken when the table is
+read. So a batch costs what it holds, the order of batches does not matter, and a
+stale batch merged late can never resurrect a sample whose newer version was
+rejected.
 """
 
 from __future__ import annotations
@@ -21,16 +21,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkfit.operators.versions import latest_versions
-from sparkfit.operators.joins import join_per_key
-from sparkfit.plans.samples import latest_with_reason, rejection_reason
+from sparkfit.plans.samples import clean_samples_of, latest_with_reason
 from sparkfit.session import new_run_dir
+from sparkfit.sources.parts import PartedTable
 from sparkfit.sources.schemas import ROAD_SAMPLES
 from sparkfit.sources.tables import read_table
-from sparkfit.sources.versioned import VersionedTable
 
 SAMPLE_COLUMNS = [f.name for f in ROAD_SAMPLES.fields]
-STATE_SCHEMA = T.StructType(ROAD_SAMPLES.fields + [T.StructField("reason", T.StringType())])
 
 
 def ingest(
@@ -81,40 +78,7 @@ def observe_sensor_set(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.createDataFrame([(list(sensors),)], schema)
 
 
-# ---------------------------------------------------------------- batch merges
-
-
-def merge_into_state(state: DataFrame, batch: DataFrame, patches: DataFrame, patch_count: int | None = None) -> DataFrame:
-    """Latest version per sample over the stored state and a new batch, with each row's reason.
-
-    The newer row wins whether it is clean or rejected; equal ingest times are
-    identical rows. Idempotent and order-free: merging a batch twice, or
-    batches in any order, gives the same state. ``patch_count`` is the
-    catalogue's row count when the caller has measured it already.
-    """
-    known = patches.select("patch_id").withColumn("_known", F.lit(True))
-    flagged = join_per_key(
-        batch.select(*SAMPLE_COLUMNS), known, ["patch_id"],
-        patches.count() if patch_count is None else patch_count,
-        how="left",
-    ).withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
-    fresh = flagged.withColumn("reason", rejection_reason()).drop("_known")
-    return latest_versions(state.select(*STATE_SCHEMA.names).unionByName(fresh.select(*STATE_SCHEMA.names)),
-                           "sample_id", "ingest_ts")
-
-
-def clean_view(state: DataFrame) -> DataFrame:
-    """The clean table of a merged state: rows without a reason, sample columns only."""
-    return state.where(F.col("reason").isNull()).select(*SAMPLE_COLUMNS)
-
-
-def merge_batch(table: VersionedTable, batch: DataFrame, patches: DataFrame, batch_id: str,
-                patch_count: int | None = None) -> bool:
-    """Merge one batch into the stored state unless it was merged before; True when merged now."""
-    if batch_id in table.batches():
-        return False
-    table.commit(merge_into_state(table.read_or_empty(), batch, patches, patch_count), batch_id)
-    return True
+# ---------------------------------------------------------------- daily batches
 
 
 DAY_MICROS = 86_400_000_000
@@ -131,8 +95,7 @@ def daily_batches(road_samples: DataFrame) -> list[tuple[int, str]]:
     The label names the date and how far the day has come: its latest ingest time
     and its rows. A day that has grown since it was merged gets a new label.
     """
-    day = F.col("ingest_day") if "ingest_day" in road_samples.columns else utc_day("ingest_ts")
-    days = road_samples.groupBy(day.alias("d")).agg(
+    days = road_samples.groupBy(utc_day("ingest_ts").alias("d")).agg(
         F.max(F.unix_micros("ingest_ts")).alias("latest"), F.count(F.lit(1)).alias("n")
     )
     return [
@@ -141,36 +104,26 @@ def daily_batches(road_samples: DataFrame) -> list[tuple[int, str]]:
     ]
 
 
-def stage_by_day(road_samples: DataFrame, folder: str) -> DataFrame:
-    """Write the samples once, partitioned by UTC ingest day, and read them back.
-
-    Each day's batch then reads only its own partition instead of scanning the
-    whole input again.
-    """
-    road_samples.withColumn("ingest_day", utc_day("ingest_ts")).write.mode("overwrite").partitionBy(
-        "ingest_day"
-    ).parquet(folder)
-    return road_samples.sparkSession.read.schema(
-        T.StructType(ROAD_SAMPLES.fields + [T.StructField("ingest_day", T.LongType())])
-    ).parquet(folder)
+def sample_table(spark: SparkSession, root: str, part_type: T.DataType | None = None) -> PartedTable:
+    return PartedTable(spark, f"{root}/samples", ROAD_SAMPLES, part_type)
 
 
 def merge_daily(spark: SparkSession, road_samples: DataFrame, patches: DataFrame, table_root: str) -> DataFrame:
-    """Merge every daily batch of ``road_samples`` not yet in the table, in date order; return the clean table.
-
-    A day that received rows since it was merged is merged again, which only
-    adds what is new.
+    """Add every daily batch of ``road_samples`` that is not yet in the table; return the clean table.
 
-    A run stopped part way resumes at the first day not yet logged; rerunning
-    a finished run changes nothing.
+    Only the new days are written. A day that received rows since it was added is
+    added again under a new label; repeated rows collapse when the table is read.
+    A run stopped part way adds the missing days when it is repeated, and
+    rerunning a finished run changes nothing.
     """
-    table = VersionedTable(spark, table_root + "/state", STATE_SCHEMA)
-    patch_count = patches.count()
-    staged = stage_by_day(road_samples, table_root + "/staged")
-    for day, label in daily_batches(staged):
-        batch = staged.where(F.col("ingest_day") == F.lit(day)).drop("ingest_day")
-        merge_batch(table, batch, patches, label, patch_count)
-    return clean_view(table.read_or_empty())
+    table = sample_table(spark, table_root, T.StringType())
+    merged = {row.part for row in table.read().select("part").distinct().collect()}
+    new = [(day, label) for day, label in daily_batches(road_samples) if label not in merged]
+    if new:
+        # One row per day of the input's period: always small.
+        days = F.broadcast(spark.createDataFrame(new, "day long, part string"))
+        table.write_parts(road_samples.join(days, utc_day("ingest_ts") == F.col("day")))
+    return clean_samples_of(table.read().drop("part"), patches)
 
 
 def upsert_clean_samples(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:

@@ -16,17 +16,17 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfit.operators.rows import grouped_map
 from sparkfit.plans.steps import distinct_runs, resume_steps_of, step_plan
+from sparkfit.sources.parts import read_if_there
 from sparkfit.sources.tables import read_table
 
 Step = Callable[[DataFrame], DataFrame]
-FINISHED = "config_id long, step_name string"
-STEPS_RUN = f"{FINISHED}, attempt int, input_step string, output_dir string"
+LOG = "attempt int, config_id long, step_name string"
+STEPS_RUN = "config_id long, step_name string, attempt int, input_step string, output_dir string"
 
 
 def unfinished_steps(
@@ -54,16 +54,6 @@ def unfinished_steps(
     )
 
 
-def finished_steps(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The steps entered in the log; none if there is no log yet."""
-    try:
-        return spark.read.schema(f"{FINISHED}, attempt int").parquet(log_dir).select("config_id", "step_name")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], FINISHED)
-
-
 def finish_jobs(
     job_configs: DataFrame,
     step_registry: DataFrame,
@@ -85,7 +75,7 @@ def finish_jobs(
     """
     spark = job_configs.sparkSession
     log_dir = f"{work_dir}/finished"
-    todo = unfinished_steps(job_configs, step_registry, step_runs, finished_steps(spark, log_dir), work_dir)
+    todo = unfinished_steps(job_configs, step_registry, step_runs, read_if_there(spark, log_dir, LOG), work_dir)
     rows = todo.orderBy("config_id", "run_order").collect()
     if unknown := {row.step_name for row in rows} - steps.keys():
         raise KeyError(f"no function for the steps {sorted(unknown)}")

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from sparkfit.functions.text import normal_form
 from sparkfit.plans.steps import config_verdicts, step_plan
 from sparkfit.session import new_run_dir
+from sparkfit.sources.parts import PartedTable
 from sparkfit.sources.tables import read_table
-from sparkfit.sources.versioned import VersionedTable
 from sparkfit.streaming.sources import landed_files, run_until_caught_up
 
 STATUS_SCHEMA = T.StructType(
@@ -37,7 +37,10 @@ def plan_config_stream(configs: DataFrame, step_registry: DataFrame, root: str)
     """
     fresh = configs.dropDuplicates(["config_id"])
 
+    fresh_configs = PartedTable(configs.sparkSession, root + "/configs", configs.schema)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = fresh_configs.write(batch, batch_id)
         verdicts = config_verdicts(batch, step_registry)
         verdicts.where(~F.col("valid")).select("config_id", "reason", "n_steps").write.mode("overwrite").parquet(
             f"{root}/quarantine/batch={batch_id}"
@@ -57,15 +60,14 @@ def stream_configured_steps(
     return spark.read.parquet(root + "/plans").drop("batch")
 
 
-def step_status_stream(runs: DataFrame, root: str) -> VersionedTable:
-    """Keep ``<root>/status``: per config and normalised step, its latest run and its number of runs.
+def step_status_stream(runs: DataFrame, root: str) -> DataFrame:
+    """Per config and normalised step, its latest run and its number of runs, kept under ``<root>/status``.
 
     A streaming aggregation holds, per ``(config_id, step)``, the latest run
-    (greatest ``started_ts``, then ``run_id``) and the set of its run ids; each
-    micro-batch replaces the updated keys' rows, idempotently.
+    (greatest ``started_ts``, then ``run_id``) and the set of its run ids. Each
+    micro-batch writes the steps it updated; the newest row of a step counts.
     """
-    spark = runs.sparkSession
-    table = VersionedTable(spark, root + "/status", STATUS_SCHEMA)
+    table = PartedTable(runs.sparkSession, root + "/status", STATUS_SCHEMA)
     latest = F.max_by(
         F.struct("run_id", "attempt", "status", "started_ts", "ended_ts"), F.struct("started_ts", "run_id")
     )
@@ -75,13 +77,8 @@ def step_status_stream(runs: DataFrame, root: str) -> VersionedTable:
         .agg(latest.alias("_last"), F.size(F.collect_set("run_id")).cast("long").alias("attempts"))
         .select("config_id", "step", "_last.*", "attempts")
     )
-
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        kept = table.read_or_empty().join(updated.select("config_id", "step"), ["config_id", "step"], "left_anti")
-        table.commit(kept.unionByName(updated.select(*STATUS_SCHEMA.names)), f"batch-{batch_id}")
-
-    run_until_caught_up(status.writeStream.outputMode("update").foreachBatch(handle), root + "/checkpoint")
-    return VersionedTable(spark, root + "/status", STATUS_SCHEMA)
+    run_until_caught_up(status.writeStream.outputMode("update").foreachBatch(table.write), root + "/checkpoint")
+    return table.newest("config_id", "step")
 
 
 def stream_step_status(
@@ -90,4 +87,4 @@ def stream_step_status(
     """Current status of every step of every config as runs stream in; returns the table once caught up."""
     root = root or new_run_dir(spark, "stream-status")
     runs = landed_files(spark, tables_dir, "step_runs", max_files_per_trigger=max_files_per_trigger)
-    return step_status_stream(runs, root).read_or_empty()
+    return step_status_stream(runs, root)

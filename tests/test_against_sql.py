@@ -54,6 +54,7 @@ JOBS = {
     "step_outcome_summary": (steps.step_outcome_summary, steps.STEP_OUTCOME_SUMMARY_SQL),
     "failure_reasons": (steps.failure_reasons, steps.FAILURE_REASONS_SQL),
     "stream_ingest_road_samples": (stream_samples.stream_ingest_road_samples, samples.CLEAN_SAMPLES_SQL),
+    "stream_drive_trips": (stream_samples.stream_drive_trips, stream_samples.DRIVE_TRIPS_SQL),
     "stream_late_samples": (stream_samples.stream_late_samples, samples.LATE_SAMPLES_SQL),
     "stream_patch_hourly_counts": (stream_samples.stream_patch_hourly_counts, stream_samples.HOURLY_COUNTS_SQL),
     "stream_expand_keys": (stream_keys.stream_expand_keys, keys.EXPANDED_KEYS_SQL),

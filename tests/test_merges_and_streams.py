@@ -7,6 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkfit.plans import ingest, refits, samples, steps
 from sparkfit.plans.fits import ransac_fit_per_patch_of
@@ -37,26 +38,18 @@ def test_versioned_table_resumes_from_its_log(spark, tmp_path):
     assert again.read().count() == 5
 
 
-def test_merges_are_idempotent_and_order_free(spark, data_root, tmp_path):
+def test_daily_batches_may_come_in_any_order_and_again(spark, data_root, tmp_path):
     road_samples = read_table(spark, f"{data_root}/odd", "road_samples")
     patches = read_table(spark, f"{data_root}/odd", "patches")
     days = [day for day, _ in ingest.daily_batches(road_samples)[:6]]
-
-    def batch(day):
-        return road_samples.where(ingest.utc_day("ingest_ts") == F.lit(day))
-
-    forward = VersionedTable(spark, str(tmp_path / "forward"), ingest.STATE_SCHEMA)
-    for day in days:
-        assert ingest.merge_batch(forward, batch(day), patches, str(day))
-    assert not ingest.merge_batch(forward, batch(days[0]), patches, str(days[0]))
-    backward = VersionedTable(spark, str(tmp_path / "backward"), ingest.STATE_SCHEMA)
-    for day in reversed(days):
-        ingest.merge_batch(backward, batch(day), patches, str(day))
-    first_days = road_samples.where(ingest.utc_day("ingest_ts") <= F.lit(days[-1]))
-    expected = samples.clean_samples_of(first_days, patches)
-    for table in (forward, backward):
-        got = ingest.clean_view(table.read())
-        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    root = str(tmp_path / "clean")
+    for chosen in (days[3:5], days[4:], days[:3], days[:1]):
+        clean = ingest.merge_daily(spark, road_samples.where(ingest.utc_day("ingest_ts").isin(chosen)), patches, root)
+    expected = samples.clean_samples_of(road_samples.where(ingest.utc_day("ingest_ts") <= F.lit(days[-1])), patches)
+    assert same_rows(clean, expected)
+    stored = ingest.sample_table(spark, root, T.StringType()).read()
+    assert stored.select("part").distinct().count() == 6
+    assert stored.count() == road_samples.where(ingest.utc_day("ingest_ts") <= F.lit(days[-1])).count()
 
 
 def test_refits_end_equal_to_a_fit_of_everything(spark, data_root, tmp_path):
@@ -85,8 +78,8 @@ def test_stream_ingest_survives_a_stop(spark, data_root, landing, tmp_path):
     land(f"{data_root}/odd", landing, "road_samples", 4, [2, 3])
     clean = stream_samples.stream_ingest_road_samples(spark, str(landing), root, max_files_per_trigger=1)
     assert_same_rows(clean, str(landing), samples.CLEAN_SAMPLES_SQL)
-    state = VersionedTable(spark, root + "/state")
-    assert state.batches() == {"batch-0", "batch-1", "batch-2", "batch-3"}
+    parts = ingest.sample_table(spark, root).read().groupBy("part").count().collect()
+    assert {row.part for row in parts} == {0, 1, 2, 3}
 
 
 @pytest.mark.parametrize(
@@ -94,6 +87,7 @@ def test_stream_ingest_survives_a_stop(spark, data_root, landing, tmp_path):
     [
         (stream_samples.stream_late_samples, "road_samples", samples.LATE_SAMPLES_SQL),
         (stream_samples.stream_patch_hourly_counts, "road_samples", stream_samples.HOURLY_COUNTS_SQL),
+        (stream_samples.stream_drive_trips, "road_samples", stream_samples.DRIVE_TRIPS_SQL),
         (stream_keys.stream_expand_keys, "random_keys", None),
         (stream_steps.stream_configured_steps, "job_configs", None),
         (stream_steps.stream_step_status, "step_runs", None),
@@ -134,9 +128,10 @@ def test_a_day_that_grows_after_its_merge_is_merged_again(spark, data_root, tmp_
     ingest.merge_daily(spark, half, patches, str(tmp_path / "clean"))
     merged = ingest.merge_daily(spark, whole, patches, str(tmp_path / "clean"))
     assert same_rows(merged, samples.clean_samples_of(whole, patches))
-    version = VersionedTable(spark, str(tmp_path / "clean/state")).current_version()
+    stored = ingest.sample_table(spark, str(tmp_path / "clean"), T.StringType())
+    rows = stored.read().count()
     ingest.merge_daily(spark, whole, patches, str(tmp_path / "clean"))
-    assert VersionedTable(spark, str(tmp_path / "clean/state")).current_version() == version
+    assert stored.read().count() == rows
 
 
 def test_refits_follow_moved_samples_and_drop_emptied_patches(spark, data_root, tmp_path):
