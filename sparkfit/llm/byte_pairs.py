@@ -31,7 +31,7 @@ from sparkfit.sources.tables import table_path
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bounds on what a task holds at once: remembered words, bytes replayed together, characters split together.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 150_000
 REPLAY_BYTES = 1_000_000
 GROUP_CHARS = 2_000_000
 
@@ -115,7 +115,7 @@ class MergeTable:
         return [packed[a:b] for a, b in zip([0, *stops], stops)]
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def merge_table(rank_file: bytes) -> MergeTable:
     return MergeTable(rank_file)
 
@@ -164,12 +164,6 @@ class TextEncoder:
             yield b"".join(map(self.known.__getitem__, words))
 
 
-@functools.lru_cache(maxsize=1)
-def text_encoder(rank_file: bytes) -> TextEncoder:
-    """One encoder per process: the tasks that run in it share the words it remembers."""
-    return TextEncoder(merge_table(rank_file))
-
-
 def _with_binary(df: DataFrame, name: str) -> tuple[DataFrame, T.StructType]:
     """``df`` without a column of that name, and its schema with a binary one at the end."""
     kept = df.drop(name)
@@ -182,27 +176,38 @@ def _appended(batch: pa.RecordBatch, name: str, values: Iterable[bytes]) -> pa.R
     )
 
 
-def encode_texts(docs: DataFrame, rank_file: bytes, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``ids``: the packed token ids of every whole text."""
+def encode_texts(docs: DataFrame, rank_file: bytes, text_col: str = "text", decoded_col: str | None = None) -> DataFrame:
+    """``docs`` with ``ids``: the packed token ids of every whole text.
+
+    With ``decoded_col``, that column gets the bytes that the ids stand for, as
+    ``decode_ids`` gives them, without another pass over the rows.
+    """
     kept, schema = _with_binary(docs, "ids")
+    if decoded_col:
+        schema = schema.add(decoded_col, T.BinaryType())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(rank_file)
+        # The words it remembers go when the task ends, as worker processes outlive tasks.
+        encoder = TextEncoder(merge_table(rank_file))
         for batch in small_batches(batches):
-            yield _appended(batch, "ids", encoder.encode(batch.column(text_col)))
+            encoded = _appended(batch, "ids", encoder.encode(batch.column(text_col)))
+            yield _decoded(encoded, "ids", decoded_col, encoder.table) if decoded_col else encoded
 
     return kept.mapInArrow(run, schema)
 
 
+def _decoded(batch: pa.RecordBatch, ids_col: str, name: str, table: MergeTable) -> pa.RecordBatch:
+    ids = (np.frombuffer(x.as_py() or b"", dtype="<u4").tolist() for x in batch.column(ids_col))
+    return _appended(batch, name, (b"".join(map(table.tokens.__getitem__, x)) for x in ids))
+
+
 def decode_ids(encoded: DataFrame, rank_file: bytes, ids_col: str = "ids") -> DataFrame:
     """``encoded`` with ``decoded``: the bytes that the packed ids stand for."""
     kept, schema = _with_binary(encoded, "decoded")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = merge_table(rank_file).tokens
         for batch in small_batches(batches):
-            ids = (np.frombuffer(x.as_py() or b"", dtype="<u4").tolist() for x in batch.column(ids_col))
-            yield _appended(batch, "decoded", (b"".join(map(tokens.__getitem__, x)) for x in ids))
+            yield _decoded(batch, ids_col, "decoded", merge_table(rank_file))
 
     return kept.mapInArrow(run, schema)
 
@@ -221,8 +226,7 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many tokens it has, and digests of its ids and of the text decoded from them."""
     ranks = read_ranks()
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    encoded = encode_texts(docs, ranks).drop("text")
-    return decode_ids(encoded, ranks).select(
+    return encode_texts(docs, ranks, decoded_col="decoded").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

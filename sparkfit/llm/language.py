@@ -3,8 +3,9 @@
 A text is the average of the embeddings of its subwords: all runs of two, three
 and four bytes in lower case, each hashed to one of ``BUCKETS`` rows. A linear
 softmax on that average gives the language. Embeddings and softmax are trained
-together by stochastic gradient descent on at most ``TRAIN_DOCS`` documents of
-known language, drawn by hash, and up to ``TRAIN_CHARS`` characters of each.
+together by stochastic gradient descent on whole documents of known language,
+drawn by hash: at most ``TRAIN_DOCS``, and equally many of each language as far as
+there are.
 
 Some of those documents are set aside to calibrate: the temperature that makes
 the probabilities fit, and the least probability at which 99 % of the accepted
@@ -24,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +35,6 @@ from sparkfit.sources.tables import table_path
 
 UNKNOWN = "und"
 TRAIN_DOCS = 4_000
-TRAIN_CHARS = 2_000
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 EPOCHS = 4
@@ -47,12 +47,18 @@ LOWER[SPACES] = 32
 
 
 def subwords(block: TextBlock) -> Iterator[np.ndarray]:
-    """For each size, the bucket of the subword that begins at every byte; it may end in the next text."""
+    """For each size, the bucket of the subword that begins at every byte; a text goes on as spaces after its end."""
     text = np.concatenate([LOWER[block.data], np.full(max(SIZES), 32, dtype=np.uint32)])
     n = len(block.data)
+    ends = block.offsets[1:][block.offsets[1:] > block.offsets[:-1]]
     code = text[:n].copy()
     for size in range(2, max(SIZES) + 1):
-        code = code * np.uint32(0x01000193) + text[size - 1 : size - 1 + n]
+        following = text[size - 1 : size - 1 + n].copy()
+        for back in range(1, size):
+            # The last bytes of a text would otherwise be followed by the next text.
+            last = ends - back
+            following[last[last >= 0]] = 32
+        code = code * np.uint32(0x01000193) + following
         if size in SIZES:
             yield ((code * np.uint32(0x9E3779B1)) >> np.uint32(17)).astype(np.int64)
 
@@ -153,17 +159,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     return given.mapInArrow(run, schema)
 
 
+def training_documents(docs: DataFrame, limit: int = TRAIN_DOCS) -> DataFrame:
+    """``text`` and ``lang`` of at most ``limit`` documents to learn from, with every language among them.
+
+    They are drawn from identifiers and languages alone, a few per language and
+    task before any shuffle; only the texts drawn are read.
+    """
+    allowed = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & learns_from())
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    ranked = allowed.select("doc_id", "lang").withColumn("turn", F.row_number().over(by_hash)).where(F.col("turn") <= limit)
+    drawn = ranked.orderBy("turn", "lang").limit(limit).select("doc_id")
+    return allowed.join(F.broadcast(drawn), "doc_id", "left_semi").select("text", "lang")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its language as learned from documents that are not held out."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text", "lang")
-    sample = (
-        docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & learns_from())
-        .select("doc_id", "lang", F.left("text", F.lit(TRAIN_CHARS)).alias("text"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(TRAIN_DOCS)
-        .collect()
-    )
-    pairs = sorted((row["text"], row["lang"]) for row in sample)
+    pairs = sorted((row["text"], row["lang"]) for row in training_documents(docs).collect())
     model = fit_languages([text for text, _ in pairs], [lang for _, lang in pairs])
     found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (~learns_from()).alias("held_out"), "lang_pred", "score", "accepted")

@@ -146,7 +146,8 @@ def mix_sources(
         F.col("_size").alias("size"),
         F.col("_source_size").alias("source_size"),
         F.col("_target").alias("target"),
-        (F.col("_whole") + extra).cast("int").alias("repeats"),
+        # Documents without words fit any number of times, but are not repeated more often than others.
+        F.least(F.col("_whole") + extra, F.lit(max_repeats)).cast("int").alias("repeats"),
     )
 
 

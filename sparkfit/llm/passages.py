@@ -11,7 +11,9 @@ Frequent passages do not pile up in a bucket. Word pairs that occur far more
 often than others are found first, from counts in ``SLOTS`` slots, and rank last
 as minimisers, so windows that reach beyond a common passage are spread by the
 words around it. Windows that repeat within a task's block of documents are
-settled there, and only the smallest identifier's copy travels.
+settled there, and only the smallest identifier's copy travels. What a block sends
+to one part of the shuffle is compressed together, as overlapping runs hold the
+same words several times.
 
 Rules: a null text has no words; a text shorter than a window keeps them all. A
 null identifier counts as smallest. Rows that share an identifier do not remove
@@ -40,7 +42,11 @@ BLOCK_BYTES = 4_000_000
 ADDED = {"n_words": T.LongType(), "n_removed": T.LongType(), "kept_text": T.StringType()}
 STEP = np.uint64(0x100000001B3)
 # The packed windows are larger than the texts: their shuffle files go as soon as the ranges are written.
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A packet holds many windows, so a task is given few at once.
+WHILE_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+}
 TRAVELLING = "_bucket int, _id bigint, _row int, _start int, _stop int, _words binary"
 
 
@@ -124,7 +130,28 @@ def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS)), pa.array(counts)], names=["slot", "n"])
 
 
-def _pack(frequent: np.ndarray):
+def _sent(rows: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """One row per part of the shuffle, which holds everything that a block sends there, compressed together."""
+    part = rows.column("_bucket").to_numpy().view(np.uint32) % np.uint32(parts)
+    order = np.argsort(part, kind="stable")
+    rows, part = rows.take(pa.array(order)), part[order]
+    first = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
+    packets = []
+    for a, b in zip(first.tolist(), [*first[1:].tolist(), len(part)]):
+        packet = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packet, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(rows.slice(a, b - a))
+        packets.append(packet.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(part[first], pa.int32()), pa.array(packets, pa.binary())], names=["part", "packet"])
+
+
+def _received(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packet in batch.column("packet"):
+            yield from pa.ipc.open_stream(packet.as_buffer())
+
+
+def _pack(frequent: np.ndarray, parts: int):
     """Settle what repeats within a block, and pack the other windows for their buckets."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +165,7 @@ def _pack(frequent: np.ndarray):
             settled = repeated_from_smaller(ids, words, starts, holder)
             first, last = runs(starts[settled], doc[settled])
             at, row = starts[settled] - block.first_word[doc[settled]], doc[settled]
-            yield _ranges(rows, row[first], at[first], at[last] + WINDOW)
+            done = _ranges(rows, row[first], at[first], at[last] + WINDOW)
 
             open_, lowest = starts[~settled], minimisers(pairs, frequent, starts)[~settled]
             first, last = runs(open_, block.doc[open_], lowest)
@@ -146,10 +173,11 @@ def _pack(frequent: np.ndarray):
             data = block.data.tobytes()
             texts = [data[a:b] for a, b in zip(block.starts[begin].tolist(), block.ends[end - 1].tolist())]
             row = block.doc[begin]
-            # The words tell where a run stops; zeros there cost nothing in the shuffle.
+            # The words tell where a run stops.
             packed = _ranges(rows, row, begin - block.first_word[row], np.zeros_like(begin))
             packed = packed.set_column(0, "_bucket", bucket_of(mixed(lowest[first])))
-            yield packed.set_column(5, "_words", pa.array(texts, pa.binary()))
+            packed = packed.set_column(5, "_words", pa.array(texts, pa.binary()))
+            yield _sent(pa.concat_batches([done, packed]), parts)
 
     return run
 
@@ -227,12 +255,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         counts[slot] = n
     frequent = counts > FREQUENT * counts.mean()
 
-    packed = rows.select("_id", "_row", "_text").mapInArrow(_pack(frequent), TRAVELLING)
-    settled = packed.repartition("_bucket").sortWithinPartitions("_bucket").mapInArrow(
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = rows.select("_id", "_row", "_text").mapInArrow(_pack(frequent, parts), "part int, packet binary")
+    received = packed.repartitionById(parts, F.col("part")).mapInArrow(_received, TRAVELLING)
+    settled = received.sortWithinPartitions("_bucket").mapInArrow(
         _settle, "_id bigint, _row int, _start int, _stop int"
     )
     folder = new_run_dir(spark, "ranges")
-    with settings(spark, FREE_SHUFFLE_FILES):
+    with settings(spark, WHILE_SETTLING):
         settled.write.parquet(folder)
     ranges = spark.read.parquet(folder).distinct().groupBy("_id", "_row").agg(
         F.collect_list(F.struct("_start", "_stop")).alias("_ranges")

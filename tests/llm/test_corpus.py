@@ -294,3 +294,38 @@ def test_pipeline_stages_return_the_given_columns(spark, odd_docs, data_root):
             kept = stage(spark, docs, tables)
             assert kept.columns == docs.columns and kept.where("kept <> 'own'").count() == 0
         assert corpus_pipeline.STAGES[-1][1](spark, docs, tables).where("not decodes").count() == 0
+
+
+def test_a_short_texts_language_does_not_depend_on_the_next_row():
+    draw = random.Random(5)
+    texts = {"aa": "abcd", "bb": "wxyz"}
+    known = [("".join(draw.choice(letters) for _ in range(40)), lang) for lang, letters in texts.items() for _ in range(40)]
+    model = language.fit_languages([text for text, _ in known], [lang for _, lang in known])
+
+    def chances(*rows):
+        data = [row.encode() for row in rows]
+        block = language.TextBlock(np.frombuffer(b"".join(data), dtype=np.uint8), np.cumsum([0, *map(len, data)]))
+        return model.probabilities(block)[0].tolist()
+
+    for text in ("a", "xy", "abc", "wxyz"):
+        alone = pytest.approx(chances(text))
+        assert chances(text, "wwww") == alone and chances(text, "", "a", "dddd") == alone
+
+
+def test_every_language_is_learned(spark):
+    rows = [(i, f"text {i}", "rare" if i % 400 == 3 else "usual") for i in range(2000)]
+    drawn = language.training_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 20).collect()
+    counts = Counter(row.lang for row in drawn)
+    assert len(drawn) == 20 and counts["rare"] >= 2
+
+
+def test_documents_without_words_are_not_repeated_more_than_others(spark):
+    rows = [(i, "w " * 50, "large") for i in range(100)] + [(100 + i, "w" if i % 2 else "", "small") for i in range(40)]
+    mixed = mixture.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 5))
+    assert mixed.agg(F.max("repeats")).first()[0] == 3
+
+
+def test_encoding_can_decode_in_the_same_pass(odd_docs):
+    ranks = byte_pairs.read_ranks()
+    for row in byte_pairs.encode_texts(odd_docs, ranks, decoded_col="back").collect():
+        assert bytes(row.back).decode() == (row.text or "")
