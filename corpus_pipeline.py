@@ -59,7 +59,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
     ranks = byte_pairs.read_ranks()
-    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs.select("doc_id", "source", "text"), ranks), ranks)
+    decoded = byte_pairs.encode_texts(docs.select("doc_id", "source", "text"), ranks, decoded_col="decoded")
     text = F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select(
         "doc_id",
