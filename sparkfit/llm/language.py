@@ -4,8 +4,8 @@ A text is the average of the embeddings of its subwords: all runs of two, three
 and four bytes in lower case, each hashed to one of ``BUCKETS`` rows. A linear
 softmax on that average gives the language. Embeddings and softmax are trained
 together by stochastic gradient descent on whole documents of known language,
-drawn by hash: at most ``TRAIN_DOCS``, and equally many of each language as far as
-there are.
+drawn by hash: at most ``TRAIN_DOCS``, no more than ``PER_LANGUAGE`` of a language,
+and equally many of each as far as there are.
 
 Some of those documents are set aside to calibrate: the temperature that makes
 the probabilities fit, and the least probability at which 99 % of the accepted
@@ -35,6 +35,7 @@ from sparkfit.sources.tables import table_path
 
 UNKNOWN = "und"
 TRAIN_DOCS = 4_000
+PER_LANGUAGE = 1_000
 BUCKETS = 1 << 15
 DIMENSIONS = 16
 EPOCHS = 4
@@ -167,7 +168,9 @@ def training_documents(docs: DataFrame, limit: int = TRAIN_DOCS) -> DataFrame:
     """
     allowed = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & learns_from())
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = allowed.select("doc_id", "lang").withColumn("turn", F.row_number().over(by_hash)).where(F.col("turn") <= limit)
+    ranked = allowed.select("doc_id", "lang").withColumn("turn", F.row_number().over(by_hash)).where(
+        F.col("turn") <= min(limit, PER_LANGUAGE)
+    )
     drawn = ranked.orderBy("turn", "lang").limit(limit).select("doc_id")
     return allowed.join(F.broadcast(drawn), "doc_id", "left_semi").select("text", "lang")
 
