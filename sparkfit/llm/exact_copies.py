@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfit.llm.columns import keeps_columns
 from sparkfit.session import new_run_dir
 from sparkfit.sources.tables import table_path
 
@@ -79,6 +80,7 @@ def stream_into_state(fingerprints: DataFrame) -> DataFrame:
     return state.select("key.*", "value.*").toDF("_digest", "_stays", "_size")
 
 
+@keeps_columns
 def mark_copies(
     docs: DataFrame,
     id_col: str = "doc_id",

@@ -6,8 +6,10 @@ line carries its document's label. A document's quality is the mean probability
 of "good" over its lines (forward-backward marginals), weighted by line length,
 and mapped to a probability by a logistic curve fitted to the training documents.
 
-Training uses at most ``TRAIN_DOCS`` labelled documents, drawn by hash, and the
-first ``TRAIN_LINES`` lines and ``TRAIN_CHARS`` characters of each; scoring reads every line of every text.
+Training uses at most ``TRAIN_DOCS`` labelled documents, drawn by hash, in whole.
+Chains are cut into runs of ``RUN_LINES`` lines; a text of more than ``TEXT_RUNS``
+runs is learned from that many, spread evenly from its start to its end, and counts
+no more than a text of one run. The logistic curve is fitted on every line.
 
 Rules: a null or empty text is one empty line and gets the score of that line.
 Rows with a null label or identifier are not learned from. If only one label or
@@ -30,8 +32,8 @@ from sparkfit.llm.blocks import NEWLINE, TextBlock, blocks, number_strings
 from sparkfit.sources.tables import table_path
 
 TRAIN_DOCS = 4_000
-TRAIN_LINES = 24
-TRAIN_CHARS = 20_000
+RUN_LINES = 24
+TEXT_RUNS = 50
 GOOD_FROM = 0.7
 
 SYMBOLS, UPPER, LOWER, DIGITS, STOPS, SHOUTS, SPACE = range(7)
@@ -131,28 +133,47 @@ def _adam(value: np.ndarray, gradient, steps: int, rate: float) -> np.ndarray:
     return value
 
 
-def fit_field(texts: list[str | None], labels: list[int], steps: int = 150, max_lines: int = TRAIN_LINES) -> LineField:
-    """Maximise the likelihood of the texts' labels on all of their lines."""
+def line_runs(doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lines to learn from, the run that each belongs to, and the text of every run.
+
+    ``doc`` is the text of every line, in order.
+    """
+    first = np.searchsorted(doc, doc)
+    nth = (np.arange(len(doc)) - first) // RUN_LINES
+    last = (np.searchsorted(doc, doc, side="right") - 1 - first) // RUN_LINES
+    # With more runs than are wanted, those at which the evenly growing share reaches the next whole number.
+    wanted = np.minimum(last, TEXT_RUNS - 1)
+    share = nth * wanted // np.maximum(last, 1)
+    chosen = np.flatnonzero((nth == 0) | (share > (nth - 1) * wanted // np.maximum(last, 1)))
+    heads = np.append(True, (doc[chosen][1:] != doc[chosen][:-1]) | (nth[chosen][1:] != nth[chosen][:-1]))[: len(chosen)]
+    return chosen, np.cumsum(heads) - 1, doc[chosen][heads]
+
+
+def fit_field(texts: list[str | None], labels: list[int], steps: int = 150) -> LineField:
+    """Maximise the likelihood of the texts' labels on their lines."""
     labels = np.asarray(labels, dtype=float)
     rate = labels.mean() if len(labels) else 0.5
     if not len(labels) or not 0 < rate < 1:
         field = LineField(np.zeros(1 + 3 * 10), np.zeros((2, 2)), slope=0.0)
         field.shift = float(np.log(np.clip(rate, 1e-6, 1 - 1e-6) / np.clip(1 - rate, 1e-6, 1)))
         return field
-    parts, n_docs = [], 0
-    for _, block in blocks([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])], "text"):
-        features, size, doc = line_features(block)
-        nth = np.arange(len(doc)) - np.searchsorted(doc, doc)
-        kept = nth < max_lines
-        parts.append((features[kept], size[kept], doc[kept] + n_docs))
-        n_docs += block.n_docs
-    features, size, doc = (np.concatenate(x) for x in zip(*parts))
-    nth = np.arange(len(doc)) - np.searchsorted(doc, doc)
-    wide = np.zeros((n_docs, int(nth.max()) + 1, features.shape[1]))
-    wide[doc, nth] = features
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    parts, n_docs, n_runs = [], 0, 0
+    for _, block in blocks([batch], "text"):
+        features, _, doc = line_features(block)
+        chosen, run, text = line_runs(doc)
+        parts.append((features[chosen], run + n_runs, text + n_docs))
+        n_docs, n_runs = n_docs + block.n_docs, n_runs + len(text)
+    features, run, text = (np.concatenate(x) for x in zip(*parts))
+    nth = np.arange(len(run)) - np.searchsorted(run, run)
+    wide = np.zeros((n_runs, int(nth.max()) + 1, features.shape[1]))
+    wide[run, nth] = features
     real = np.zeros(wide.shape[:2])
-    real[doc, nth] = 1
-    n_features, good = wide.shape[2], labels[:, None]
+    real[run, nth] = 1
+    weight = 1 / np.bincount(text)[text]
+    counted, moved = real * weight[:, None], (real.sum(1) - 1) * weight
+    n_features, run_labels = wide.shape[2], labels[text]
+    good = run_labels[:, None]
 
     def gradient(value: np.ndarray) -> np.ndarray:
         """Expected minus observed counts of features and label changes, with a little shrinkage."""
@@ -170,15 +191,15 @@ def fit_field(texts: list[str | None], labels: list[int], steps: int = 150, max_
         both = forward * backward
         expected = both[:, :, 1] / both.sum(axis=2)
         pairs = np.einsum("dti,ij,dtj->dtij", forward[:, :-1], moves, backward[:, 1:] * local[:, 1:])
-        pairs *= (real[:, 1:] / pairs.sum(axis=(2, 3)))[:, :, None, None]
-        stays = np.array([((1 - labels) * (real.sum(1) - 1)).sum(), (labels * (real.sum(1) - 1)).sum()])
-        by_line = np.einsum("dt,dtf->f", (expected - good) * real, wide)
+        pairs *= (counted[:, 1:] / pairs.sum(axis=(2, 3)))[:, :, None, None]
+        stays = np.array([((1 - run_labels) * moved).sum(), (run_labels * moved).sum()])
+        by_line = np.einsum("dt,dtf->f", (expected - good) * counted, wide)
         by_move = pairs.sum(axis=(0, 1)) - np.diag(stays)
-        return np.concatenate([by_line, by_move.ravel()]) / len(doc) + 1e-5 * value
+        return np.concatenate([by_line, by_move.ravel()]) / counted.sum() + 1e-5 * value
 
     value = _adam(np.zeros(n_features + 4), gradient, steps, 0.1)
     field = LineField(value[:n_features], value[n_features:].reshape(2, 2))
-    raw = field.raw(features, size, doc, n_docs)
+    raw = np.concatenate([field.raw(*line_features(block), block.n_docs) for _, block in blocks([batch], "text")])
 
     def curve(ab: np.ndarray) -> np.ndarray:
         missed = 1 / (1 + np.exp(-(ab[0] * raw + ab[1]))) - labels
@@ -194,7 +215,7 @@ def learns_from(id_col: Column | str = "doc_id") -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Column, limit: int) -> DataFrame:
-    """At most ``limit`` labelled rows to learn from: the start of ``text``, and ``label``.
+    """At most ``limit`` labelled rows to learn from: the whole ``text``, and ``label``.
 
     The rows are drawn from the narrow label table, so that the texts need no
     shuffle: a table of ``limit`` keys is small at any size of the corpus.
@@ -205,8 +226,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Col
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(limit)
     )
-    text = F.left("text", F.lit(TRAIN_CHARS)).alias("text")
-    return docs.select("doc_id", text).join(F.broadcast(drawn), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
 
 
 def score_quality(docs: DataFrame, field: LineField, text_col: str = "text") -> DataFrame:

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkfit.llm.columns import keeps_columns
 from sparkfit.session import new_run_dir
 from sparkfit.sources.tables import table_path
 
@@ -110,6 +111,7 @@ def hash_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.select("_source", (F.col("_bucket") + nearer).alias("_below"))
 
 
+@keeps_columns
 def mix_sources(
     docs: DataFrame,
     weights: tuple[int, ...] = WEIGHTS,

@@ -30,10 +30,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfit.llm.blocks import TextBlock, blocks, mixed
+from sparkfit.llm.columns import keeps_columns
 from sparkfit.llm.exact_copies import with_locator
 from sparkfit.session import new_run_dir
 from sparkfit.sources.tables import table_path
@@ -44,6 +45,7 @@ SIMILARITY = 0.8
 ADDED = ("class_id", "class_size", "kept")
 LARGEST = np.uint64(2**64 - 1)
 ROUND_GROWTH = 16
+LOOK_BACK = 16
 
 
 def labelled_kmers(block: TextBlock, k: int = K) -> tuple[np.ndarray, np.ndarray]:
@@ -227,6 +229,11 @@ def rare_kmer_pairs(texts: DataFrame, threshold: float = SIMILARITY) -> DataFram
     Two similar texts hold so many k-mers in common that the first of these comes
     early in both, and earlier still in the shorter text. What a thousand texts
     share comes late, unless it alone makes them similar.
+
+    A pair is wanted once, at its first common k-mer. Every k-mer carries the
+    ``LOOK_BACK`` ones before it, and a pair that agrees in one of those has been
+    found already. Pairs whose common k-mers lie further apart come again and are
+    made distinct at the end.
     """
     lists = texts.mapInArrow(_kmer_lists, "_number long, _part long, _size long, _kmers array<bigint>")
     kmers = lists.select("_number", "_part", "_size", F.size("_kmers").alias("_n"), F.explode("_kmers").alias("_kmer"))
@@ -243,13 +250,20 @@ def rare_kmer_pairs(texts: DataFrame, threshold: float = SIMILARITY) -> DataFram
     # The first common k-mer of two similar texts has at least this share of the text from it on.
     spare = 1e-9
     reach = F.col("_n") - F.col("_at")
-    early = ordered.where(F.size("_common") >= threshold * F.col("_n") - spare).select(
-        "_number", "_part", "_n", F.posexplode("_common").alias("_place", "_k"), F.size("_common").alias("_shared")
-    )
-    early = early.withColumn("_at", F.col("_n") - F.col("_shared") + F.col("_place"))
-    early = early.where(reach >= threshold * F.col("_n") - spare).select(
-        F.col("_k._kmer").alias("_kmer"), "_number", "_part", "_n", "_at", (F.col("_part") != F.col("_k._largest")).alias("_minor")
-    )
+    missing = F.size("_common") - threshold * F.col("_n") + spare
+    first = F.slice("_common", F.lit(1), F.floor(missing).cast("int") + 1)
+
+    def placed(kmer: Column, place: Column) -> Column:
+        before = F.slice("_first", F.greatest(place - LOOK_BACK, F.lit(0)) + 1, F.least(place, F.lit(LOOK_BACK)))
+        return F.struct(
+            kmer["_kmer"].alias("_kmer"),
+            (F.col("_n") - F.col("_shared") + place).alias("_at"),
+            (F.col("_part") != kmer["_largest"]).alias("_minor"),
+            before["_kmer"].alias("_before"),
+        )
+
+    early = ordered.where(missing >= 0).select("_number", "_part", "_n", F.size("_common").alias("_shared"), first.alias("_first"))
+    early = early.select("_number", "_part", "_n", F.inline(F.transform("_first", placed)))
     early = _saved(early, "early")
 
     share = threshold / (1 + threshold)
@@ -258,6 +272,7 @@ def rare_kmer_pairs(texts: DataFrame, threshold: float = SIMILARITY) -> DataFram
         (F.col("s._part") != F.col("l._part"))
         & (F.struct("s._n", "s._number") < F.struct("l._n", "l._number"))
         & (F.least(F.col("s._n") - F.col("s._at"), F.col("l._n") - F.col("l._at")) >= share * (F.col("s._n") + F.col("l._n")) - spare)
+        & ~F.arrays_overlap("s._before", "l._before")
     )
 
     def joined(short: DataFrame, long: DataFrame, a: str, b: str) -> DataFrame:
@@ -305,6 +320,7 @@ def all_roots(shared: DataFrame, contents: DataFrame, links: DataFrame, threshol
     return roots
 
 
+@keeps_columns
 def mark_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = SIMILARITY
 ) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfit.llm.blocks import TextBlock, blocks, mixed, string_hashes
+from sparkfit.llm.columns import keeps_columns
 from sparkfit.session import new_run_dir, settings
 from sparkfit.sources.tables import table_path
 
@@ -241,6 +242,7 @@ def _cut(given: list[str], text_col: str):
     return run
 
 
+@keeps_columns
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``, the words that stay joined by spaces."""
     spark = docs.sparkSession

@@ -78,16 +78,19 @@ KINDS = (
 )
 
 
-def proposed(text: Column, pattern: str, sign: str = "") -> Column:
-    """Non-overlapping matches from the left as ``(start, end, value, before)``.
+def proposed(text: Column, kind: Kind) -> Column:
+    """Non-overlapping matches from the left that pass their check, as ``(start, end, value, before)``.
 
     Matches are put between marks and the text is cut there: every second part is
     a match, and the lengths of the parts before it give its place. ``before`` is
     the text right before the match, after the last text outside of matches, so
     that a word in front of a list counts for every item.
+
+    Adding a span copies those found before, so a match is checked first: numbers
+    that are no personal data cost no more than their length.
     """
     unmarked = F.when(F.contains(text, F.lit(MARK)), F.translate(text, MARK, SPARE)).otherwise(text)
-    marked = F.regexp_replace(unmarked, F.lit(pattern), F.lit(f"{MARK}$0{MARK}"))
+    marked = F.regexp_replace(unmarked, F.lit(kind.pattern), F.lit(f"{MARK}$0{MARK}"))
     nothing = F.expr(
         "named_struct('at', 0, 'odd', false, 'last', '', 'outside', '', "
         "'spans', cast(array() as array<struct<start:int,end:int,value:string,before:string>>))"
@@ -106,11 +109,13 @@ def proposed(text: Column, pattern: str, sign: str = "") -> Column:
             (~seen["odd"]).alias("odd"),
             latest(seen["last"], part).alias("last"),
             F.when(seen["odd"], seen["outside"]).otherwise(latest(seen["outside"], part)).alias("outside"),
-            F.when(seen["odd"], F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"),
+            F.when(seen["odd"] & confirmed(kind, part), F.concat(seen["spans"], F.array(span)))
+            .otherwise(seen["spans"])
+            .alias("spans"),
         )
 
     spans = F.aggregate(F.split(marked, MARK), nothing, step, lambda seen: seen["spans"])
-    return F.when(F.contains(text, F.lit(sign)), spans).otherwise(nothing["spans"])
+    return F.when(F.contains(text, F.lit(kind.sign)), spans).otherwise(nothing["spans"])
 
 
 def modulo_97(account: Column) -> Column:
@@ -160,8 +165,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 score.alias("score"),
             )
 
-        found = F.filter(proposed(text, kind.pattern, kind.sign), lambda span: confirmed(kind, span["value"]))
-        found = F.transform(found, scored)
+        found = F.transform(proposed(text, kind), scored)
         return found if kind.always else F.filter(found, lambda span: span["score"] >= REPORT_FROM)
 
     every = F.concat(*[spans(rank, kind) for rank, kind in enumerate(KINDS)])

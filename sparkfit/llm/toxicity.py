@@ -37,7 +37,6 @@ from sparkfit.sources.tables import table_path
 
 TRAIN_DOCS = 12_000
 TOXIC_FROM = 0.5
-LEXICON_WORDS = 2_000
 LEAST_ODDS = 8
 LEAST_EVIDENCE = 20
 STEMS = (5, 6, 7, 8)
@@ -83,7 +82,7 @@ def learn_lexicon(texts: list[str], toxic: list[int]) -> list[str]:
         odds = (with_label + 0.5) / (without + 0.5) * (1 - share) / share
         if term and odds >= LEAST_ODDS and evidence >= LEAST_EVIDENCE:
             found[term] = evidence
-    return sorted(found, key=lambda term: (-found[term], term))[:LEXICON_WORDS]
+    return sorted(found, key=lambda term: (-found[term], term))
 
 
 def listed_words(words: pa.Array, lexicon: pa.Array) -> np.ndarray:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -329,3 +330,32 @@ def test_encoding_can_decode_in_the_same_pass(odd_docs):
     ranks = byte_pairs.read_ranks()
     for row in byte_pairs.encode_texts(odd_docs, ranks, decoded_col="back").collect():
         assert bytes(row.back).decode() == (row.text or "")
+
+
+def test_columns_named_like_working_ones_are_kept(spark):
+    words = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, words if i % 3 else f"own {i}", "s", f"id{i}", i, "t", 7) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _id string, _size long, _text string, _row int")
+    operators = (exact_copies.mark_copies, near_copies.mark_near_copies, passages.remove_repeated_passages, mixture.mix_sources)
+    for operator in operators:
+        assert sorted(operator(docs).select(docs.columns).collect()) == sorted(rows)
+    renamed = docs.drop("_text").withColumnRenamed("text", "_text")
+    assert exact_copies.mark_copies(renamed, text_col="_text").where("kept").count() == 5
+
+
+def test_a_long_text_full_of_numbers_is_searched_in_seconds(spark):
+    # Made-up numbers; a search that takes the square of their count would need minutes.
+    texts = ["12 ab " * 170_000, "call +1 212 555 0199, " * 600]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    begun = time.monotonic()
+    found = personal_data.find_personal_data(docs).selectExpr("doc_id", "size(found) n", "get(found, 300).start at").collect()
+    assert time.monotonic() - begun < 60
+    assert sorted((r.doc_id, r.n, r.at) for r in found) == [(0, 0, None), (1, 600, 300 * 22 + 5)]
+
+
+def test_lines_are_learned_from_all_over_a_text():
+    doc = np.repeat([0, 1, 2], [5, 24 * 7 + 3, 24 * 5_000])
+    chosen, run, text = line_quality.line_runs(doc)
+    assert np.bincount(text).tolist() == [1, 8, line_quality.TEXT_RUNS]
+    assert chosen[:176].tolist() == list(range(176)) and chosen[-1] == len(doc) - 1
+    assert np.bincount(run).max() == line_quality.RUN_LINES and (text[run] == doc[chosen]).all()
