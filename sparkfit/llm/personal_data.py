@@ -26,6 +26,7 @@ from sparkfit.sources.tables import table_path
 REPORT_FROM = 0.6
 NEAR_WORDS = 0.25
 CONTEXT_CHARS = 40
+RUN_PARTS = 128
 MARK, SPARE = "\x01", "\x02"
 LOCAL_PART = "[A-Za-z0-9._%+-]"
 #: Length of account numbers by country code.
@@ -86,36 +87,55 @@ def proposed(text: Column, kind: Kind) -> Column:
     the text right before the match, after the last text outside of matches, so
     that a word in front of a list counts for every item.
 
-    Adding a span copies those found before, so a match is checked first: numbers
-    that are no personal data cost no more than their length.
+    Adding a span copies those found before, so a match is checked first and the
+    parts are read in runs of ``RUN_PARTS``: the first pass finds what every run
+    needs to know of the text before it, the second one its spans.
     """
     unmarked = F.when(F.contains(text, F.lit(MARK)), F.translate(text, MARK, SPARE)).otherwise(text)
     marked = F.regexp_replace(unmarked, F.lit(kind.pattern), F.lit(f"{MARK}$0{MARK}"))
-    nothing = F.expr(
-        "named_struct('at', 0, 'odd', false, 'last', '', 'outside', '', "
-        "'spans', cast(array() as array<struct<start:int,end:int,value:string,before:string>>))"
-    )
+    no_spans = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string>>)")
+    beginning = F.expr("named_struct('at', 0, 'odd', false, 'last', '', 'outside', '')")
 
     def latest(before: Column, part: Column) -> Column:
         return F.right(F.concat(before, F.right(part, F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
 
-    def step(seen: Column, part: Column) -> Column:
-        end = (seen["at"] + F.length(part)).cast("int")
-        span = F.struct(
-            seen["at"].alias("start"), end.alias("end"), part.alias("value"), F.concat_ws("\n", seen["outside"], seen["last"]).alias("before")
-        )
+    def passed(seen: Column, part: Column) -> Column:
         return F.struct(
-            end.alias("at"),
+            (seen["at"] + F.length(part)).cast("int").alias("at"),
             (~seen["odd"]).alias("odd"),
             latest(seen["last"], part).alias("last"),
             F.when(seen["odd"], seen["outside"]).otherwise(latest(seen["outside"], part)).alias("outside"),
-            F.when(seen["odd"] & confirmed(kind, part), F.concat(seen["spans"], F.array(span)))
-            .otherwise(seen["spans"])
-            .alias("spans"),
         )
 
-    spans = F.aggregate(F.split(marked, MARK), nothing, step, lambda seen: seen["spans"])
-    return F.when(F.contains(text, F.lit(kind.sign)), spans).otherwise(nothing["spans"])
+    def collected(found: Column, part: Column) -> Column:
+        seen = found["seen"]
+        span = F.struct(
+            seen["at"].alias("start"),
+            (seen["at"] + F.length(part)).cast("int").alias("end"),
+            part.alias("value"),
+            F.concat_ws("\n", seen["outside"], seen["last"]).alias("before"),
+        )
+        spans = F.when(seen["odd"] & confirmed(kind, part), F.concat(found["spans"], F.array(span)))
+        return F.struct(passed(seen, part).alias("seen"), spans.otherwise(found["spans"]).alias("spans"))
+
+    def before_runs(runs: Column) -> Column:
+        def add(states: Column, run: Column) -> Column:
+            return F.concat(states, F.array(F.aggregate(run, F.element_at(states, -1), passed)))
+
+        return F.aggregate(F.slice(runs, 1, F.size(runs) - 1), F.array(beginning), add)
+
+    def spans_of_run(run: Column, seen: Column) -> Column:
+        start = F.struct(seen.alias("seen"), no_spans.alias("spans"))
+        return F.aggregate(run, start, collected, lambda found: found["spans"])
+
+    def in_runs(parts: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / RUN_PARTS).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(parts, i * RUN_PARTS + 1, F.lit(RUN_PARTS)))
+
+    # An array of one element names a value, so that it is computed once.
+    runs = F.transform(F.array(F.split(marked, MARK)), in_runs)
+    spans = F.transform(runs, lambda r: F.flatten(F.zip_with(r, before_runs(r), spans_of_run)))[0]
+    return F.when(F.contains(text, F.lit(kind.sign)), spans).otherwise(no_spans)
 
 
 def modulo_97(account: Column) -> Column:

@@ -359,3 +359,14 @@ def test_lines_are_learned_from_all_over_a_text():
     assert np.bincount(text).tolist() == [1, 8, line_quality.TEXT_RUNS]
     assert chosen[:176].tolist() == list(range(176)) and chosen[-1] == len(doc) - 1
     assert np.bincount(run).max() == line_quality.RUN_LINES and (text[run] == doc[chosen]).all()
+
+
+def test_personal_data_in_a_text_full_of_addresses(spark):
+    # Invented addresses; their list is far longer than the runs in which a text is read.
+    parts = [f"write to u{i}@mail.example, " for i in range(20_000)]
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, "".join(parts))], "doc_id long, text string"))
+    starts = np.cumsum([0] + [len(part) for part in parts[:-1]]) + len("write to ")
+    spans = found.select(F.inline("found")).select("start", "end", "score").collect()
+    assert [span.start for span in spans] == starts.tolist()
+    assert [span.end - span.start for span in spans] == [len(part) - len("write to , ") for part in parts]
+    assert {span.score for span in spans} == {1.0}
