@@ -8,9 +8,13 @@ scores every model against every row of its group and keeps the lowest score.
   count allows it; otherwise rows and models are shuffled on the group plus a
   salt of the row id, so a group holding a third of the table is spread over
   many tasks.
-* Scoring feeds the join straight into a partial aggregate keyed by
-  ``(group, model_id)``: the ``rows x k`` pairs are never stored or shuffled,
-  only ``k`` partial sums per group and task are.
+* Scoring joins each row to packs of models, not to single ones, and feeds the
+  join straight into a partial aggregate with one sum per model of a pack: the
+  ``rows x k`` losses are never stored or shuffled, only ``k`` partial sums per
+  group and task are.
+* When there are too many models to broadcast, the rows and models of a group
+  (or of a salted part of it) are brought together, and a model family that can
+  score whole arrays (``array_loss``) does so there.
 * Losses are summed in fixed point (``round(loss * scale)`` as BIGINT), so the
   score, and therefore the winner of a near tie, does not depend on row order
   or partitioning. At scale 1e6 and loss at most 20, a model can be scored over
@@ -27,18 +31,27 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkfit.functions.lines import line_from_pair, predict_line, truncated_residual
 from sparkfit.functions.text import is_finite
-from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, ROWS_PER_TASK, HotKeys, join_per_key
+from sparkfit.operators.joins import DEFAULT_BROADCAST_ROWS, ROWS_PER_TASK, SALT, HotKeys, join_per_key, salted
 from sparkfit.operators.sampling import DIRECT_RANK_ROWS, group_sizes, sample_exact_streams, sample_valid_pairs
 from sparkfit.session import checkpointed
 
 SCORE_SCALE = 1e6
 #: Row-by-model losses one scoring task should compute at most.
 PAIRS_PER_TASK = 50_000_000
+#: Models that a row meets at once; the cost of a join match and an aggregate lookup is shared among them.
+MODELS_PER_PACK = 16
+#: Rows scored at once as arrays, few enough for the losses to stay in a processor's cache.
+ROWS_AT_ONCE = 256
+
+Arrays = dict[str, np.ndarray]
 
 
 class Fields:
@@ -58,6 +71,9 @@ class ConsensusModel:
     build: Callable[[Fields, Fields], dict[str, Column]]
     loss: Callable[[Fields, Fields], Column]
     payload: tuple[str, ...]  # row columns the model reads
+    #: The same loss for arrays, every model (first axis) against every row, as a new array.
+    #: Its arguments hold the columns by name. Rows with a NULL payload are not given to it.
+    array_loss: Callable[[Arrays, Arrays], np.ndarray] | None = None
 
 
 def line_model(cutoff: float = 20.0, x: str = "x", y: str = "y") -> ConsensusModel:
@@ -70,7 +86,14 @@ def line_model(cutoff: float = 20.0, x: str = "x", y: str = "y") -> ConsensusMod
     def loss(model: Fields, row: Fields) -> Column:
         return truncated_residual(row[y], predict_line(model["a"], model["b"], row[x]), cutoff)
 
-    return ConsensusModel(build, loss, (x, y))
+    def array_loss(model: Arrays, row: Arrays) -> np.ndarray:
+        distance = model["a"] * row[x]
+        distance += model["b"]
+        np.subtract(row[y], distance, out=distance)
+        np.abs(distance, out=distance)
+        return np.fmin(distance, cutoff, out=distance)
+
+    return ConsensusModel(build, loss, (x, y), array_loss)
 
 
 def _finite_loss(loss: Column) -> Column:
@@ -128,7 +151,9 @@ def consensus_candidates(
         data = checkpointed(data)
     # Every row meets k models, so k counts towards what one task should take of a group.
     sizes = group_sizes(data, group_cols, id_col, max(1, min(rows_per_task, PAIRS_PER_TASK // k)))
-    data = spread_for_scoring(data, sizes.total * k)
+    if sizes.groups * k <= broadcast_rows:
+        # Otherwise scoring shuffles the rows anyway.
+        data = spread_for_scoring(data, sizes.total * k)
 
     if with_replacement:
         pairs = sample_valid_pairs(
@@ -227,25 +252,99 @@ def score_models(
     ``score_fp`` is the sum of ``round(loss * score_scale)`` (times
     ``weight_col`` when given). ``model_count`` bounds the models' rows and
     decides between broadcasting them and a shuffle, in which the ``hot``
-    groups are salted. The join output goes straight into a partial aggregate on
-    the narrow key ``(group, model_id)``, so the rows-by-models pairs are never
-    stored and only one partial sum per model and task is shuffled.
+    groups are salted. The models of a group come in packs, so the join output,
+    which goes straight into a partial aggregate, has a row for each pack and
+    not for each model. ``model_id`` must be unique in its group.
     """
-    model_cols = [c for c in models.columns if c.startswith("model_") and c != "model_id"]
+    fields = [c.removeprefix("model_") for c in models.columns if c.startswith("model_") and c != "model_id"]
+    if model.array_loss is not None and model_count > broadcast_rows:
+        return score_groups(rows, models, model, fields, id_col, group_cols, hot, score_scale, weight_col)
     pair_rows = join_per_key(
         rows,
-        models.select(*group_cols, "model_id", *model_cols),
+        packed_models(models, fields, group_cols),
         group_cols,
         model_count,
         hot=hot,
         salt_by=F.col(id_col),
         broadcast_rows=broadcast_rows,
     )
-    loss = _finite_loss(model.loss(Fields("model_"), Fields("")))
-    fixed = F.floor(loss * F.lit(score_scale) + F.lit(0.5)).cast("long")
-    if weight_col is not None:
-        fixed = fixed * F.col(weight_col)
-    return pair_rows.groupBy(*group_cols, "model_id").agg(F.sum(fixed).alias("score_fp"))
+
+    def total(place: int) -> Column:
+        loss = _finite_loss(model.loss(Fields(f"_m{place}_"), Fields("")))
+        fixed = F.floor(loss * F.lit(score_scale) + F.lit(0.5)).cast("long")
+        return F.sum(fixed * F.col(weight_col) if weight_col is not None else fixed)
+
+    places = range(MODELS_PER_PACK)
+    sums = pair_rows.groupBy(*group_cols, "_pack", "_filled").agg(*[total(i).alias(f"_sum{i}") for i in places])
+    unpacked = F.explode(F.array(*[
+        F.when(F.getbit("_filled", F.lit(i)) == 1, F.struct(
+            (F.col("_pack") * MODELS_PER_PACK + i).alias("model_id"), F.col(f"_sum{i}").alias("score_fp")
+        ))
+        for i in places
+    ]))
+    return sums.select(*group_cols, unpacked.alias("_m")).where(F.col("_m").isNotNull()).select(*group_cols, "_m.*")
+
+
+def score_groups(
+    rows: DataFrame,
+    models: DataFrame,
+    model: ConsensusModel,
+    fields: list[str],
+    id_col: str,
+    group_cols: list[str],
+    hot: HotKeys | None,
+    score_scale: float,
+    weight_col: str | None,
+) -> DataFrame:
+    """``score_models`` with ``array_loss``: each group is scored in one call, a hot one in as many as it has salts."""
+    keys = list(group_cols)
+    rows = rows.dropna(subset=list(model.payload))
+    if hot is not None and hot.count:
+        rows, models = salted(rows, models, keys, hot, F.col(id_col))
+        keys.append(SALT)
+    weights = [weight_col] if weight_col is not None else []
+    array_loss, payload = model.array_loss, list(dict.fromkeys(model.payload))
+
+    def score(points: pa.Table, lines: pa.Table) -> pa.Table:
+        built = {name: lines["model_" + name].to_numpy()[:, None] for name in fields}
+        columns = {name: points[name].to_numpy() for name in payload + weights}
+        sums = np.zeros(lines.num_rows, dtype=np.int64)
+        for start in range(0, points.num_rows if lines.num_rows else 0, ROWS_AT_ONCE):
+            part = {name: values[start : start + ROWS_AT_ONCE] for name, values in columns.items()}
+            losses = array_loss(built, part)
+            if np.isnan(losses).any():
+                raise ValueError("consensus loss is NaN")
+            # In place: new arrays would take longer than the sums.
+            losses *= score_scale
+            losses += 0.5
+            fixed = np.floor(losses, out=losses).astype(np.int64)
+            sums += fixed @ part[weight_col] if weights else fixed.sum(axis=1)
+        return lines.select([*group_cols, "model_id"]).append_column("score_fp", pa.array(sums))
+
+    schema = T.StructType([*(models.schema[c] for c in [*group_cols, "model_id"]), T.StructField("score_fp", T.LongType())])
+    points = rows.select(*keys, *[c for c in payload + weights if c not in keys])
+    # Keys under new names of their own: both sides may come from one table.
+    lines = models.select(*[F.col(key).alias(key) for key in keys], "model_id", *["model_" + name for name in fields])
+    sums = points.groupBy(*keys).cogroup(lines.groupBy(*keys)).applyInArrow(score, schema)
+    return sums.groupBy(*group_cols, "model_id").agg(F.sum("score_fp").alias("score_fp"))
+
+
+def packed_models(models: DataFrame, fields: list[str], group_cols: list[str]) -> DataFrame:
+    """``MODELS_PER_PACK`` models in a row: field ``f`` of the model at place ``i`` is ``_m<i>_f``.
+
+    A model's id divided by the pack's size gives ``_pack`` and, as the remainder, its place. The bits of ``_filled``
+    tell which places hold a model.
+    """
+    size = F.lit(MODELS_PER_PACK).cast("long")
+    place = F.pmod(F.col("model_id"), size)
+    return models.groupBy(*group_cols, F.floor(F.col("model_id") / size).alias("_pack")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(model_id, {MODELS_PER_PACK}) AS int))")).alias("_filled"),
+        *[
+            F.max(F.when(place == i, F.col("model_" + name))).alias(f"_m{i}_{name}")
+            for i in range(MODELS_PER_PACK)
+            for name in fields
+        ],
+    )
 
 
 def best_model(candidates: DataFrame, group_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:

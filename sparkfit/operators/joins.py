@@ -24,7 +24,7 @@ ROWS_PER_TASK = 2_000_000
 #: Hot keys broadcast as a list at most; there are at most total rows / ROWS_PER_TASK of them.
 MAX_HOT_KEYS = 100_000
 
-_SALT = "_salt"
+SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -57,19 +57,28 @@ def join_per_key(
         return join(big, F.broadcast(small), keys, how)
     if hot is None or hot.count == 0 or salt_by is None:
         return join(big, small, keys, how)
+    salted_big, salted_small = salted(big, small, keys, hot, salt_by, nulls_match)
+    return join(salted_big, salted_small, keys + [SALT], how).drop(SALT)
+
+
+def salted(
+    big: DataFrame, small: DataFrame, keys: list[str], hot: HotKeys, salt_by: Column, nulls_match: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a column ``SALT``: hot keys' rows of ``big`` are dealt over salts, those of ``small`` copied to each."""
+    join = join_with_nulls if nulls_match else DataFrame.join
     # The list of hot keys is broadcast, so only the hottest are salted if there are very many.
     salts = hot.table.select(*keys, "_salts")
     if hot.count > MAX_HOT_KEYS:
         salts = salts.orderBy(F.desc("_salts"), *keys).limit(MAX_HOT_KEYS)
     salts = F.broadcast(salts)
     salted_big = join(big, salts, keys, "left").withColumn(
-        _SALT,
+        SALT,
         F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(salt_by), F.col("_salts"))).cast("int"),
     ).drop("_salts")
     salted_small = join(small, salts, keys, "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - F.lit(1)))
+        SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - F.lit(1)))
     ).drop("_salts")
-    return join(salted_big, salted_small, keys + [_SALT], how).drop(_SALT)
+    return salted_big, salted_small
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -12,6 +12,7 @@ from sparkfit.operators.consensus import (
     best_model,
     consensus_candidates,
     line_model,
+    packed_models,
     ransac_fit,
     score_models,
 )
@@ -202,3 +203,18 @@ def test_the_large_scale_paths_give_the_same_fit(spark, with_replacement):
     at_scale = ransac_fit(rows, group_cols=["g"], k=40, with_replacement=with_replacement,
                           broadcast_rows=0, rows_per_task=500, direct_rank_rows=0)
     assert sorted(local.collect()) == sorted(at_scale.collect())
+
+
+def test_rows_meet_packs_of_models_and_arrays_score_the_same(spark):
+    rows = linear_samples(spark, 700, slope=2.0, noise=9.0, seed=4).withColumn("g", F.col("id") % 2)
+    models = spark.range(80).selectExpr("id % 2 AS g", "id DIV 2 + 1 AS model_id", "id / 20 AS model_a", "id - 40D AS model_b")
+    given = {"id_col": "id", "group_cols": ["g"], "model_count": 80}
+    packed = score_models(rows, models, line_model(), **given)
+    as_arrays = score_models(rows, models, line_model(), **given, broadcast_rows=0)
+    one_by_one = rows.join(models, "g").groupBy("g", "model_id").agg(
+        F.sum(F.expr("floor(least(abs(y - (model_a * x + model_b)), 20D) * 1e6 + 0.5)")).alias("score_fp")
+    )
+    expected = sorted(one_by_one.collect())
+    assert len(expected) == 80 and sorted(packed.collect()) == expected and sorted(as_arrays.collect()) == expected
+    # A row of the join for each pack, not for each model.
+    assert packed_models(models, ["a", "b"], ["g"]).count() == 6
