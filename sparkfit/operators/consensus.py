@@ -12,9 +12,9 @@ scores every model against every row of its group and keeps the lowest score.
   join straight into a partial aggregate with one sum per model of a pack: the
   ``rows x k`` losses are never stored or shuffled, only ``k`` partial sums per
   group and task are.
-* When there are too many models to broadcast, the rows and models of a group
-  (or of a salted part of it) are brought together, and a model family that can
-  score whole arrays (``array_loss``) does so there.
+* When there are too many models to broadcast, or very many losses, the rows and
+  models of a group (or of a salted part of it) are brought together, and a model
+  family that can score whole arrays (``array_loss``) does so there.
 * Losses are summed in fixed point (``round(loss * scale)`` as BIGINT), so the
   score, and therefore the winner of a near tie, does not depend on row order
   or partitioning. At scale 1e6 and loss at most 20, a model can be scored over
@@ -48,8 +48,10 @@ SCORE_SCALE = 1e6
 PAIRS_PER_TASK = 50_000_000
 #: Models that a row meets at once; the cost of a join match and an aggregate lookup is shared among them.
 MODELS_PER_PACK = 16
+#: Row-by-model losses from which a fit is scored as arrays, if its model can be: starting Python is then worth it.
+PAIRS_FOR_ARRAYS = 500_000_000
 #: Rows scored at once as arrays, few enough for the losses to stay in a processor's cache.
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 128
 
 Arrays = dict[str, np.ndarray]
 
@@ -72,7 +74,7 @@ class ConsensusModel:
     loss: Callable[[Fields, Fields], Column]
     payload: tuple[str, ...]  # row columns the model reads
     #: The same loss for arrays, every model (first axis) against every row, as a new array.
-    #: Its arguments hold the columns by name. Rows with a NULL payload are not given to it.
+    #: Its arguments hold the columns by name. Rows with a NULL payload are not given to it. Losses are 0 or more.
     array_loss: Callable[[Arrays, Arrays], np.ndarray] | None = None
 
 
@@ -117,8 +119,9 @@ def consensus_candidates(
     materialize: bool = True,
     rows_per_task: int = ROWS_PER_TASK,
     direct_rank_rows: int = DIRECT_RANK_ROWS,
+    best_only: bool = False,
 ) -> DataFrame:
-    """Every candidate model with its score.
+    """Every candidate model with its score, or with ``best_only`` the lowest-score one of each group.
 
     Without replacement (the default), candidate ``i`` pairs the ``i``-th of
     ``min(k, n)`` rows drawn for the left side with the ``i``-th of an
@@ -151,7 +154,8 @@ def consensus_candidates(
         data = checkpointed(data)
     # Every row meets k models, so k counts towards what one task should take of a group.
     sizes = group_sizes(data, group_cols, id_col, max(1, min(rows_per_task, PAIRS_PER_TASK // k)))
-    if sizes.groups * k <= broadcast_rows:
+    as_arrays = scores_as_arrays(model, sizes.groups * k, sizes.total * k, broadcast_rows)
+    if sizes.groups * k <= broadcast_rows and not as_arrays:
         # Otherwise scoring shuffles the rows anyway.
         data = spread_for_scoring(data, sizes.total * k)
 
@@ -187,11 +191,17 @@ def consensus_candidates(
     sums = score_models(
         scored, models, model, id_col=id_col, group_cols=group_cols, model_count=model_count,
         hot=sizes.hot, score_scale=score_scale, broadcast_rows=broadcast_rows,
-        weight_col="_weight" if skip_last else None,
+        weight_col="_weight" if skip_last else None, pairs=sizes.total * k,
     )
     n_scored = F.col("_n") - F.lit(1) if skip_last else F.col("_n")
-    # Both sides hold at most one row per model.
-    described = join_per_key(sums, models, group_cols + ["model_id"], model_count, broadcast_rows=broadcast_rows)
+    keys = group_cols + ["model_id"]
+    if best_only:
+        # Only the winners, one row per group, then meet the models.
+        won = sums.groupBy(*group_cols).agg(F.min(F.struct("score_fp", "model_id")).alias("_won"))
+        described = join_per_key(models, won.select(*group_cols, "_won.*"), keys, sizes.groups, broadcast_rows=broadcast_rows)
+    else:
+        # Both sides hold at most one row per model.
+        described = join_per_key(sums, models, keys, model_count, broadcast_rows=broadcast_rows)
     out = join_per_key(described, sizes.table.select(*group_cols, "_n"), group_cols, sizes.groups,
                        broadcast_rows=broadcast_rows).select(
         *group_cols,
@@ -206,6 +216,11 @@ def consensus_candidates(
     return out.drop("_all") if added_group else out
 
 
+def scores_as_arrays(model: ConsensusModel, models: int, pairs: int, broadcast_rows: int) -> bool:
+    """Whether to bring each group's rows and models together and score them as arrays."""
+    return model.array_loss is not None and (models > broadcast_rows or pairs > PAIRS_FOR_ARRAYS)
+
+
 def spread_for_scoring(data: DataFrame, pairs: int) -> DataFrame:
     """``data`` over enough partitions for ``pairs`` row-by-model losses.
 
@@ -246,18 +261,19 @@ def score_models(
     score_scale: float = SCORE_SCALE,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     weight_col: str | None = None,
+    pairs: int = 0,
 ) -> DataFrame:
     """Sum every model's loss over the rows of its group: group columns, ``model_id``, ``score_fp``.
 
     ``score_fp`` is the sum of ``round(loss * score_scale)`` (times
     ``weight_col`` when given). ``model_count`` bounds the models' rows and
-    decides between broadcasting them and a shuffle, in which the ``hot``
-    groups are salted. The models of a group come in packs, so the join output,
+    decides, with the number of losses (``pairs``), between broadcasting them and
+    a shuffle, in which the ``hot`` groups are salted. The models of a group come in packs, so the join output,
     which goes straight into a partial aggregate, has a row for each pack and
     not for each model. ``model_id`` must be unique in its group.
     """
     fields = [c.removeprefix("model_") for c in models.columns if c.startswith("model_") and c != "model_id"]
-    if model.array_loss is not None and model_count > broadcast_rows:
+    if scores_as_arrays(model, model_count, pairs, broadcast_rows):
         return score_groups(rows, models, model, fields, id_col, group_cols, hot, score_scale, weight_col)
     pair_rows = join_per_key(
         rows,
@@ -312,13 +328,17 @@ def score_groups(
         for start in range(0, points.num_rows if lines.num_rows else 0, ROWS_AT_ONCE):
             part = {name: values[start : start + ROWS_AT_ONCE] for name, values in columns.items()}
             losses = array_loss(built, part)
-            if np.isnan(losses).any():
-                raise ValueError("consensus loss is NaN")
             # In place: new arrays would take longer than the sums.
             losses *= score_scale
             losses += 0.5
-            fixed = np.floor(losses, out=losses).astype(np.int64)
-            sums += fixed @ part[weight_col] if weights else fixed.sum(axis=1)
+            fixed = np.floor(losses, out=losses)
+            if weights:
+                fixed *= part[weight_col]
+            added = fixed.sum(axis=1)
+            if np.isnan(added).any():
+                raise ValueError("consensus loss is NaN")
+            # Floating point adds whole numbers exactly up to 2**53, and faster than integers after a conversion.
+            sums += added.astype(np.int64) if added.max() < 2**53 else fixed.astype(np.int64).sum(axis=1)
         return lines.select([*group_cols, "model_id"]).append_column("score_fp", pa.array(sums))
 
     schema = T.StructType([*(models.schema[c] for c in [*group_cols, "model_id"]), T.StructField("score_fp", T.LongType())])
@@ -397,6 +417,7 @@ def ransac_fit(
         materialize=materialize,
         rows_per_task=rows_per_task,
         direct_rank_rows=direct_rank_rows,
+        best_only=True,
     )
     return best_model(candidates, group_cols)
 

@@ -119,8 +119,9 @@ def sample_exact_streams(
         rows, limits, group_cols, sizes.groups, hot=sizes.hot, salt_by=F.col(id_col),
         broadcast_rows=broadcast_rows, nulls_match=True,
     )
-    for stream, name in keys.items():
-        keyed = keyed.withColumn(name, uniform(seed, stream, F.col(id_col)))
+    # As generated columns the draws are computed once; the filter would otherwise compute them a second time.
+    draws = F.struct(*[uniform(seed, stream, F.col(id_col)).alias(name) for stream, name in keys.items()])
+    keyed = keyed.select("*", F.inline(F.array(draws)))
     in_any = None
     for name in keys.values():
         cond = F.col(name) < F.col("_t")

@@ -218,3 +218,23 @@ def test_rows_meet_packs_of_models_and_arrays_score_the_same(spark):
     assert len(expected) == 80 and sorted(packed.collect()) == expected and sorted(as_arrays.collect()) == expected
     # A row of the join for each pack, not for each model.
     assert packed_models(models, ["a", "b"], ["g"]).count() == 6
+
+
+def test_the_best_alone_is_the_best_of_all_candidates(spark):
+    rows = linear_samples(spark, 600, slope=2.0, noise=9.0, seed=4).withColumn("g", F.col("id") % 3)
+    given = {"id_col": "id", "group_cols": ["g"], "k": 30}
+    best = consensus_candidates(rows, line_model(), **given, best_only=True)
+    every = consensus_candidates(rows, line_model(), **given)
+    assert (best.count(), every.count()) == (3, 90)
+    assert sorted(best_model(best, ["g"]).collect()) == sorted(best_model(every, ["g"]).collect())
+
+
+def test_very_many_losses_are_scored_as_arrays_and_add_up_exactly(spark, capsys):
+    rows = linear_samples(spark, 700, slope=2.0, noise=9.0, seed=4).withColumn("g", F.col("id") % 2)
+    models = spark.range(80).selectExpr("id % 2 AS g", "id DIV 2 + 1 AS model_id", "id / 20 AS model_a", "id - 40D AS model_b")
+    # At this scale the sums are beyond the whole numbers that floating point tells apart.
+    given = {"id_col": "id", "group_cols": ["g"], "model_count": 80, "score_scale": 1e14}
+    as_arrays = score_models(rows, models, line_model(), **given, pairs=10**9)
+    as_arrays.explain()
+    assert "FlatMapCoGroupsInArrow" in capsys.readouterr().out
+    assert sorted(as_arrays.collect()) == sorted(score_models(rows, models, line_model(), **given).collect())
