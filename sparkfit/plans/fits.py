@@ -23,6 +23,7 @@ from sparkfit.operators.consensus import (
     consensus_candidates,
     line_model,
     ransac_fit,
+    spread_for_scoring,
 )
 from sparkfit.operators.joins import join_per_key
 from sparkfit.operators.sampling import sample_exact
@@ -130,10 +131,14 @@ def ransac_seed_spread(
     k: int = ITERATIONS, cutoff: float = CUTOFF,
 ) -> DataFrame:
     """The flagship fit under seeds ``0..seeds-1``, all in one plan."""
-    rows = patch_rows(read_table(spark, tables_dir, "road_samples"), patch_id).withColumn(
+    rows = checkpointed(patch_rows(read_table(spark, tables_dir, "road_samples"), patch_id))
+    # The rows are stored once; their copies for the seeds are made anew wherever they are read.
+    copies = spread_for_scoring(rows, rows.count() * seeds * k).withColumn(
         "seed", F.explode(F.sequence(F.lit(0), F.lit(seeds - 1)))
     )
-    fits = ransac_fit(rows, id_col="sample_id", group_cols=["seed"], k=k, cutoff=cutoff, seed=F.col("seed"))
+    fits = ransac_fit(
+        copies, id_col="sample_id", group_cols=["seed"], k=k, cutoff=cutoff, seed=F.col("seed"), materialize=False
+    )
     return fits.select(F.col("seed").cast("int").alias("seed"), "model_id", "a", "b", "score")
 
 
