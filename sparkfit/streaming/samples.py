@@ -29,7 +29,7 @@ from sparkfit.plans.fits import CUTOFF, ITERATIONS, SEED, fit_lines_per_patch, f
 from sparkfit.plans.ingest import sample_table
 from sparkfit.plans.refits import MODEL_SCHEMA, upsert_models
 from sparkfit.plans.samples import LATENESS_MICROS, clean_samples_of
-from sparkfit.session import new_run_dir
+from sparkfit.session import checkpointed, new_run_dir
 from sparkfit.sources.parts import PartedTable
 from sparkfit.sources.schemas import ROAD_SAMPLES
 from sparkfit.sources.tables import read_table
@@ -187,10 +187,11 @@ def patch_fit_stream(
             return
         received = table.read().where(F.col("part") <= batch_id)
         # A correction can move a sample, so the patches of all its versions change.
-        touched = received.join(saved.select("sample_id").distinct(), "sample_id", "left_semi").select("patch_id").distinct()
+        touched = checkpointed(
+            received.join(saved.select("sample_id").distinct(), "sample_id", "left_semi").select("patch_id").distinct()
+        )
         rows = join_per_key(fit_rows(received, patches), touched, ["patch_id"], patch_count, how="left_semi")
-        # The rows are a filtered scan of the stored samples, cheap to read again.
-        fits = fit_lines_per_patch(rows, k, cutoff, seed, materialize=False)
+        fits = fit_lines_per_patch(rows, k, cutoff, seed)
         upsert_models(models, fits, f"batch-{batch_id}", int(through), patch_count, replaced=touched)
 
     run_until_caught_up(samples.writeStream.foreachBatch(handle), root + "/checkpoint")

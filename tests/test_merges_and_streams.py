@@ -62,6 +62,18 @@ def test_refits_end_equal_to_a_fit_of_everything(spark, data_root, tmp_path):
     assert sorted(again.select(*cols).collect()) == sorted(full.select(*cols).collect())
 
 
+@pytest.mark.parametrize("module, job", [(stream_samples, stream_samples.stream_patch_fit)])
+def test_changed_patches_are_found_once_for_the_fit_and_the_merge(spark, data_root, monkeypatch, module, job):
+    read_again, merge = [], refits.upsert_models
+
+    def watched(*args, replaced, **options):
+        read_again.extend(replaced.inputFiles())
+        return merge(*args, replaced=replaced, **options)
+
+    monkeypatch.setattr(module, "upsert_models", watched)
+    assert job(spark, f"{data_root}/sf0.001").count() > 0 and read_again == []
+
+
 @pytest.fixture()
 def landing(data_root, tmp_path):
     folder = tmp_path / "landing"
