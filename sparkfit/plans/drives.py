@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sparkfit.operators.joins import join_per_key
 from sparkfit.plans.fits import CUTOFF, ITERATIONS, SEED, fit_lines_per_patch, fit_rows
-from sparkfit.plans.samples import latest_samples
 from sparkfit.session import checkpointed
 from sparkfit.sources.tables import read_table
 
@@ -61,8 +60,7 @@ def aligned_drives_of(
     offsets one way and all lines the other changes no distance, so offsets are
     kept at a mean of 0. Samples without a drive have offset 0.
     """
-    drives = latest_samples(road_samples, ["drive_id"]).select("sample_id", "drive_id")
-    rows = checkpointed(fit_rows(road_samples, patches).join(drives, "sample_id"))
+    rows = checkpointed(fit_rows(road_samples, patches, ("drive_id",)))
     offset = F.coalesce("offset", F.lit(0.0))
     aligned = rows.withColumn("offset", F.lit(0.0))
     for _ in range(rounds):
@@ -73,9 +71,8 @@ def aligned_drives_of(
         offsets = checkpointed(best_offsets(placed.select("drive_id", residual.alias("residual")), cutoff))
         mean = offsets.agg(F.avg("offset")).first()[0] or 0.0
         centred = offsets.withColumn("offset", F.col("offset") - mean)
-        aligned = checkpointed(
-            placed.withColumn("b", F.col("b") + mean).join(centred, "drive_id", "left").withColumn("offset", offset)
-        )
+        # Not saved: the next fit saves the columns it needs, and lines and offsets are small.
+        aligned = placed.withColumn("b", F.col("b") + mean).join(centred, "drive_id", "left").withColumn("offset", offset)
     return aligned.select(
         "sample_id", "patch_id", "drive_id", "a", "b", "offset", (F.col("y") - F.col("offset")).alias("y_aligned")
     )

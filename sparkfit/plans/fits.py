@@ -40,12 +40,13 @@ SEED = 42
 FIT_COLUMNS = ["model_id", "left_id", "right_id", "a", "b", "score"]
 
 
-def fit_rows(road_samples: DataFrame, patches: DataFrame | None = None) -> DataFrame:
-    """``patch_id, sample_id, x, y`` of latest versions with finite x and y (in the catalogue, if given)."""
-    rows = latest_samples(road_samples, ["patch_id", "x", "y"]).where(valid_xy())
+def fit_rows(road_samples: DataFrame, patches: DataFrame | None = None, more: tuple[str, ...] = ()) -> DataFrame:
+    """``patch_id, sample_id, x, y`` and the columns ``more`` of latest versions with finite x and y (in the catalogue,
+    if given)."""
+    rows = latest_samples(road_samples, ["patch_id", "x", "y", *more]).where(valid_xy())
     if patches is not None:
         rows = with_catalogue(rows, patches, "left_semi")
-    return rows.select("patch_id", "sample_id", "x", "y")
+    return rows.select("patch_id", "sample_id", "x", "y", *more)
 
 
 def patch_rows(road_samples: DataFrame, patch_id: int) -> DataFrame:

@@ -7,7 +7,9 @@ import random
 import numpy as np
 import pytest
 
+from sparkfit.plans import drives
 from sparkfit.plans.drives import align_drives, aligned_drives_of, best_offsets
+from sparkfit.session import checkpointed
 
 
 def loss(residuals: np.ndarray, cutoff: float = 20.0) -> float:
@@ -45,6 +47,13 @@ def test_shifted_drives_are_moved_back(spark):
     assert offsets["min"].to_dict() == pytest.approx(shift, abs=0.1)
 
 
+def test_whole_samples_are_saved_once(spark, data_root, monkeypatch):
+    saved = []
+    monkeypatch.setattr(drives, "checkpointed", lambda df: saved.append(df.columns) or checkpointed(df))
+    align_drives(spark, f"{data_root}/sf0.001")
+    assert len([columns for columns in saved if "sample_id" in columns]) == 1
+
+
 def test_no_other_offset_or_line_is_much_better(spark, data_root):
     found = align_drives(spark, f"{data_root}/sf0.001")
     xs = spark.read.parquet(f"{data_root}/sf0.001/road_samples.parquet").select("sample_id", "x").distinct()
