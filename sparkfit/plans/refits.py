@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from sparkfit.operators.joins import join_per_key
 from sparkfit.plans.fits import CUTOFF, ITERATIONS, SEED, fit_lines_per_patch, fit_rows
-from sparkfit.session import new_run_dir
+from sparkfit.session import checkpointed, new_run_dir
 from sparkfit.sources.tables import read_table
 from sparkfit.sources.versioned import VersionedTable
 
@@ -88,7 +88,8 @@ def refit_changed(
     if since is not None and through <= since:
         return False
     patch_count = patches.count()
-    changed = changed_patches(road_samples, since, through)
+    # Saved, as the fit and the merge both read it.
+    changed = checkpointed(changed_patches(road_samples, since, through))
     rows = fit_rows(road_samples.where(F.col("ingest_ts") <= micros(through)), patches)
     rows = join_per_key(rows, changed, ["patch_id"], patch_count, how="left_semi")
     fits = fit_lines_per_patch(rows, k, cutoff, seed)

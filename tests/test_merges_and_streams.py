@@ -62,7 +62,7 @@ def test_refits_end_equal_to_a_fit_of_everything(spark, data_root, tmp_path):
     assert sorted(again.select(*cols).collect()) == sorted(full.select(*cols).collect())
 
 
-@pytest.mark.parametrize("module, job", [(stream_samples, stream_samples.stream_patch_fit)])
+@pytest.mark.parametrize("module, job", [(refits, refits.patch_model_upsert), (stream_samples, stream_samples.stream_patch_fit)])
 def test_changed_patches_are_found_once_for_the_fit_and_the_merge(spark, data_root, monkeypatch, module, job):
     read_again, merge = [], refits.upsert_models
 
