@@ -18,9 +18,8 @@ from sparkfit.operators.consensus import (
     score_models,
 )
 from sparkfit.operators.generate import inject_outliers, linear_samples
-from sparkfit.plans.fits import DEFAULT_PATCH, patch_rows, ransac_seed_spread, robust_centre_model
+from sparkfit.plans.fits import ransac_seed_spread, robust_centre_model
 from sparkfit.session import checkpointed
-from sparkfit.sources.tables import read_table
 
 # (id, x, y): four points on y = 2x + 1, one far above it, one below it with an x shared by another row.
 SIX_POINTS = [(0, 0.0, 1.0), (1, 1.0, 3.0), (2, 2.0, 5.0), (3, 3.0, 7.0), (4, 4.0, 100.0), (5, 2.0, -5.0)]
@@ -243,7 +242,7 @@ def test_very_many_losses_are_scored_as_arrays_and_add_up_exactly(spark, capsys)
     assert sorted(as_arrays.collect()) == sorted(score_models(rows, models, line_model(), **given).collect())
 
 
-def test_copies_of_the_rows_for_the_seeds_are_not_stored(spark, data_root, monkeypatch):
+def test_copies_of_the_rows_for_the_seeds_are_not_stored(spark, small_tables, monkeypatch):
     stored = []
 
     def save(df):
@@ -252,6 +251,5 @@ def test_copies_of_the_rows_for_the_seeds_are_not_stored(spark, data_root, monke
         return saved
 
     monkeypatch.setattr(consensus, "checkpointed", save)
-    tables_dir = f"{data_root}/sf0.001"
-    assert ransac_seed_spread(spark, tables_dir, seeds=8, k=4).count() == 8
-    assert max(stored) <= patch_rows(read_table(spark, tables_dir, "road_samples"), DEFAULT_PATCH).count()
+    assert ransac_seed_spread(spark, small_tables, seeds=8, k=4).count() == 8
+    assert max(stored) == 300

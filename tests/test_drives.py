@@ -47,10 +47,10 @@ def test_shifted_drives_are_moved_back(spark):
     assert offsets["min"].to_dict() == pytest.approx(shift, abs=0.1)
 
 
-def test_whole_samples_are_saved_once(spark, data_root, monkeypatch):
+def test_whole_samples_are_saved_once(spark, small_tables, monkeypatch):
     saved = []
     monkeypatch.setattr(drives, "checkpointed", lambda df: saved.append(df.columns) or checkpointed(df))
-    align_drives(spark, f"{data_root}/sf0.001")
+    align_drives(spark, small_tables)
     assert len([columns for columns in saved if "sample_id" in columns]) == 1
 
 

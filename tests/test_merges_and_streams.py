@@ -63,7 +63,7 @@ def test_refits_end_equal_to_a_fit_of_everything(spark, data_root, tmp_path):
 
 
 @pytest.mark.parametrize("module, job", [(refits, refits.patch_model_upsert), (stream_samples, stream_samples.stream_patch_fit)])
-def test_changed_patches_are_found_once_for_the_fit_and_the_merge(spark, data_root, monkeypatch, module, job):
+def test_changed_patches_are_found_once_for_the_fit_and_the_merge(spark, small_tables, monkeypatch, module, job):
     read_again, merge = [], refits.upsert_models
 
     def watched(*args, replaced, **options):
@@ -71,7 +71,7 @@ def test_changed_patches_are_found_once_for_the_fit_and_the_merge(spark, data_ro
         return merge(*args, replaced=replaced, **options)
 
     monkeypatch.setattr(module, "upsert_models", watched)
-    assert job(spark, f"{data_root}/sf0.001").count() > 0 and read_again == []
+    assert job(spark, small_tables).count() == 2 and read_again == []
 
 
 @pytest.fixture()
