@@ -5,6 +5,8 @@ other the output of the step before it. ``unfinished_steps`` tells for each step
 that has not succeeded where its input lies, and ``finish_jobs`` runs those
 steps. A finished step is entered in a log beside the outputs, so a run that was
 stopped goes on after the last finished step when it is started again.
+For very many configs it can run each step for all of them at once, so that the
+number of Spark jobs grows with the registry only.
 
 ``run_log_per_config`` hands each config's whole run log to a function.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sparkfit.operators.rows import grouped_map
 from sparkfit.plans.steps import distinct_runs, resume_steps_of, step_plan
+from sparkfit.session import checkpointed
 from sparkfit.sources.parts import read_if_there
 from sparkfit.sources.tables import read_table
 
@@ -59,10 +62,11 @@ def finish_jobs(
     step_registry: DataFrame,
     step_runs: DataFrame,
     steps: dict[str, Step],
-    read: Callable[[str], DataFrame],
-    write: Callable[[DataFrame, str], None],
+    read: Callable[[str], DataFrame] | Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame, str], None] | Callable[[DataFrame, DataFrame], None],
     work_dir: str,
     jobs_at_once: int = 8,
+    together: bool = False,
 ) -> DataFrame:
     """Run every config's unfinished steps in order, several configs at a time; returns the steps run now.
 
@@ -72,10 +76,17 @@ def finish_jobs(
     and is walked on the driver; every step itself is a Spark job. If a step
     fails, the other configs still run to their end, then the error names the
     config and step. ``work_dir`` must be the same folder at a restart.
+
+    With ``together``, each step runs once for all configs that lack it, so very
+    many configs take few Spark jobs. The functions then work on tables that hold
+    the rows of many configs, told apart by ``config_id``: see ``finish_together``.
     """
     spark = job_configs.sparkSession
-    log_dir = f"{work_dir}/finished"
-    todo = unfinished_steps(job_configs, step_registry, step_runs, read_if_there(spark, log_dir, LOG), work_dir)
+    log_dir, shared_log = f"{work_dir}/finished", f"{work_dir}/finished-together"
+    finished = read_if_there(spark, log_dir, LOG).unionByName(read_if_there(spark, shared_log, LOG))
+    todo = unfinished_steps(job_configs, step_registry, step_runs, finished, work_dir)
+    if together:
+        return finish_together(checkpointed(todo), step_registry, steps, read, write, shared_log)
     rows = todo.orderBy("config_id", "run_order").collect()
     if unknown := {row.step_name for row in rows} - steps.keys():
         raise KeyError(f"no function for the steps {sorted(unknown)}")
@@ -98,6 +109,46 @@ def finish_jobs(
     return spark.createDataFrame([step for config in running for step in config.result()], STEPS_RUN)
 
 
+def finish_together(
+    todo: DataFrame,
+    step_registry: DataFrame,
+    steps: dict[str, Step],
+    read: Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame, DataFrame], None],
+    log_dir: str,
+) -> DataFrame:
+    """Run the steps in ``todo`` (``unfinished_steps``, saved) in registry order, each for all its configs at once.
+
+    ``read`` gets a table of ``config_id, folder`` and returns the rows of these
+    folders with their ``config_id``. A step's function gets those rows and must
+    keep ``config_id`` and treat each config's rows apart. ``write`` gets the
+    result and the ``config_id, folder`` to write to; it must replace what a
+    stopped attempt left there, also for a config without rows. If a step fails,
+    its configs stop there and the others run to their end, then the error names
+    the step.
+    """
+    waiting = todo.select("step_name").distinct().join(step_registry, "step_name").orderBy("position")
+    names = [row.step_name for row in waiting.collect()]
+    if unknown := set(names) - steps.keys():
+        raise KeyError(f"no function for the steps {sorted(unknown)}")
+    failed: dict[str, Exception] = {}
+    for name in names:
+        turn = todo.where(F.col("step_name") == name)
+        if failed:
+            turn = turn.join(todo.where(F.col("step_name").isin(*failed)), "config_id", "left_anti")
+        try:
+            result = steps[name](read(turn.select("config_id", F.col("input_dir").alias("folder"))))
+            write(result, turn.select("config_id", F.col("output_dir").alias("folder")))
+        except Exception as err:
+            failed[name] = err
+            continue
+        turn.select("attempt", "config_id", "step_name").write.mode("append").parquet(log_dir)
+    if failed:
+        name, err = next(iter(failed.items()))
+        raise RuntimeError(f"step {name!r}: {err}") from err
+    return todo.select("config_id", "step_name", "attempt", "input_step", "output_dir")
+
+
 # ---------------------------------------------------------------- run logs
 
 ATTEMPTS = (
