@@ -8,11 +8,21 @@ latest as they read.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfit.session import settings
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """While it lasts, tables of very many folders are listed by a few tasks per core, not by a task for each folder."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
 
 def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The table at ``path``, or no rows if nothing was written there yet."""

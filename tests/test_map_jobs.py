@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from functools import reduce
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.plans.map_jobs import finish_jobs, run_log_per_config_of
+from sparkfit.sources.parts import few_listing_tasks, read_if_there
 from sparkfit.sources.tables import write_parquet
 
 STEPS = ["load", "fit", "join", "export"]
@@ -60,6 +63,71 @@ def test_a_stopped_job_goes_on_after_its_last_finished_step(spark, tmp_path):
     assert finish().count() == 0 and len(started) == 5
 
 
+def test_many_configs_run_each_step_together_and_go_on_after_a_stop(spark, tmp_path):
+    def config(i, steps):
+        given = str(tmp_path / f"given-{i}")
+        spark.createDataFrame([(f"given {i}",)], "path string").write.parquet(given)
+        text = json.dumps({"default_input_dir": given, "step_output_dir": {"fit": str(tmp_path / f"fit-{i}")}, "steps_to_run": steps})
+        return i, datetime(2026, 3, 2), text
+
+    configs = spark.createDataFrame(
+        [config(1, ["load", "fit", "export"]), config(2, ["fit", "join"]), config(3, ["load", "export"])],
+        "config_id long, submitted_ts timestamp, config_json string",
+    )
+    registry = spark.createDataFrame([(s, i, True) for i, s in enumerate(STEPS)], "step_name string, position int, writes_output boolean")
+    started, broken = [], ["fit"]
+
+    def step(name):
+        def run(df):
+            started.append(name)
+            if name in broken:
+                raise OSError("disk lost")
+            return df.withColumn("path", F.concat_ws(">", "path", F.lit(name)))
+
+        return run
+
+    def read(folders):
+        tables = [spark.read.parquet(f.folder).withColumn("config_id", F.lit(f.config_id)) for f in folders.collect()]
+        return reduce(DataFrame.unionByName, tables)
+
+    def write(df, folders):
+        for f in folders.collect():
+            write_parquet(df.where(F.col("config_id") == f.config_id).select("path"), f.folder)
+
+    def finish():
+        functions = {name: step(name) for name in STEPS}
+        work_dir = str(tmp_path / "work")
+        return finish_jobs(configs, registry, spark.createDataFrame([], RUNS), functions, read, write, work_dir, together=True)
+
+    with pytest.raises(RuntimeError, match="step 'fit': disk lost"):
+        finish()
+    # Config 3 runs to its end; the others wait at the broken step.
+    assert started == ["load", "fit", "export"]
+    broken.clear()
+    done = {(r.config_id, r.step_name): (r.input_step, spark.read.parquet(r.output_dir).first().path) for r in finish().collect()}
+    assert started[3:] == ["fit", "join", "export"]
+    assert done == {
+        (1, "fit"): ("load", "given 1>load>fit"),
+        (1, "export"): ("fit", "given 1>load>fit>export"),
+        (2, "fit"): (None, "given 2>fit"),
+        (2, "join"): ("fit", "given 2>fit>join"),
+    }
+    assert spark.read.parquet(str(tmp_path / "fit-2")).first().path == "given 2>fit"
+    assert finish().count() == 0 and len(started) == 6
+
+
+def test_very_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    for part in range(200):
+        (tmp_path / f"part={part}").mkdir()
+    spark.sparkContext.setJobGroup("listing", "listing")
+    with few_listing_tasks(spark):
+        read_if_there(spark, str(tmp_path), "rows long, part int")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and all(tracker.getStageInfo(s).numTasks <= 4 * spark.sparkContext.defaultParallelism for s in stages)
+
+
 def run_rows(*rows):
     return [(i, c, s, a, datetime(2026, 3, 2, i), None, status, None, None) for i, c, s, a, status in rows]
 
