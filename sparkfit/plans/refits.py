@@ -65,13 +65,17 @@ def changed_patches(road_samples: DataFrame, since: int | None, through: int) ->
     """Patches whose samples changed by rows ingested in ``(since, through]`` (epoch microseconds).
 
     A correction can move a sample to another patch, so the patches of all
-    versions of the samples in those rows count.
+    versions of the samples in those rows count. Most patches are in those rows
+    themselves; only the samples of the others are looked up among them.
     """
     received = road_samples.where(F.col("ingest_ts") <= micros(through)).select("sample_id", "patch_id", "ingest_ts")
-    if since is not None:
-        fresh = received.where(F.col("ingest_ts") > micros(since)).select("sample_id").distinct()
-        received = received.join(fresh, "sample_id", "left_semi")
-    return received.select("patch_id").distinct()
+    if since is None:
+        return received.select("patch_id").distinct()
+    fresh = received.where(F.col("ingest_ts") > micros(since))
+    named = checkpointed(fresh.select("patch_id").distinct())
+    others = join_per_key(received, named, ["patch_id"], named.count(), how="left_anti")
+    left = others.join(fresh.select("sample_id").distinct(), "sample_id", "left_semi")
+    return named.union(left.select("patch_id").distinct())
 
 
 def refit_changed(
